@@ -47,4 +47,9 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d).rstrip().rstrip(';')}\n)" for d in deps)
+    lines = body.splitlines()
+    code = [ln for ln in lines if not ln.lstrip().startswith("--")]
+    text = "\n".join(code).lstrip()
+    if text[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{text[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlake.operators import explore as ex
 from matchlake.operators import features as feat
+from matchlake.operators import metrics as mt
 from matchlake.operators import warehouse as wh
 from matchlake.sources.tables import Tables
 
@@ -68,3 +70,92 @@ def match_set(spark: SparkSession, folder: str) -> DataFrame:
 def request_features(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return feat.request_features(_facts(t), t.match_requests)
+
+
+# Evaluation of stored model scores -------------------------------------------------
+
+_PRED_GROUPS = ["model", "split"]
+
+
+def _predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).match_predictions
+
+
+def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.classification_metrics(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.roc_auc(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.approx_roc_auc(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def expected_calibration_error(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.expected_calibration_error(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def calibration_bins(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.calibration_bins(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def quantile_reliability_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.quantile_reliability_curve(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def approx_reliability_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.approx_reliability_curve(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return mt.model_comparison(_predictions(spark, folder), _PRED_GROUPS, "actual_outcome", "predicted_probability")
+
+
+def match_overview(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.match_overview(_facts(Tables(spark, folder)))
+
+
+def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.season_summary(_facts(Tables(spark, folder)))
+
+
+def recent_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.recent_matches(_facts(Tables(spark, folder)))
+
+
+def dim_teams(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return wh.dim_teams(t.silver_matches, t.team_lookup)
+
+
+def distinct_choices(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ex.distinct_choices(wh.dim_teams(t.silver_matches, t.team_lookup), _facts(t))
+
+
+def fact_ball_by_ball(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches)
+
+
+def dim_players(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.dim_players(Tables(spark, folder).silver_deliveries)
+
+
+def approx_dim_players(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.approx_dim_players(Tables(spark, folder).silver_deliveries)
+
+
+def holdout_predictions(spark: SparkSession, folder: str, model: str = "boosted_trees") -> DataFrame:
+    from matchlake.operators.serving import holdout_predictions as hp
+
+    t = Tables(spark, folder)
+    return hp(t.match_predictions, _facts(t), model)
+
+
+def calibration_dashboard(spark: SparkSession, folder: str, model: str = "boosted_trees") -> DataFrame:
+    from matchlake.operators.serving import calibration_dashboard as cd
+
+    return cd(holdout_predictions(spark, folder, model))
