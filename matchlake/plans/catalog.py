@@ -8,12 +8,20 @@ they compose live in :mod:`matchlake.operators`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators import explore as ex
 from matchlake.operators import features as feat
 from matchlake.operators import metrics as mt
 from matchlake.operators import warehouse as wh
+from matchlake.functions.jsondoc import strict_json
+from matchlake.operators import layers
+from matchlake.operators import parsing as P
+from matchlake.plans import ingest
+from matchlake.sources import archives, lookups, responses
 from matchlake.sources.tables import Tables
 
 
@@ -159,3 +167,122 @@ def calibration_dashboard(spark: SparkSession, folder: str, model: str = "booste
     from matchlake.operators.serving import calibration_dashboard as cd
 
     return cd(holdout_predictions(spark, folder, model))
+
+
+# Ingestion --------------------------------------------------------------------------
+
+# Run time stamped on rows by the catalog's queries; jobs take it as an argument.
+RUN_TIME = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+# Seasons the archive scan keeps by default.
+DEFAULT_SEASONS = ("2022", "2023", "2024")
+
+
+def _bronze(t: Tables) -> DataFrame:
+    return archives.match_file_landing(t.match_files, RUN_TIME)
+
+
+def _valid_bronze(t: Tables) -> DataFrame:
+    return ingest.parsed_bronze(_bronze(t)).filter(F.col("reason").isNull())
+
+
+def match_file_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return _bronze(Tables(spark, folder))
+
+
+def json_document_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return archives.json_document_scan(Tables(spark, folder).match_files)
+
+
+def archive_season_scan(spark: SparkSession, folder: str, seasons=DEFAULT_SEASONS) -> DataFrame:
+    return archives.archive_season_scan(Tables(spark, folder).match_files, seasons)
+
+
+def lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return lookups.venue_titles_to_fetch(Tables(spark, folder).venue_aliases)
+
+
+def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return P.flatten_matches(_valid_bronze(Tables(spark, folder)), RUN_TIME)
+
+
+def flatten_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return P.flatten_deliveries(_valid_bronze(Tables(spark, folder))).select(*P.DELIVERY_COLUMNS)
+
+
+def match_silver_refresh(spark: SparkSession, folder: str, limit: int | None = None) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.match_refresh(_bronze(t), t.silver_matches, t.silver_deliveries, RUN_TIME, limit).matches
+
+
+def replace_children(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.match_refresh(_bronze(t), t.silver_matches, t.silver_deliveries, RUN_TIME).deliveries
+
+
+def validate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.validate_documents(_bronze(t), t.http_responses).select("kind", "doc_id", "is_valid")
+
+
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return ingest.ingest_summary(_bronze(t), t.http_responses, t.venue_aliases)
+
+
+def response_landing(spark: SparkSession, folder: str) -> DataFrame:
+    return responses.response_landing(Tables(spark, folder).http_responses)
+
+
+def latest_response_per_url(spark: SparkSession, folder: str, source: str = "wikipedia") -> DataFrame:
+    return responses.latest_response_per_url(Tables(spark, folder).http_responses, source)
+
+
+def parse_venues(spark: SparkSession, folder: str) -> DataFrame:
+    picked = responses.latest_response_per_url(Tables(spark, folder).http_responses, "wikipedia")
+    return P.parse_venues(picked.withColumn("doc", strict_json(F.col("response_body"))))
+
+
+def parse_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    pages = ingest.fixture_pages(Tables(spark, folder).http_responses)
+    return P.parse_fixtures(pages).select(*P.FIXTURE_COLUMNS, "position")
+
+
+def latest_fixture_state(spark: SparkSession, folder: str) -> DataFrame:
+    pages = ingest.fixture_pages(Tables(spark, folder).http_responses)
+    return P.latest_fixture_state(P.parse_fixtures(pages))
+
+
+def _venues(t: Tables) -> DataFrame:
+    return ingest.venue_refresh(t.http_responses, t.venue_aliases, None, RUN_TIME)[0]
+
+
+def _fixtures(t: Tables) -> DataFrame:
+    return ingest.fixture_refresh(t.http_responses, None, RUN_TIME)
+
+
+def venue_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _venues(Tables(spark, folder))
+
+
+def fixture_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _fixtures(Tables(spark, folder))
+
+
+def dim_venues(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.dim_venues(_venues(Tables(spark, folder)))
+
+
+def upcoming_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return wh.upcoming_matches(_fixtures(Tables(spark, folder)))
+
+
+def silver_views(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    views = {
+        "silver__matches": t.silver_matches,
+        "silver__deliveries": t.silver_deliveries,
+        "silver__venues": _venues(t),
+        "silver__venue_aliases": t.venue_aliases,
+        "silver__fixtures": _fixtures(t),
+    }
+    return layers.register_silver_views(spark, views)
