@@ -13,24 +13,39 @@ trailing text either breaks the array or shifts the marker out of place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Marker closing the wrapper array; it cannot appear unescaped in document text
-# that is a single JSON value.
-_MARKER = "\u0001matchlake-end-of-document\u0002"
-_MARKER_JSON = "\\u0001matchlake-end-of-document\\u0002"
+# Marker closing the wrapper array; plain ASCII so that it reads the same in
+# SQL and JSON text.
+_MARKER = "matchlake:end-of-document:5c1e9a"
 
 INT_TYPES = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 
 
-def strict_json(text: Column) -> Column:
-    """The document as a VARIANT when ``text`` is exactly one JSON value, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER_JSON}"]')))
-    ok = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_MARKER)) & F.try_variant_get(
-        wrapped, "$[2]", "variant"
-    ).isNull()
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+def bind(value_sql: str, var: str, body_sql: str) -> Column:
+    """``body_sql`` (written over ``var``) with ``var`` bound to ``value_sql``, evaluated once.
+
+    The one-element ``transform`` gives the value a name, so the expression
+    holds the value once even where the optimizer copies it into a
+    pushed-down filter.
+    """
+    return F.expr(f"element_at(transform(array({value_sql}), {var} -> {body_sql}), 1)")
+
+
+def document_sql(text_sql: str) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else NULL."""
+    wrapped = f"try_parse_json(concat('[', {text_sql}, ',\"{_MARKER}\"]'))"
+    check = (
+        f"CASE WHEN try_variant_get(w, '$[1]', 'string') = '{_MARKER}' "
+        f"AND try_variant_get(w, '$[2]', 'variant') IS NULL THEN try_variant_get(w, '$[0]', 'variant') END"
+    )
+    return bind(wrapped, "w", check)
+
+
+def with_document(df: DataFrame, text: str, out: str = "doc") -> DataFrame:
+    """Add ``out``, the parsed document of column ``text`` (see :func:`document_sql`)."""
+    return df.withColumn(out, document_sql(f"`{text}`"))
 
 
 def get(x: str, path: str) -> str:
@@ -113,10 +128,9 @@ def opt_obj(e: str, inner: str = "true") -> str:
 
 def req_list(e: str, each: str | None = None, var: str = "x") -> str:
     """A present list (not JSON null) whose every element satisfies ``each`` over ``var``."""
-    base = f"({as_list(e)} IS NOT NULL)"
     if each is None:
-        return base
-    return f"({base} AND forall({as_list(e)}, {var} -> {each}))"
+        return f"({as_list(e)} IS NOT NULL)"
+    return f"coalesce(forall({as_list(e)}, {var} -> {each}), false)"
 
 
 def opt_list(e: str, each: str | None = None, var: str = "x") -> str:

@@ -148,9 +148,7 @@ def _season_history(facts: DataFrame) -> DataFrame:
 
 def _join_state(base: DataFrame, state: DataFrame, on: dict[str, str], prefix: str) -> DataFrame:
     """Left-join state columns onto ``base`` matching ``base[k] == state[v]``."""
-    renamed = state
-    for c in state.columns:
-        renamed = renamed.withColumnRenamed(c, f"{prefix}{c}")
+    renamed = state.select(*[F.col(c).alias(f"{prefix}{c}") for c in state.columns])
     cond = None
     for b, s in on.items():
         term = F.col(b) == F.col(f"{prefix}{s}")

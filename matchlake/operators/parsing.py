@@ -26,9 +26,11 @@ from matchlake.functions import jsondoc as J
 LEAGUE_MARKERS = ("indian premier league", "ipl ")
 
 
-def _first_failure(rules: list[tuple[str, str]]) -> Column:
+def _first_failure(doc: str, rules_of) -> Column:
+    """The first broken rule's reason, with the document bound once (see :func:`J.bind`)."""
+    rules = rules_of("dd")
     body = " ".join(f"WHEN NOT coalesce({cond}, false) THEN '{reason}'" for reason, cond in rules)
-    return F.expr(f"CASE {body} END")
+    return J.bind(f"`{doc}`", "dd", f"CASE {body} END")
 
 
 # Match documents -----------------------------------------------------------------
@@ -93,7 +95,7 @@ def _match_rules(d: str) -> list[tuple[str, str]]:
 def match_rejection(doc: str = "doc") -> Column:
     """NULL for a valid match document, else the first rule it breaks."""
     return F.when(F.col(doc).isNull(), F.lit("not a single JSON value")).otherwise(
-        _first_failure(_match_rules(doc))
+        _first_failure(doc, _match_rules)
     )
 
 
@@ -226,7 +228,7 @@ def _venue_rules(d: str) -> list[tuple[str, str]]:
 
 def venue_rejection(doc: str = "doc") -> Column:
     return F.when(F.col(doc).isNull(), F.lit("not a single JSON value")).otherwise(
-        _first_failure(_venue_rules(doc))
+        _first_failure(doc, _venue_rules)
     )
 
 
@@ -279,7 +281,7 @@ def _page_rules(d: str) -> list[tuple[str, str]]:
 
 def page_rejection(doc: str = "doc") -> Column:
     return F.when(F.col(doc).isNull(), F.lit("not a single JSON value")).otherwise(
-        _first_failure(_page_rules(doc))
+        _first_failure(doc, _page_rules)
     )
 
 

@@ -17,16 +17,19 @@ from matchlake.operators import explore as ex
 from matchlake.operators import features as feat
 from matchlake.operators import metrics as mt
 from matchlake.operators import warehouse as wh
-from matchlake.functions.jsondoc import strict_json
+from matchlake.functions.jsondoc import with_document
 from matchlake.operators import layers
 from matchlake.operators import parsing as P
-from matchlake.plans import ingest
+from matchlake.operators import quality as Q
+from matchlake.plans import ingest, warehouse
 from matchlake.sources import archives, lookups, responses
+from matchlake.session import materialize
 from matchlake.sources.tables import Tables
 
 
 def _facts(t: Tables) -> DataFrame:
-    return wh.fact_matches(t.silver_matches, t.team_lookup)
+    """The decided-match facts, computed once per query (every feature reads them several times)."""
+    return materialize(wh.fact_matches(t.silver_matches, t.team_lookup))
 
 
 def _feature_query(spark: SparkSession, folder: str, fn, columns: list[str]) -> DataFrame:
@@ -239,7 +242,7 @@ def latest_response_per_url(spark: SparkSession, folder: str, source: str = "wik
 
 def parse_venues(spark: SparkSession, folder: str) -> DataFrame:
     picked = responses.latest_response_per_url(Tables(spark, folder).http_responses, "wikipedia")
-    return P.parse_venues(picked.withColumn("doc", strict_json(F.col("response_body"))))
+    return P.parse_venues(with_document(picked, "response_body"))
 
 
 def parse_fixtures(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,3 +289,48 @@ def silver_views(spark: SparkSession, folder: str) -> DataFrame:
         "silver__fixtures": _fixtures(t),
     }
     return layers.register_silver_views(spark, views)
+
+
+# Warehouse checks and history ----------------------------------------------------------
+
+
+def _layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return warehouse.build_layers(Tables(spark, folder), RUN_TIME)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.not_null_instance(_facts(Tables(spark, folder)))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.unique_instance(_layers(spark, folder))
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.relationships_instance(_layers(spark, folder))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.accepted_values_instance(_layers(spark, folder))
+
+
+def check_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.accepted_range_instance(match_set(spark, folder))
+
+
+def check_temporal_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    facts = _facts(Tables(spark, folder))
+    return Q.check_temporal_consistency(warehouse.feature_tables(facts), facts)
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.quality_report(warehouse.build_layers(Tables(spark, folder), RUN_TIME, persist=True))
+
+
+def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return wh.scd2_snapshot(t.team_history, wh.dim_teams(t.silver_matches, t.team_lookup), RUN_TIME)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.build_layers(Tables(spark, folder), RUN_TIME)["match_set"]

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
-from matchlake.functions.jsondoc import strict_json
+from matchlake.functions.jsondoc import with_document
 from matchlake.operators import parsing as P
+from matchlake.session import materialize
 from matchlake.sources import archives, responses, store
 
 
@@ -33,7 +34,7 @@ def parsed_bronze(bronze: DataFrame, limit: int | None = None) -> DataFrame:
     rows = bronze
     if limit is not None:
         rows = rows.orderBy("match_id").limit(limit)
-    return rows.withColumn("doc", strict_json(F.col("raw_content"))).withColumn("reason", P.match_rejection("doc"))
+    return with_document(rows, "raw_content").withColumn("reason", P.match_rejection("doc"))
 
 
 def match_refresh(
@@ -44,7 +45,8 @@ def match_refresh(
     limit: int | None = None,
 ) -> MatchRefresh:
     """Validate, flatten and upsert: valid documents replace their match row and all its balls."""
-    parsed = parsed_bronze(bronze, limit)
+    # Parsed and checked once; matches, balls and rejects all read this.
+    parsed = materialize(parsed_bronze(bronze, limit).select("match_id", "ingested_at", "doc", "reason"))
     valid = parsed.filter(F.col("reason").isNull())
     new_matches = P.flatten_matches(valid, run_time).select(*P.MATCH_COLUMNS)
     new_balls = P.flatten_deliveries(valid).select(*P.DELIVERY_COLUMNS)
@@ -62,7 +64,7 @@ def venue_refresh(captures: DataFrame, aliases: DataFrame, stored_venues: DataFr
     page even if an older body was good.
     """
     picked = responses.latest_response_per_url(captures, "wikipedia")
-    picked = picked.withColumn("doc", strict_json(F.col("response_body")))
+    picked = with_document(picked, "response_body")
     rows = P.parse_venues(picked)
     # One row per title; if two pages ever share a title the larger response id wins.
     best = rows.groupBy("wiki_title").agg(F.max(F.struct("raw_response_id", *[
@@ -120,9 +122,9 @@ def ingest_summary(bronze: DataFrame, captures: DataFrame, aliases: DataFrame) -
     )
     balls = P.flatten_deliveries(valid).agg(F.count(F.lit(1)).alias("deliveries"))
     picked = responses.latest_response_per_url(captures, "wikipedia")
-    vstat = picked.withColumn("doc", strict_json(F.col("response_body"))).agg(
-        F.count_if(P.venue_rejection("doc").isNull()).alias("venues"),
-        F.count_if(P.venue_rejection("doc").isNotNull()).alias("errors"),
+    vstat = with_document(picked, "response_body").withColumn("reason", P.venue_rejection("doc")).agg(
+        F.count_if(F.col("reason").isNull()).alias("venues"),
+        F.count_if(F.col("reason").isNotNull()).alias("errors"),
     )
     astat = aliases.agg(F.count(F.lit(1)).alias("aliases"))
     pages = fixture_pages(captures)
@@ -206,7 +208,7 @@ def refresh_venues(spark: SparkSession, captures: DataFrame, aliases: DataFrame,
     merged_aliases = store.upsert(stored_aliases, alias_rows, ["venue_alias"])
     counts = store.publish(spark, silver_root, {"venues": venues, "venue_aliases": merged_aliases}, run_time)
     picked = responses.latest_response_per_url(captures, "wikipedia")
-    latest_errors = picked.withColumn("doc", strict_json(F.col("response_body"))).filter(
+    latest_errors = with_document(picked, "response_body").filter(
         P.venue_rejection("doc").isNotNull()
     ).count()
     return {"venues": counts["venues"], "aliases": counts["venue_aliases"], "errors": latest_errors}

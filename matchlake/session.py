@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Duplicate JSON keys keep the last value, as
 # the JSON standard library does; timestamps are read and written as UTC.
@@ -49,9 +49,12 @@ def build_session(
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the semantic settings to a session someone else created."""
-    for key in ("spark.sql.variant.allowDuplicateKeys", "spark.sql.session.timeZone"):
-        spark.conf.set(key, SESSION_DEFAULTS[key])
+    """Apply the settings results depend on to a session someone else created.
+
+    Only JSON duplicate-key handling changes results; time zones are handled
+    explicitly in the expressions, so the session's zone is left alone.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
@@ -74,3 +77,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a shared intermediate once and cut its lineage.
+
+    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
+    written there, so later stages read them back instead of recomputing the
+    inputs, and a lost executor does not force a recomputation. Without one,
+    the rows are cached and recomputed from lineage if a cached block is lost.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark, required=False)
+    if root:
+        sc = spark.sparkContext
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake import schemas
+from matchlake.session import apply_job_settings
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,6 +24,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        apply_job_settings(spark)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.INPUT_TABLES:

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 import pytest
 
 import brute_parsing as B
@@ -88,9 +89,9 @@ def test_strict_json_edges(spark):
     texts = ['{"a":1}', '{"a":1} junk', '{"a":1}}', '[1,2]', '1, 2', '{"a":NaN}', '  {"a":1}\n', '', '{"a":1',
              '{"a":1,"a":2}', '"x"']
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    from matchlake.functions.jsondoc import strict_json
+    from matchlake.functions.jsondoc import with_document
 
-    got = [r[0] for r in df.select(strict_json(df.t).isNotNull()).collect()]
+    got = [r[0] for r in with_document(df, "t").select(F.col("doc").isNotNull()).collect()]
     assert got == [B.strict_load(t)[0] for t in texts]
 
 
