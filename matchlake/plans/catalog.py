@@ -21,9 +21,11 @@ from matchlake.functions.jsondoc import with_document
 from matchlake.operators import layers
 from matchlake.operators import parsing as P
 from matchlake.operators import quality as Q
-from matchlake.plans import ingest, warehouse
+from matchlake.operators import modeling as M
+from matchlake.plans import ingest, training, warehouse
+from matchlake.plans import serving as serving_plans
 from matchlake.sources import archives, lookups, responses
-from matchlake.session import materialize
+from matchlake.session import materialize, scratch_path
 from matchlake.sources.tables import Tables
 
 
@@ -334,3 +336,150 @@ def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_layers(Tables(spark, folder), RUN_TIME)["match_set"]
+
+
+# Models ------------------------------------------------------------------------------
+
+
+def _training(spark: SparkSession, folder: str):
+    return training.training_rows(match_set(spark, folder))
+
+
+def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    return rows.select("match_id", "split", "label", "features")
+
+
+def impute_and_scale(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    scaled, _ = M.impute_and_scale(rows)
+    return scaled.select("match_id", "split", "features")
+
+
+def prior_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    return training.prior_predictions(rows)
+
+
+def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    return training.logistic_predictions(rows)
+
+
+def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    return training.tree_predictions(rows)
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    top, _ = training.search_trees(spark, rows)
+    return top
+
+
+def platt_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    lr, _ = training.calibrated_predictions(rows, "logistic")
+    gbt, _ = training.calibrated_predictions(rows, "boosted_trees")
+    return lr.select(F.lit("logistic").alias("model"), "*").unionByName(
+        gbt.select(F.lit("boosted_trees").alias("model"), "*")
+    )
+
+
+def isotonic_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    preds, _ = training.calibrated_predictions(rows, "boosted_trees", method="isotonic")
+    return preds
+
+
+def _split_metrics(preds: DataFrame) -> DataFrame:
+    return training.split_metrics(preds)
+
+
+def baseline_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    return _split_metrics(training.prior_predictions(rows))
+
+
+def logistic_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    preds, _ = training.calibrated_predictions(rows, "logistic")
+    return _split_metrics(preds)
+
+
+def boosted_trees_training_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    _, best = training.search_trees(spark, rows)
+    preds, _ = training.calibrated_predictions(rows, "boosted_trees", settings=best)
+    return _split_metrics(preds).select(
+        "*",
+        F.lit(best.n_estimators).alias("n_estimators"),
+        F.lit(best.max_depth).alias("max_depth"),
+        F.lit(best.learning_rate).cast("double").alias("learning_rate"),
+        F.lit(best.min_child_weight).alias("min_child_weight"),
+    )
+
+
+def calibration_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _ = _training(spark, folder)
+    prior = training.prior_predictions(rows).withColumn("model", F.lit("baseline"))
+    lr, _ = training.calibrated_predictions(rows, "logistic")
+    gbt, _ = training.calibrated_predictions(rows, "boosted_trees", settings=M.TreeSettings())
+    preds = prior.unionByName(lr.withColumn("model", F.lit("logistic_regression"))).unionByName(
+        gbt.withColumn("model", F.lit("boosted_trees"))
+    ).filter(F.col("split") == "holdout")
+    cm = mt.classification_metrics(preds, ["model"], "label", "p")
+    auc = mt.roc_auc(preds, ["model"], "label", "p")
+    ece = mt.expected_calibration_error(preds, ["model"], "label", "p")
+    return cm.join(auc, "model", "left").join(ece, "model", "left").select(
+        "model", "n_samples", "accuracy", "log_loss", "brier_score", "roc_auc", "ece"
+    )
+
+
+def season_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    metrics, _ = training.walk_forward(spark, match_set(spark, folder))
+    return metrics
+
+
+def _shipped_model(spark: SparkSession, folder: str):
+    rows, spec = _training(spark, folder)
+    model = M.fit_calibrated(rows.filter(F.col("split") == "train"), "boosted_trees", settings=M.TreeSettings())
+    return model, spec
+
+
+def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    model, spec = _shipped_model(spark, folder)
+    feats = feat.request_features(_facts(t), t.match_requests)
+    return training.score_requests(feats, t.match_requests, model, spec)
+
+
+def request_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    return score_requests(spark, folder)
+
+
+def upcoming_fixture_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    model, spec = _shipped_model(spark, folder)
+    return serving_plans.upcoming_fixture_predictions(wh.upcoming_matches(_fixtures(t)), _facts(t), model, spec)
+
+
+def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    _, spec = _training(spark, folder)
+    return serving_plans.vocabulary_coverage(spec, wh.dim_teams(t.silver_matches, t.team_lookup), _facts(t))
+
+
+def snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    layers = warehouse.build_layers(t, RUN_TIME, persist=True)
+    out = scratch_path(spark, "serving-snapshot")
+    return serving_plans.export_snapshot(spark, serving_plans.serving_tables(layers, None), out, RUN_TIME)
+
+
+def dashboard_asset_export(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    layers = warehouse.build_layers(t, RUN_TIME, persist=True)
+    out = scratch_path(spark, "serving-snapshot")
+    tables = serving_plans.serving_tables(layers, t.match_predictions)
+    return serving_plans.export_snapshot(spark, tables, out, RUN_TIME)
