@@ -192,7 +192,12 @@ class PriorScorer(Scorer):
 
     def score(self, rows: DataFrame) -> DataFrame:
         p = F.lit(self.rate)
-        return rows.withColumn("p", p).withColumn("margin", F.log(p / (F.lit(1.0) - p)))
+        q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+        return rows.withColumn("p", p).withColumn("margin", F.log(q / (F.lit(1.0) - q)))
+
+
+class NoTrainingRows(ValueError):
+    """Raised when a model is asked to fit on an empty training set."""
 
 
 def fit_prior(train: DataFrame) -> PriorScorer | None:
@@ -365,6 +370,14 @@ def fit_sigmoid(scored: DataFrame, input_col: str) -> SigmoidCalibrator:
     return SigmoidCalibrator(-float(model.coefficients[0]), -float(model.intercept))
 
 
+@dataclass
+class IdentityCalibrator:
+    """Leaves the base probability as it is (used when no fold can be held out)."""
+
+    def apply(self, f: Column) -> Column:
+        return f
+
+
 @dataclass
 class IsotonicCalibrator:
     model: object
@@ -393,7 +406,9 @@ class CalibratedModel:
         out = rows
         for i, (scorer, cal) in enumerate(self.members):
             scored = scorer.score(out)
-            if self.method == "sigmoid":
+            if self.method == "identity":
+                scored = scored.withColumn(f"__c{i}", F.col("p"))
+            elif self.method == "sigmoid":
                 scored = scored.withColumn(f"__c{i}", cal.apply(F.col(f)))
             else:
                 scored = cal.score(scored, f, f"__c{i}")
@@ -416,24 +431,46 @@ def fit_calibrated(
     """Fit the base model on two folds and a calibrator on the third, for each fold.
 
     ``train`` needs ``match_id``, ``match_date``, ``label`` and ``features``.
-    The three fold fits are independent Spark jobs and run concurrently.
+    The fold fits are independent Spark jobs and run concurrently. Small
+    training sets degrade gracefully: a fold with nothing to hold out or
+    nothing to fit on is skipped; fit rows of a single class give a constant
+    base model; with no usable fold at all, one uncalibrated base model is
+    fitted on all rows.
     """
     folded = stratified_folds(train).persist()
+    counts = {(r["fold"], r["label"]): r["n"] for r in folded.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        folded.unpersist()
+        raise NoTrainingRows("no training rows")
+    f = "margin" if kind == "logistic" else "p"
+
+    def base_for(rows: DataFrame, classes: dict[int, int]) -> Scorer:
+        if len([c for c, n in classes.items() if n > 0]) < 2:
+            total = sum(classes.values())
+            return PriorScorer(classes.get(1, 0) / total)
+        return _fit_base(kind, rows, settings)
 
     def one(k: int):
-        fit_rows = folded.filter(F.col("fold") != k)
-        held = folded.filter(F.col("fold") == k)
-        scorer = _fit_base(kind, fit_rows, settings)
-        scored = scorer.score(held)
-        f = "margin" if kind == "logistic" else "p"
+        fit_classes = {c: sum(n for (fo, cl), n in counts.items() if fo != k and cl == c) for c in (0, 1)}
+        held = sum(n for (fo, _), n in counts.items() if fo == k)
+        if held == 0 or sum(fit_classes.values()) == 0:
+            return None
+        scorer = base_for(folded.filter(F.col("fold") != k), fit_classes)
+        scored = scorer.score(folded.filter(F.col("fold") == k))
         cal = fit_sigmoid(scored, f) if method == "sigmoid" else fit_isotonic(scored, f)
         return scorer, cal
 
     if parallel:
         with ThreadPoolExecutor(max_workers=N_FOLDS) as pool:
-            members = list(pool.map(one, range(N_FOLDS)))
+            members = [m for m in pool.map(one, range(N_FOLDS)) if m is not None]
     else:
-        members = [one(k) for k in range(N_FOLDS)]
+        members = [m for m in (one(k) for k in range(N_FOLDS)) if m is not None]
+    if not members:
+        classes = {c: sum(n for (_, cl), n in counts.items() if cl == c) for c in (0, 1)}
+        scorer = base_for(folded, classes)
+        members = [(scorer, IdentityCalibrator())]
+        folded.unpersist()
+        return CalibratedModel(kind, "identity", members)
     folded.unpersist()
     return CalibratedModel(kind, method, members)
 
@@ -459,6 +496,10 @@ def grid_search(spark: SparkSession, train: DataFrame, val: DataFrame, grid=None
     as a DataFrame and the best setting as a value for later jobs.
     """
     grid = grid or tree_grid()
+    schema = ("rank int, grid_index int, n_estimators int, max_depth int, learning_rate double, "
+              "min_child_weight int, val_brier double")
+    if len({r[0] for r in train.select("label").distinct().collect()}) < 2:
+        raise NoTrainingRows("the grid needs training rows of both classes")
     train = train.persist()
     val = val.persist()
 
@@ -476,6 +517,4 @@ def grid_search(spark: SparkSession, train: DataFrame, val: DataFrame, grid=None
         (rank + 1, i, grid[i].n_estimators, grid[i].max_depth, grid[i].learning_rate, grid[i].min_child_weight, b)
         for rank, (i, b) in enumerate(order[:top])
     ]
-    schema = ("rank int, grid_index int, n_estimators int, max_depth int, learning_rate double, "
-              "min_child_weight int, val_brier double")
     return spark.createDataFrame(rows, schema), grid[order[0][0]]

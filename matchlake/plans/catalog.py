@@ -22,9 +22,11 @@ from matchlake.operators import layers
 from matchlake.operators import parsing as P
 from matchlake.operators import quality as Q
 from matchlake.operators import modeling as M
-from matchlake.plans import ingest, training, warehouse
+from matchlake.plans import audits, ingest, training, warehouse
 from matchlake.plans import serving as serving_plans
-from matchlake.sources import archives, lookups, responses
+from matchlake import schemas
+from matchlake.sources import archives, lookups, responses, store
+from matchlake.streaming import landing as stream
 from matchlake.session import materialize, scratch_path
 from matchlake.sources.tables import Tables
 
@@ -371,9 +373,16 @@ def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return training.tree_predictions(rows)
 
 
+GRID_SCHEMA = ("rank int, grid_index int, n_estimators int, max_depth int, learning_rate double, "
+               "min_child_weight int, val_brier double")
+
+
 def grid_search(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = _training(spark, folder)
-    top, _ = training.search_trees(spark, rows)
+    try:
+        top, _ = training.search_trees(spark, rows)
+    except M.NoTrainingRows:
+        return spark.createDataFrame([], GRID_SCHEMA)
     return top
 
 
@@ -409,7 +418,11 @@ def logistic_training_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosted_trees_training_job(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = _training(spark, folder)
-    _, best = training.search_trees(spark, rows)
+    try:
+        _, best = training.search_trees(spark, rows)
+    except M.NoTrainingRows:
+        best = M.TreeSettings()
+        rows = rows.filter(F.lit(False))
     preds, _ = training.calibrated_predictions(rows, "boosted_trees", settings=best)
     return _split_metrics(preds).select(
         "*",
@@ -442,8 +455,12 @@ def season_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shipped_model(spark: SparkSession, folder: str):
+    """The calibrated boosted trees with the shipped settings, fitted on 'train' (None without training rows)."""
     rows, spec = _training(spark, folder)
-    model = M.fit_calibrated(rows.filter(F.col("split") == "train"), "boosted_trees", settings=M.TreeSettings())
+    try:
+        model = M.fit_calibrated(rows.filter(F.col("split") == "train"), "boosted_trees", settings=M.TreeSettings())
+    except M.NoTrainingRows:
+        return None, spec
     return model, spec
 
 
@@ -451,7 +468,8 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     model, spec = _shipped_model(spark, folder)
     feats = feat.request_features(_facts(t), t.match_requests)
-    return training.score_requests(feats, t.match_requests, model, spec)
+    requests = t.match_requests if model is not None else t.match_requests.filter(F.lit(False))
+    return training.score_requests(feats, requests, model or _NO_MODEL, spec)
 
 
 def request_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -461,7 +479,20 @@ def request_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
 def upcoming_fixture_predictions(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     model, spec = _shipped_model(spark, folder)
-    return serving_plans.upcoming_fixture_predictions(wh.upcoming_matches(_fixtures(t)), _facts(t), model, spec)
+    upcoming = wh.upcoming_matches(_fixtures(t))
+    if model is None:
+        upcoming = upcoming.filter(F.lit(False))
+    return serving_plans.upcoming_fixture_predictions(upcoming, _facts(t), model or _NO_MODEL, spec)
+
+
+class _NoModel:
+    """Stands in for a model when there was nothing to train on; every row is empty anyway."""
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("p", F.lit(None).cast("double"))
+
+
+_NO_MODEL = _NoModel()
 
 
 def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -483,3 +514,47 @@ def dashboard_asset_export(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "serving-snapshot")
     tables = serving_plans.serving_tables(layers, t.match_predictions)
     return serving_plans.export_snapshot(spark, tables, out, RUN_TIME)
+
+
+# Audits ------------------------------------------------------------------------------
+
+# Default audit date: the first day after the validation window.
+AUDIT_DAY = dt.date(2023, 5, 1)
+
+
+def leakage_audit(spark: SparkSession, folder: str, day: dt.date = AUDIT_DAY) -> DataFrame:
+    t = Tables(spark, folder)
+    return audits.leakage_audit(t.silver_matches, t.team_lookup, day)
+
+
+def serving_parity_check(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.serving_parity_check(_facts(Tables(spark, folder)))
+
+
+def corrected_match_set(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    refreshed = ingest.match_refresh(_bronze(t), t.silver_matches, t.silver_deliveries, RUN_TIME).matches
+    return feat.match_set(materialize(wh.fact_matches(refreshed, t.team_lookup)))
+
+
+# Streams (run until every available file is processed) -----------------------------------
+
+
+def match_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "match-landing-stream")
+    stream.run_to_end(stream.start_match_landing(spark, folder, f"{root}/state", f"{root}/checkpoint"))
+    bronze = store.read_current(spark, f"{root}/state", "bronze_matches", stream.BRONZE_STATE)
+    return bronze.select("match_id", "source_url", "raw_content", "ingested_at")
+
+
+def response_landing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "response-landing-stream")
+    stream.run_to_end(stream.start_response_landing(spark, folder, f"{root}/log", f"{root}/checkpoint"))
+    return spark.read.schema(schemas.RESPONSE_LOG).parquet(f"{root}/log").select(*responses.LOG_COLUMNS)
+
+
+def fixture_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "fixture-state-stream")
+    stream.run_to_end(stream.start_fixture_state(spark, folder, f"{root}/state", f"{root}/checkpoint"))
+    state = store.read_current(spark, f"{root}/state", "fixtures", stream.FIXTURE_STATE)
+    return state.select(*P.FIXTURE_COLUMNS)

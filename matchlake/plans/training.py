@@ -49,19 +49,41 @@ def prior_predictions(rows: DataFrame) -> DataFrame:
     return prior.score(rows).select("match_id", "split", "label", "p")
 
 
+def _no_predictions(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.lit(False)).select("match_id", "split", "label", F.lit(None).cast("double").alias("p"))
+
+
+def _train_classes(rows: DataFrame) -> set[int]:
+    return {r[0] for r in rows.filter(F.col("split") == "train").select("label").distinct().collect()}
+
+
 def logistic_predictions(rows: DataFrame) -> DataFrame:
-    scorer = M.fit_logistic(rows.filter(F.col("split") == "train"))
+    """Uncalibrated logistic regression fitted on 'train'; no rows without training data."""
+    classes = _train_classes(rows)
+    if not classes:
+        return _no_predictions(rows)
+    train = rows.filter(F.col("split") == "train")
+    scorer = M.fit_logistic(train) if len(classes) == 2 else M.fit_prior(train)
     return scorer.score(rows).select("match_id", "split", "label", "p")
 
 
 def tree_predictions(rows: DataFrame, settings: M.TreeSettings = M.TreeSettings()) -> DataFrame:
-    scorer = M.fit_trees(rows.filter(F.col("split") == "train"), settings)
+    """Uncalibrated boosted trees fitted on 'train'; no rows without training data."""
+    classes = _train_classes(rows)
+    if not classes:
+        return _no_predictions(rows)
+    train = rows.filter(F.col("split") == "train")
+    scorer = M.fit_trees(train, settings) if len(classes) == 2 else M.fit_prior(train)
     return scorer.score(rows).select("match_id", "split", "label", "p")
 
 
 def calibrated_predictions(rows: DataFrame, kind: str, method: str = "sigmoid",
-                           settings: M.TreeSettings | None = None) -> tuple[DataFrame, M.CalibratedModel]:
-    model = M.fit_calibrated(rows.filter(F.col("split") == "train"), kind, method, settings)
+                           settings: M.TreeSettings | None = None) -> tuple[DataFrame, M.CalibratedModel | None]:
+    """Calibrated model fitted on 'train' and its predictions for every row (none without training data)."""
+    try:
+        model = M.fit_calibrated(rows.filter(F.col("split") == "train"), kind, method, settings)
+    except M.NoTrainingRows:
+        return _no_predictions(rows), None
     return model.score(rows).select("match_id", "split", "label", "p"), model
 
 
@@ -75,14 +97,19 @@ def save_model(spark: SparkSession, model: M.CalibratedModel, spec: M.DesignSpec
     """Write the calibrated model: one Spark ML model per member plus a JSON description."""
     members = []
     for i, (scorer, cal) in enumerate(model.members):
-        scorer.model.write().overwrite().save(f"{path}/member-{i}/base")
         entry = {"kind": scorer.kind}
+        if isinstance(scorer, M.PriorScorer):
+            entry["rate"] = scorer.rate
+        else:
+            scorer.model.write().overwrite().save(f"{path}/member-{i}/base")
         if isinstance(scorer, M.LogisticScorer):
             entry["scaler"] = json.loads(scorer.scaler.to_json())
         if isinstance(scorer, M.TreeScorer):
             entry["settings"] = scorer.settings.__dict__
         if isinstance(cal, M.SigmoidCalibrator):
             entry["sigmoid"] = [cal.a, cal.b]
+        elif isinstance(cal, M.IdentityCalibrator):
+            entry["identity"] = True
         else:
             cal.model.write().overwrite().save(f"{path}/member-{i}/isotonic")
         members.append(entry)
@@ -94,12 +121,16 @@ def load_model(spark: SparkSession, path: str) -> tuple[M.CalibratedModel, M.Des
     meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
     members = []
     for i, entry in enumerate(meta["members"]):
-        if entry["kind"] == "logistic":
+        if entry["kind"] == "prior_baseline":
+            scorer = M.PriorScorer(entry["rate"])
+        elif entry["kind"] == "logistic":
             scorer = M.LogisticScorer(M.ScalerSpec(**entry["scaler"]), LogisticRegressionModel.load(f"{path}/member-{i}/base"))
         else:
             scorer = M.TreeScorer(GBTClassificationModel.load(f"{path}/member-{i}/base"), M.TreeSettings(**entry["settings"]))
         if "sigmoid" in entry:
             cal = M.SigmoidCalibrator(*entry["sigmoid"])
+        elif "identity" in entry:
+            cal = M.IdentityCalibrator()
         else:
             cal = M.IsotonicCalibrator(IsotonicRegressionModel.load(f"{path}/member-{i}/isotonic"))
         members.append((scorer, cal))

@@ -36,7 +36,7 @@ def _manifests(spark: SparkSession, root: str) -> DataFrame | None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.schema(MANIFEST_SCHEMA.add("version", T.LongType())).json(path)
+    return spark.read.schema(T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("version", T.LongType())])).json(path)
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, int]:
