@@ -211,3 +211,98 @@ def walk_forward(spark: SparkSession, match_set: DataFrame, workers: int = 4) ->
         "season", "n_train", "n_samples", "accuracy", "log_loss", "brier_score"
     )
     return metrics, preds
+
+
+# Jobs over stored tables ----------------------------------------------------------
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
+def _stored_match_set(spark: SparkSession, match_set_path: str) -> tuple[DataFrame, M.DesignSpec]:
+    return training_rows(spark.read.parquet(match_set_path))
+
+
+def run_baseline_job(spark: SparkSession, match_set_path: str, out: str) -> DataFrame:
+    """Fit the prior on 'train'; store the prior and the metrics per split."""
+    rows, _ = _stored_match_set(spark, match_set_path)
+    prior = M.fit_prior(rows.filter(F.col("split") == "train"))
+    spark.createDataFrame([(None if prior is None else prior.rate,)], "train_rate double").write.mode("overwrite").json(f"{out}/prior")
+    metrics = split_metrics(prior_predictions(rows))
+    _write(metrics, f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def run_logistic_job(spark: SparkSession, match_set_path: str, out: str) -> DataFrame:
+    """Fit the calibrated logistic regression on 'train'; save it and store predictions and metrics."""
+    rows, spec = _stored_match_set(spark, match_set_path)
+    preds, model = calibrated_predictions(rows, "logistic")
+    if model is not None:
+        save_model(spark, model, spec, f"{out}/model")
+    _write(preds, f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    _write(split_metrics(stored), f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def run_trees_job(spark: SparkSession, match_set_path: str, out: str) -> DataFrame:
+    """Search the grid on validation Brier score, refit the best setting with calibration,
+    save it and store the ten best settings, the predictions and the metrics."""
+    rows, spec = _stored_match_set(spark, match_set_path)
+    top, best = search_trees(spark, rows)
+    _write(top, f"{out}/grid_top10")
+    preds, model = calibrated_predictions(rows, "boosted_trees", settings=best)
+    if model is not None:
+        save_model(spark, model, spec, f"{out}/model")
+    _write(preds, f"{out}/predictions")
+    stored = spark.read.parquet(f"{out}/predictions")
+    metrics = split_metrics(stored).select(
+        "*", F.lit(best.n_estimators).alias("n_estimators"), F.lit(best.max_depth).alias("max_depth"),
+        F.lit(best.learning_rate).cast("double").alias("learning_rate"),
+        F.lit(best.min_child_weight).alias("min_child_weight"),
+    )
+    _write(metrics, f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def run_calibration_analysis(spark: SparkSession, match_set_path: str, out: str) -> DataFrame:
+    """Refit the three models with fixed settings; store holdout predictions, metrics and
+    five-bin reliability curves per model."""
+    rows, _ = _stored_match_set(spark, match_set_path)
+    prior = prior_predictions(rows).withColumn("model", F.lit("baseline"))
+    lr, _ = calibrated_predictions(rows, "logistic")
+    gbt, _ = calibrated_predictions(rows, "boosted_trees", settings=M.TreeSettings())
+    preds = prior.unionByName(lr.withColumn("model", F.lit("logistic_regression"))).unionByName(
+        gbt.withColumn("model", F.lit("boosted_trees"))
+    ).filter(F.col("split") == "holdout")
+    _write(preds, f"{out}/holdout_predictions")
+    stored = spark.read.parquet(f"{out}/holdout_predictions")
+    _write(mt.quantile_reliability_curve(stored, ["model"], "label", "p"), f"{out}/reliability")
+    cm = mt.classification_metrics(stored, ["model"], "label", "p")
+    auc = mt.roc_auc(stored, ["model"], "label", "p")
+    ece = mt.expected_calibration_error(stored, ["model"], "label", "p")
+    metrics = cm.join(auc, "model", "left").join(ece, "model", "left").select(
+        "model", "n_samples", "accuracy", "log_loss", "brier_score", "roc_auc", "ece"
+    )
+    _write(metrics, f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def run_request_scoring(spark: SparkSession, requests_path: str, facts: DataFrame, model_path: str, out: str) -> DataFrame:
+    """Score requests with a saved model (never refitted); store scores and rejected requests."""
+    from matchlake.operators import features as feat
+
+    requests = spark.read.parquet(requests_path)
+    model, spec = load_model(spark, model_path)
+    feats = feat.request_features(facts, requests)
+    _write(score_requests(feats, requests, model, spec), f"{out}/scores")
+    _write(rejected_requests(requests), f"{out}/rejected")
+    return spark.read.parquet(f"{out}/scores")
+
+
+def run_walk_forward(spark: SparkSession, match_set_path: str, out: str) -> DataFrame:
+    """Per-season retraining; store the per-season predictions and metrics."""
+    metrics, preds = walk_forward(spark, spark.read.parquet(match_set_path))
+    _write(preds, f"{out}/predictions")
+    _write(metrics, f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
