@@ -44,8 +44,13 @@ def document_sql(text_sql: str) -> Column:
 
 
 def with_document(df: DataFrame, text: str, out: str = "doc") -> DataFrame:
-    """Add ``out``, the parsed document of column ``text`` (see :func:`document_sql`)."""
-    return df.withColumn(out, document_sql(f"`{text}`"))
+    """Add ``out``, the parsed document of column ``text`` (see :func:`document_sql`).
+
+    The parse is the argument of a one-element ``explode`` (a generator):
+    filters on the document stay above it instead of being pushed down with
+    a copy of the parse, so each text is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(document_sql(f"`{text}`"))).alias(out))
 
 
 def get(x: str, path: str) -> str:

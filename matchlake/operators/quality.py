@@ -261,16 +261,80 @@ def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Failure counts of every row-level check of one table, in a single aggregation.
+
+    not_null and accepted_range count rows; accepted_values counts distinct
+    violating values (the instance query reports one row per value).
+    """
+    exprs = []
+    for c in checks:
+        col = F.col(c.column)
+        if c.kind == "not_null":
+            e = F.count_if(col.isNull())
+        elif c.kind == "accepted_values":
+            e = F.count_distinct(F.when(col.isNotNull() & ~col.isin(c.arguments["values"]), col))
+        else:
+            lo, hi = c.arguments.get("min_value"), c.arguments.get("max_value")
+            bad = F.lit(False)
+            if lo is not None:
+                bad = bad | (col < F.lit(lo))
+            if hi is not None:
+                bad = bad | (col > F.lit(hi))
+            e = F.count_if(col.isNotNull() & bad)
+        exprs.append(e.cast("bigint").alias(c.check_name))
+    wide = df.agg(*exprs)
+    kinds = {c.check_name: c.kind for c in checks}
+    pairs = F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.lit(k).alias("kind"), F.col(n).alias("failures"))
+        for n, k in kinds.items()
+    ])
+    return wide.select(F.explode(pairs).alias("r")).select("r.*")
+
+
+def _unique_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """Repeated non-NULL values per declared-unique column, all columns in one grouped pass."""
+    pairs = F.array(*[
+        F.struct(F.lit(c.check_name).alias("check_name"), F.col(c.column).cast("string").alias("value"))
+        for c in checks
+    ])
+    cells = df.select(F.explode(pairs).alias("r")).select("r.*").filter(F.col("value").isNotNull())
+    repeated = cells.groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    found = repeated.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(c.check_name,) for c in checks], "check_name string")
+    return names.join(found, "check_name", "left").select(
+        "check_name", F.lit("unique").alias("kind"), F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures")
+    )
+
+
 def quality_report(tables: dict[str, DataFrame], suite: list[Check] | None = None) -> DataFrame:
     """One row per check: name, kind, failure count and whether it passed.
 
-    All counts come from one job: each check is a small aggregate over its
-    table and the results are unioned. Callers should pass stored or cached
-    layers so that shared inputs are not recomputed per check.
+    Checks are grouped by table: every row-level check of a table is one
+    aggregation, every unique check of a table one grouped pass, and each
+    relationship an anti join. Callers should pass stored or materialized
+    layers so that shared inputs are not recomputed per table.
     """
     checks = suite or default_suite()
-    out = None
+    parts = []
+    by_table: dict[tuple[str, str], list[Check]] = {}
     for c in checks:
-        part = _failures(c, tables)
-        out = part if out is None else out.unionByName(part)
-    return out.select("check_name", "kind", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed"))
+        group = "rows" if c.kind in ("not_null", "accepted_values", "accepted_range") else c.kind
+        by_table.setdefault((c.table, group), []).append(c)
+    for (table, group), cs in by_table.items():
+        if group == "rows":
+            parts.append(_row_check_counts(tables[table], cs))
+        elif group == "unique":
+            parts.append(_unique_counts(tables[table], cs))
+        else:
+            parts.extend(_failures(c, tables) for c in cs)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    order = {c.check_name: i for i, c in enumerate(checks)}
+    spark = out.sparkSession
+    position = spark.createDataFrame(list(order.items()), "check_name string, __pos int")
+    return out.join(position, "check_name").orderBy("__pos").select(
+        "check_name", "kind", F.col("failures").cast("bigint"), (F.col("failures") == 0).alias("passed")
+    )

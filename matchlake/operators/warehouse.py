@@ -132,7 +132,10 @@ def dim_players(silver_deliveries: DataFrame) -> DataFrame:
     appears in a third of all balls costs one row per match after the
     first combine.
     """
-    roles = _player_roles(silver_deliveries)
+    return _player_counts(_player_roles(silver_deliveries))
+
+
+def _player_counts(roles: DataFrame) -> DataFrame:
     per_match = roles.groupBy("player_name", "match_id").agg(
         F.count_if(F.col("role") == "batter").alias("faced"),
         F.count_if(F.col("role") != "bowler").alias("bat_rows"),
@@ -146,21 +149,33 @@ def dim_players(silver_deliveries: DataFrame) -> DataFrame:
     )
 
 
-def approx_dim_players(silver_deliveries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """dim_players with HyperLogLog++ distinct-match counts, in one aggregation.
+def approx_dim_players(silver_deliveries: DataFrame, rsd: float = 0.01, exact_below: int = 64) -> DataFrame:
+    """dim_players with HyperLogLog++ distinct-match counts for the heavy players.
 
-    Ball counts stay exact. The distinct counts come from sketches merged
-    map-side, so no (player, match) intermediate is shuffled. A count whose
-    sketch estimate is small is exact in practice because HLL++ switches to
-    its sparse (linear counting) representation there.
+    Ball counts are exact. Distinct-match counts come from sketches merged
+    map-side, so the players with the most balls never gather their match
+    ids in one task. Players whose estimate is below ``exact_below`` are
+    recounted exactly from their own (few) rows, so small counts are exact.
     """
     roles = _player_roles(silver_deliveries)
-    return roles.groupBy("player_name").agg(
-        F.approx_count_distinct(F.when(F.col("role") != "bowler", F.col("match_id")), rsd).alias("matches_batted"),
-        F.approx_count_distinct(F.when(F.col("role") == "bowler", F.col("match_id")), rsd).alias("matches_bowled"),
+    approx = roles.groupBy("player_name").agg(
+        F.approx_count_distinct(F.when(F.col("role") != "bowler", F.col("match_id")), rsd).alias("a_batted"),
+        F.approx_count_distinct(F.when(F.col("role") == "bowler", F.col("match_id")), rsd).alias("a_bowled"),
         F.count_if(F.col("role") == "batter").alias("balls_faced"),
         F.count_if(F.col("role") == "bowler").alias("balls_bowled"),
     )
+    light = approx.filter((F.col("a_batted") < exact_below) & (F.col("a_bowled") < exact_below)).select("player_name")
+    exact = _player_counts(roles.join(light, "player_name", "left_semi")).select(
+        "player_name", F.col("matches_batted").alias("e_batted"), F.col("matches_bowled").alias("e_bowled")
+    )
+    joined = approx.join(exact, "player_name", "left")
+    return joined.select(
+        "player_name",
+        F.coalesce("e_batted", "a_batted").cast("bigint").alias("matches_batted"),
+        F.coalesce("e_bowled", "a_bowled").cast("bigint").alias("matches_bowled"),
+        F.col("balls_faced").cast("bigint").alias("balls_faced"),
+        F.col("balls_bowled").cast("bigint").alias("balls_bowled"),
+    )
 
 
 UPCOMING_COLUMNS = [
@@ -193,9 +208,8 @@ def scd2_snapshot(history: DataFrame, current: DataFrame, run_time) -> DataFrame
     run_ts = F.lit(run_time).cast("timestamp")
     history = history.select(*SNAPSHOT_COLUMNS)
     is_open = F.col("dbt_valid_to").isNull()
-    cur = current.select(
-        F.col("team_canonical").alias("__key"), F.col("team_short_name").alias("__short")
-    ).dropDuplicates(["__key"])
+    # One current short name per key; should a key carry two, the larger is taken.
+    cur = current.groupBy(F.col("team_canonical").alias("__key")).agg(F.max("team_short_name").alias("__short"))
     closed = history.filter(~is_open)
     open_rows = history.filter(is_open).join(cur, F.col("team_canonical") == F.col("__key"), "left")
     changed = F.col("__key").isNotNull() & ~F.col("team_short_name").eqNullSafe(F.col("__short"))
@@ -209,7 +223,8 @@ def scd2_snapshot(history: DataFrame, current: DataFrame, run_time) -> DataFrame
     new_versions = reopened.unionByName(brand_new).select(
         F.col("__key").alias("team_canonical"),
         F.col("__short").alias("team_short_name"),
-        F.md5(F.concat_ws("|", F.col("__key"), F.date_format(run_ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias("dbt_scd_id"),
+        F.md5(F.concat_ws("|", F.col("__key"), F.date_format(
+            F.to_utc_timestamp(run_ts, F.current_timezone()), "yyyy-MM-dd HH:mm:ss.SSSSSS"))).alias("dbt_scd_id"),
         run_ts.alias("dbt_updated_at"),
         run_ts.alias("dbt_valid_from"),
         F.lit(None).cast("timestamp").alias("dbt_valid_to"),

@@ -44,7 +44,7 @@ def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFr
         return materialize(df) if persist else df
 
     venues, aliases, _ = ingest.venue_refresh(t.http_responses, t.venue_aliases, None, run_time)
-    fixtures = ingest.fixture_refresh(t.http_responses, None, run_time)
+    fixtures = keep(ingest.fixture_refresh(t.http_responses, None, run_time))
     facts = materialize(wh.fact_matches(t.silver_matches, t.team_lookup))
     teams = keep(wh.dim_teams(t.silver_matches, t.team_lookup))
     venues = keep(venues)
@@ -55,7 +55,7 @@ def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFr
         "venue_silver_refresh": venues,
         "silver_venue_aliases": aliases,
         "venue_aliases": aliases,
-        "silver_fixtures": keep(fixtures),
+        "silver_fixtures": fixtures,
         "fact_matches": facts,
         "fact_ball_by_ball": wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches),
         "dim_teams": teams,

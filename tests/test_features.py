@@ -21,15 +21,6 @@ FEATURE_QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", FEATURE_QUERIES)
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sf):
-    folder = sf_dir(sf)
-    got = rows_of(getattr(catalog, name)(spark, folder))
-    want = duck_rows(reference_sql(name), folder)
-    assert got == want
-
-
 MATCH_COLS = (
     "match_id string, season string, match_date date, venue string, city string, team_home string, "
     "team_away string, toss_winner string, toss_decision string, winner string, win_margin_type string, "

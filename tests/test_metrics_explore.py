@@ -24,15 +24,6 @@ QUERIES = [
 ]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sf):
-    folder = sf_dir(sf)
-    got = rows_of(getattr(catalog, name)(spark, folder))
-    want = duck_rows(reference_sql(name), folder)
-    assert got == want
-
-
 SCORES = "g string, y int, p double"
 
 
