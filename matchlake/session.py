@@ -7,6 +7,7 @@ the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +59,20 @@ def apply_job_settings(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder from ``spark.checkpoint.dir``."""
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own, since
+    its single machine is the whole cluster; a cluster session without one
+    is an error when a folder is required.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="matchlake-checkpoints-")
+        set_checkpoint_root(spark, root)
     return root
 
 
