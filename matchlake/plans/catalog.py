@@ -401,19 +401,15 @@ def isotonic_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return preds
 
 
-def _split_metrics(preds: DataFrame) -> DataFrame:
-    return training.split_metrics(preds)
-
-
 def baseline_training_job(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = _training(spark, folder)
-    return _split_metrics(training.prior_predictions(rows))
+    return training.split_metrics(training.prior_predictions(rows))
 
 
 def logistic_training_job(spark: SparkSession, folder: str) -> DataFrame:
     rows, _ = _training(spark, folder)
     preds, _ = training.calibrated_predictions(rows, "logistic")
-    return _split_metrics(preds)
+    return training.split_metrics(preds)
 
 
 def boosted_trees_training_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,7 +420,7 @@ def boosted_trees_training_job(spark: SparkSession, folder: str) -> DataFrame:
         best = M.TreeSettings()
         rows = rows.filter(F.lit(False))
     preds, _ = training.calibrated_predictions(rows, "boosted_trees", settings=best)
-    return _split_metrics(preds).select(
+    return training.split_metrics(preds).select(
         "*",
         F.lit(best.n_estimators).alias("n_estimators"),
         F.lit(best.max_depth).alias("max_depth"),

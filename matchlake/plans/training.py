@@ -22,9 +22,6 @@ from matchlake.operators.serving import confidence_band
 from matchlake.schemas import FEATURE_COLUMNS
 from matchlake.session import materialize
 
-SPLITS = ("train", "val", "holdout")
-
-
 def training_rows(match_set: DataFrame) -> tuple[DataFrame, M.DesignSpec]:
     """Design rows with the match date kept (folds are cut in date order), computed once."""
     labelled = match_set.filter(F.col("batting_first_won").isNotNull())
