@@ -2,67 +2,54 @@
 
 Every point-in-time feature follows one pattern:
 
-1. reduce history to one row per (key, day) with a small state that covers
-   all history *through* that day;
-2. for each probe (key, day) take the state of the latest history day
-   strictly before the probe's day.
+1. reduce history to one row per (key, day): per-day increments to sum, and
+   values whose latest earlier one is wanted;
+2. for each probe (key, day), sum the increments and take the latest value
+   over history rows strictly before the probe's day.
 
 Step 1 is an aggregation with a map-side combine, so a key that holds a large
 share of all rows costs one row per day after the combine. Step 2 is a single
-window per key over (history days + distinct probe days), which is bounded by
-the calendar rather than by the number of matches or requests.
+window per key over (history days + distinct probe days), bounded by the
+calendar rather than by the number of matches or requests. Several key
+families share the one window by carrying a family column in the key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_KIND = "__kind"
-_STATE = "__state"
+_PROBE = "__probe"
 
 
-def state_before(
+def prior_state(
     history: DataFrame,
     probes: DataFrame,
     keys: list[str],
-    state_cols: list[str],
+    sums: list[str],
+    latest: list[str],
     day: str = "day",
 ) -> DataFrame:
-    """Return the distinct probe (keys, day) rows with ``state_cols`` as of the day before.
+    """For each distinct probe (keys, day): sums and latest values over strictly earlier history.
 
-    ``history`` has one row per (keys, day) whose ``state_cols`` describe all
-    history up to and including that day. ``probes`` carries ``keys`` and
-    ``day``; rows with a NULL key are dropped (a NULL key matches nothing).
-    A probe with no earlier history gets NULL state.
+    ``history`` has ``keys``, ``day``, the ``sums`` columns (increments of
+    that day) and the ``latest`` columns (NULL where a row has no value).
+    A probe with no earlier history gets NULL sums and values. Probe rows
+    sort before same-day history, so a frame ending just before the probe
+    holds only earlier days.
     """
-    state = F.struct(*[F.col(c) for c in state_cols])
-    hist = history.select(*keys, day, F.lit(1).alias(_KIND), state.alias(_STATE))
-    null_state = F.lit(None).cast(hist.schema[_STATE].dataType)
-    probe_keys = probes.select(*keys, day)
-    for k in keys:
-        probe_keys = probe_keys.filter(F.col(k).isNotNull())
-    probe_rows = probe_keys.distinct().select(
-        *keys, day, F.lit(0).alias(_KIND), null_state.alias(_STATE)
+    hist = history.select(*keys, day, *sums, *latest, F.lit(False).alias(_PROBE))
+    types = dict(hist.dtypes)
+    wanted = probes.select(*keys, day).distinct().select(
+        *keys, day, *[F.lit(None).cast(types[c]).alias(c) for c in sums + latest], F.lit(True).alias(_PROBE)
     )
-    # Same-day history sorts after the probe, so the frame ending one row
-    # before the probe holds only strictly earlier days.
-    w = (
+    before = (
         Window.partitionBy(*keys)
-        .orderBy(F.col(day), F.col(_KIND))
+        .orderBy(F.col(day), F.col(_PROBE).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    prior = F.last(F.col(_STATE), ignorenulls=True).over(w)
-    out = (
-        hist.unionByName(probe_rows)
-        .withColumn("__prior", prior)
-        .filter(F.col(_KIND) == 0)
-    )
-    return out.select(*keys, day, *[F.col("__prior")[c].alias(c) for c in state_cols])
-
-
-def running_total(col: str | Column, keys: list[str], day: str = "day") -> Column:
-    """Sum of ``col`` over all rows of the key up to and including this row's day."""
-    c = F.col(col) if isinstance(col, str) else col
-    w = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(c).over(w)
+    return hist.unionByName(wanted).select(
+        *keys, day, _PROBE,
+        *[F.sum(c).over(before).alias(c) for c in sums],
+        *[F.last(c, ignorenulls=True).over(before).alias(c) for c in latest],
+    ).filter(F.col(_PROBE)).drop(_PROBE)

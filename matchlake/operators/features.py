@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.asof import running_total, state_before
+from matchlake.functions.asof import prior_state
 from matchlake.schemas import FEATURE_COLUMNS
 
 FORM_WINDOW = 5
@@ -94,156 +94,137 @@ def _team_history(facts: DataFrame, form_window: int = FORM_WINDOW) -> DataFrame
     )
 
 
-def _side_probes(probes: DataFrame) -> DataFrame:
-    return probes.select(F.col("team_home").alias("team"), "day").union(
-        probes.select(F.col("team_away").alias("team"), "day")
-    )
-
-
-def team_state(facts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per (team, probe day): recent form and the latest earlier match day."""
-    return state_before(_team_history(facts), _side_probes(probes), ["team"], ["form", "last_day"])
-
+def _keyed_daily(facts: DataFrame) -> DataFrame:
+    """Per (kind, key, day) counters for the pair, venue and season families, in one aggregation.
 
-def _pair_history(facts: DataFrame) -> DataFrame:
-    """Per (unordered pair, day): meetings and wins of each side through that day."""
+    pair: meetings (n) and wins of the smaller (w1) and larger (w2) name;
+    venue: matches (n) and bat-first wins (w1); season: matches (n).
+    """
     lo = F.least("team_home", "team_away")
     hi = F.greatest("team_home", "team_away")
-    daily = (
-        facts.filter(F.col("team_home").isNotNull() & F.col("team_away").isNotNull())
-        .select(lo.alias("lo"), hi.alias("hi"), F.col("match_date").alias("day"), "winner")
-        .groupBy("lo", "hi", "day")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("winner") == F.col("lo")).alias("w_lo"),
-            F.count_if(F.col("winner") == F.col("hi")).alias("w_hi"),
-        )
+    both = F.col("team_home").isNotNull() & F.col("team_away").isNotNull()
+    entries = F.array(
+        F.when(both, F.struct(F.lit("pair").alias("kind"), lo.alias("k1"), hi.alias("k2"),
+                              (F.col("winner") == lo).alias("w1"), (F.col("winner") == hi).alias("w2"))),
+        F.when(F.col("venue").isNotNull(), F.struct(F.lit("venue").alias("kind"), F.col("venue").alias("k1"),
+                                                     F.lit("").alias("k2"), F.col("batting_first_won").alias("w1"),
+                                                     F.lit(False).alias("w2"))),
+        F.struct(F.lit("season").alias("kind"), F.col("season").alias("k1"), F.lit("").alias("k2"),
+                 F.lit(False).alias("w1"), F.lit(False).alias("w2")),
     )
-    keys = ["lo", "hi"]
-    return daily.select(
-        *keys, "day",
-        running_total("n", keys).alias("played"),
-        running_total("w_lo", keys).alias("wins_lo"),
-        running_total("w_hi", keys).alias("wins_hi"),
-    )
-
-
-def _venue_history(facts: DataFrame) -> DataFrame:
-    daily = (
-        facts.filter(F.col("venue").isNotNull())
-        .groupBy("venue", F.col("match_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("batting_first_won")).alias("bf"))
+    rows = facts.select(F.col("match_date").alias("day"), F.explode(entries).alias("e")).filter(
+        F.col("e").isNotNull() & F.col("e.k1").isNotNull()
     )
-    return daily.select(
-        "venue", "day",
-        running_total("n", ["venue"]).alias("played"),
-        running_total("bf", ["venue"]).alias("bat_first_wins"),
+    return rows.groupBy("e.kind", "e.k1", "e.k2", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("e.w1")).alias("w1"),
+        F.count_if(F.col("e.w2")).alias("w2"),
     )
 
 
-def _season_history(facts: DataFrame) -> DataFrame:
-    daily = facts.groupBy("season", F.col("match_date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
-    return daily.select("season", "day", running_total("n", ["season"]).alias("played"))
+def _probe_slots(probes: DataFrame) -> DataFrame:
+    """Each probe as up to six rows: home team, away team, pair, venue, season and itself."""
+    home, away = F.col("team_home"), F.col("team_away")
+    both = home.isNotNull() & away.isNotNull()
 
+    def slot(name, kind, k1, k2, cond=None):
+        s = F.struct(F.lit(name).alias("slot"), F.lit(kind).alias("kind"), k1.alias("k1"), k2.alias("k2"))
+        return F.when(cond, s) if cond is not None else s
 
-def _join_state(base: DataFrame, state: DataFrame, on: dict[str, str], prefix: str) -> DataFrame:
-    """Left-join state columns onto ``base`` matching ``base[k] == state[v]``."""
-    renamed = state.select(*[F.col(c).alias(f"{prefix}{c}") for c in state.columns])
-    cond = None
-    for b, s in on.items():
-        term = F.col(b) == F.col(f"{prefix}{s}")
-        cond = term if cond is None else cond & term
-    out = base.join(renamed, cond, "left")
-    return out.drop(*[f"{prefix}{s}" for s in on.values()])
+    slots = F.array(
+        slot("home", "team", home, F.lit(""), home.isNotNull()),
+        slot("away", "team", away, F.lit(""), away.isNotNull()),
+        slot("pair", "pair", F.least(home, away), F.greatest(home, away), both),
+        slot("venue", "venue", F.col("venue"), F.lit(""), F.col("venue").isNotNull()),
+        slot("season", "season", F.col("season"), F.lit(""), F.col("season").isNotNull()),
+        slot("self", "none", F.lit(None).cast("string"), F.lit(None).cast("string")),
+    )
+    return probes.select("probe_id", "day", "team_home", F.explode(slots).alias("s")).filter(
+        F.col("s").isNotNull()
+    ).select("probe_id", "day", "team_home", "s.slot", "s.kind", "s.k1", "s.k2")
 
 
-def team_form(facts: DataFrame, probes: DataFrame) -> DataFrame:
-    """Each side's win rate over its last five earlier matches (NULL when none)."""
-    st = team_state(facts, probes).select("team", "day", "form")
-    out = _join_state(probes, st, {"team_home": "team", "day": "day"}, "h_")
-    out = _join_state(out, st, {"team_away": "team", "day": "day"}, "a_")
-    return out.select(
+def point_in_time_features(facts: DataFrame, probes: DataFrame) -> DataFrame:
+    """All ten features for each probe: ``probe_id``, ``day`` and the feature columns.
+
+    One as-of window covers every key family. History rows carry per-day
+    increments (and, for teams, the form through that day); probe rows carry
+    none and sort before same-day history, so sums over the rows before a
+    probe count exactly the strictly earlier matches. Probe keys are made
+    distinct first, so the window input is bounded by the calendar.
+    """
+    team = _team_history(facts).select(
+        F.lit("team").alias("kind"), F.col("team").alias("k1"), F.lit("").alias("k2"), "day",
+        F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("w1"), F.lit(0).cast("bigint").alias("w2"),
+        "form", F.col("day").alias("hday"),
+    )
+    keyed = _keyed_daily(facts).select(
+        "kind", "k1", "k2", "day", "n", "w1", "w2",
+        F.lit(None).cast("double").alias("form"), F.lit(None).cast("date").alias("hday"),
+    )
+    slots = _probe_slots(probes)
+    state = prior_state(
+        team.unionByName(keyed), slots.filter(F.col("kind") != "none"), ["kind", "k1", "k2"],
+        sums=["n", "w1", "w2"], latest=["form", "hday"],
+    ).withColumnRenamed("n", "played").withColumnRenamed("hday", "last_day")
+    joined = slots.join(state, ["kind", "k1", "k2", "day"], "left")
+
+    def pick(name: str, col: str):
+        return F.max(F.when(F.col("slot") == name, F.col(col)))
+
+    wide = joined.groupBy("probe_id", "day", "team_home").agg(
+        pick("home", "form").alias("h_form"), pick("away", "form").alias("a_form"),
+        pick("home", "last_day").alias("h_last"), pick("away", "last_day").alias("a_last"),
+        pick("pair", "played").alias("p_played"), pick("pair", "w1").alias("p_w1"),
+        pick("pair", "w2").alias("p_w2"), pick("pair", "k1").alias("p_lo"),
+        pick("venue", "played").alias("v_played"), pick("venue", "w1").alias("v_w1"),
+        pick("season", "played").alias("s_played"),
+    )
+    h2h = F.coalesce(F.col("p_played"), F.lit(0)).cast("bigint")
+    wins = F.coalesce(F.when(F.col("team_home") == F.col("p_lo"), F.col("p_w1")).otherwise(F.col("p_w2")), F.lit(0)).cast("bigint")
+    venue = F.coalesce(F.col("v_played"), F.lit(0)).cast("bigint")
+    return wide.select(
         "probe_id", "day",
         F.col("h_form").alias("team_home_form_5"),
         F.col("a_form").alias("team_away_form_5"),
+        h2h.alias("h2h_matches_played"),
+        wins.alias("team_home_h2h_wins"),
+        F.when(h2h > 0, wins / h2h).cast("double").alias("team_home_h2h_win_rate"),
+        venue.alias("venue_matches_played"),
+        F.when(venue > 0, F.col("v_w1") / venue).cast("double").alias("venue_bat_first_win_rate"),
+        F.datediff("day", "h_last").alias("days_since_team_home_last_match"),
+        F.datediff("day", "a_last").alias("days_since_team_away_last_match"),
+        (F.coalesce(F.col("s_played"), F.lit(0)) + 1).cast("bigint").alias("match_number_in_season"),
     )
 
 
+def _select(facts: DataFrame, probes: DataFrame, columns: list[str]) -> DataFrame:
+    return point_in_time_features(facts, probes).select("probe_id", "day", *columns)
+
+
+def team_form(facts: DataFrame, probes: DataFrame) -> DataFrame:
+    """Each side's win rate over its last five earlier matches (NULL when none)."""
+    return _select(facts, probes, ["team_home_form_5", "team_away_form_5"])
+
+
 def head_to_head(facts: DataFrame, probes: DataFrame) -> DataFrame:
     """Earlier meetings of the pair, wins of today's home side, and the rate."""
-    p = probes.select(
-        "probe_id", "day", "team_home",
-        F.when(F.col("team_away").isNotNull(), F.least("team_home", "team_away")).alias("lo"),
-        F.when(F.col("team_home").isNotNull(), F.greatest("team_home", "team_away")).alias("hi"),
-    )
-    st = state_before(_pair_history(facts), p, ["lo", "hi"], ["played", "wins_lo", "wins_hi"])
-    out = _join_state(p, st, {"lo": "lo", "hi": "hi", "day": "day"}, "s_")
-    played = F.coalesce(F.col("s_played"), F.lit(0)).cast("bigint")
-    wins = F.coalesce(
-        F.when(F.col("team_home") == F.col("lo"), F.col("s_wins_lo")).otherwise(F.col("s_wins_hi")), F.lit(0)
-    ).cast("bigint")
-    return out.select(
-        "probe_id", "day",
-        played.alias("h2h_matches_played"),
-        wins.alias("team_home_h2h_wins"),
-        F.when(played > 0, wins / played).cast("double").alias("team_home_h2h_win_rate"),
-    )
+    return _select(facts, probes, ["h2h_matches_played", "team_home_h2h_wins", "team_home_h2h_win_rate"])
 
 
 def venue_effects(facts: DataFrame, probes: DataFrame) -> DataFrame:
     """Earlier matches at the same raw venue string and their bat-first win rate."""
-    st = state_before(_venue_history(facts), probes, ["venue"], ["played", "bat_first_wins"])
-    out = _join_state(probes.select("probe_id", "day", "venue"), st, {"venue": "venue", "day": "day"}, "s_")
-    played = F.coalesce(F.col("s_played"), F.lit(0)).cast("bigint")
-    return out.select(
-        "probe_id", "day",
-        played.alias("venue_matches_played"),
-        F.when(played > 0, F.col("s_bat_first_wins") / played).cast("double").alias("venue_bat_first_win_rate"),
-    )
+    return _select(facts, probes, ["venue_matches_played", "venue_bat_first_win_rate"])
 
 
 def rest_days(facts: DataFrame, probes: DataFrame) -> DataFrame:
     """Days since each side's latest earlier match, across seasons (NULL when none)."""
-    st = team_state(facts, probes).select("team", "day", "last_day")
-    out = _join_state(probes, st, {"team_home": "team", "day": "day"}, "h_")
-    out = _join_state(out, st, {"team_away": "team", "day": "day"}, "a_")
-    return out.select(
-        "probe_id", "day",
-        F.datediff("day", "h_last_day").alias("days_since_team_home_last_match"),
-        F.datediff("day", "a_last_day").alias("days_since_team_away_last_match"),
-    )
+    return _select(facts, probes, ["days_since_team_home_last_match", "days_since_team_away_last_match"])
 
 
 def match_number_in_season(facts: DataFrame, probes: DataFrame) -> DataFrame:
     """One plus the number of earlier decided matches with the same season string."""
-    st = state_before(_season_history(facts), probes, ["season"], ["played"])
-    out = _join_state(probes.select("probe_id", "day", "season"), st, {"season": "season", "day": "day"}, "s_")
-    return out.select(
-        "probe_id", "day",
-        (F.coalesce(F.col("s_played"), F.lit(0)) + 1).cast("bigint").alias("match_number_in_season"),
-    )
-
-
-def point_in_time_features(facts: DataFrame, probes: DataFrame) -> DataFrame:
-    """All ten features for each probe: ``probe_id``, ``day`` and the feature columns.
-
-    Team form and rest days share one team-state pass.
-    """
-    ts = team_state(facts, probes)
-    out = _join_state(probes, ts, {"team_home": "team", "day": "day"}, "h_")
-    out = _join_state(out, ts, {"team_away": "team", "day": "day"}, "a_")
-    out = out.select(
-        "probe_id", "day", "team_home", "team_away", "venue", "season",
-        F.col("h_form").alias("team_home_form_5"),
-        F.col("a_form").alias("team_away_form_5"),
-        F.datediff("day", "h_last_day").alias("days_since_team_home_last_match"),
-        F.datediff("day", "a_last_day").alias("days_since_team_away_last_match"),
-    )
-    h2h = head_to_head(facts, probes).drop("day")
-    ven = venue_effects(facts, probes).drop("day")
-    num = match_number_in_season(facts, probes).drop("day")
-    out = out.join(h2h, "probe_id", "left").join(ven, "probe_id", "left").join(num, "probe_id", "left")
-    return out.select("probe_id", "day", *FEATURE_COLUMNS)
+    return _select(facts, probes, ["match_number_in_season"])
 
 
 DEFAULT_TRAIN_SEASONS = ("2022",)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake import schemas
+from matchlake.schemas import FEATURE_COLUMNS
 from matchlake.operators import features as feat
 from matchlake.operators import quality as Q
 from matchlake.operators import warehouse as wh
@@ -17,21 +18,17 @@ from matchlake.sources.tables import Tables
 
 
 def feature_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """The four feature views, each with the match date it was computed for."""
-    probes = feat.match_probes(facts)
-
-    def named(df: DataFrame) -> DataFrame:
-        return df.withColumnRenamed("probe_id", "match_id").withColumnRenamed("day", "match_date")
-
-    temporal = named(feat.rest_days(facts, probes)).join(
-        named(feat.match_number_in_season(facts, probes)).drop("match_date"), "match_id"
+    """The four feature views, each with the match date it was computed for (one feature pass)."""
+    all_features = feat.point_in_time_features(facts, feat.match_probes(facts)).select(
+        F.col("probe_id").alias("match_id"), F.col("day").alias("match_date"), *FEATURE_COLUMNS
     )
-    return {
-        "team_form": named(feat.team_form(facts, probes)),
-        "head_to_head": named(feat.head_to_head(facts, probes)),
-        "venue_effects": named(feat.venue_effects(facts, probes)),
-        "temporal": temporal,
+    views = {
+        "team_form": ["team_home_form_5", "team_away_form_5"],
+        "head_to_head": ["h2h_matches_played", "team_home_h2h_wins", "team_home_h2h_win_rate"],
+        "venue_effects": ["venue_matches_played", "venue_bat_first_win_rate"],
+        "temporal": ["days_since_team_home_last_match", "days_since_team_away_last_match", "match_number_in_season"],
     }
+    return {name: all_features.select("match_id", "match_date", *cols) for name, cols in views.items()}
 
 
 def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFrame]:
