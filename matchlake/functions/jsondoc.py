@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.session import spread
+
 # Marker closing the wrapper array; plain ASCII so that it reads the same in
 # SQL and JSON text.
 _MARKER = "matchlake:end-of-document:5c1e9a"
@@ -48,9 +50,10 @@ def with_document(df: DataFrame, text: str, out: str = "doc") -> DataFrame:
 
     The parse is the argument of a one-element ``explode`` (a generator):
     filters on the document stay above it instead of being pushed down with
-    a copy of the parse, so each text is parsed exactly once.
+    a copy of the parse, so each text is parsed exactly once. Parsing is
+    CPU-heavy, so a small input is spread over the cores first.
     """
-    return df.select("*", F.explode(F.array(document_sql(f"`{text}`"))).alias(out))
+    return spread(df).select("*", F.explode(F.array(document_sql(f"`{text}`"))).alias(out))
 
 
 def get(x: str, path: str) -> str:

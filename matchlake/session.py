@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Duplicate JSON keys keep the last value, as
@@ -102,5 +103,23 @@ def materialize(df: DataFrame) -> DataFrame:
         sc = spark.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
-    return df.persist()
+        # Writing a checkpoint recomputes its input unless it is cached, so
+        # cache for the duration of the write and release it afterwards.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    Large inputs already have many file splits and are returned unchanged; a
+    small input that arrives as one or two splits is spread round-robin so
+    that parsing does not run in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
