@@ -113,11 +113,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
+    """Give CPU-heavy per-row work on a source scan at least one partition per core.
 
     Large inputs already have many file splits and are returned unchanged; a
     small input that arrives as one or two splits is spread round-robin so
-    that parsing does not run in a single task.
+    that parsing does not run in a single task. Apply it to scans only:
+    counting the partitions of a plan that shuffles would run the shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

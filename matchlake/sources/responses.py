@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.jsondoc import with_document
+from matchlake.session import spread
 
 SUMMARY_URL_PREFIX = "https://en.wikipedia.org/api/rest_v1/page/summary/"
 
@@ -31,7 +32,7 @@ def response_landing(captures: DataFrame) -> DataFrame:
     ``log_url`` drops the query string (which carries the API key) and is
     meant for logs only; ``url`` keeps it.
     """
-    kept = with_document(captures.filter(F.col("status_code") < 400), "body")
+    kept = with_document(spread(captures.filter(F.col("status_code") < 400)), "body")
     json_body = F.when(says_json(F.col("headers")) & F.col("doc").isNotNull(), F.col("body"))
     return kept.select(
         "response_id",
@@ -53,7 +54,7 @@ def json_responses(captures: DataFrame, source: str) -> DataFrame:
     Adds the parsed body as ``doc``.
     """
     ok = (F.col("source") == source) & (F.col("status_code") == 200) & says_json(F.col("headers"))
-    return with_document(captures.filter(ok), "body").filter(F.col("doc").isNotNull())
+    return with_document(spread(captures.filter(ok)), "body").filter(F.col("doc").isNotNull())
 
 
 def latest_response_per_url(captures: DataFrame, source: str = "wikipedia") -> DataFrame:
