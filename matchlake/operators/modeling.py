@@ -60,9 +60,11 @@ def fit_design(train: DataFrame, numeric=FEATURE_COLUMNS, categorical=CATEGORICA
     One distinct-values aggregate per column; the result is bounded by the
     number of categories, not by the number of rows.
     """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in categorical])
+    seen = train.select(F.explode(pairs).alias("p")).select("p.column", "p.value").distinct().collect()
     cats = {}
     for c in categorical:
-        values = [r[0] for r in train.select(c).distinct().collect()]
+        values = [r["value"] for r in seen if r["column"] == c]
         cats[c] = sorted(v for v in values if v is not None) + ([None] if None in values else [])
     return DesignSpec(list(numeric), cats)
 

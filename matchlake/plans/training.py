@@ -167,7 +167,7 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def walk_forward(spark: SparkSession, match_set: DataFrame, workers: int = 4) -> tuple[DataFrame, DataFrame]:
+def walk_forward(spark: SparkSession, match_set: DataFrame, workers: int = 6) -> tuple[DataFrame, DataFrame]:
     """Retrain at each season boundary and score the next season.
 
     Seasons are ordered by their first match date. For season S the
@@ -185,7 +185,7 @@ def walk_forward(spark: SparkSession, match_set: DataFrame, workers: int = 4) ->
         target = labelled.filter(F.col("season") == season)
         spec = M.fit_design(fit_rows)
         train = M.design_rows(fit_rows, spec).join(fit_rows.select("match_id", "match_date"), "match_id")
-        model = M.fit_calibrated(train, "boosted_trees", parallel=False)
+        model = M.fit_calibrated(train, "boosted_trees")
         scored = model.score(M.design_rows(target, spec)).select(
             F.lit(season).alias("season"), "match_id", "label", "p"
         )
