@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.jsondoc import with_document
 from matchlake.session import spread
 
+# Endpoint prefix of the venue page summaries; a page title is appended.
 SUMMARY_URL_PREFIX = "https://en.wikipedia.org/api/rest_v1/page/summary/"
 
 LOG_COLUMNS = [
