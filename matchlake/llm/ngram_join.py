@@ -26,8 +26,8 @@ from matchlake.llm.components import connected_components
 CACHED_WORDS = 500_000
 #: Share of a set by which its prefix is lengthened when tokens are counted, in percent.
 EXTRA = 10
-#: Sets of a family that one task compares with each other, or with as many others.
-BLOCK_SETS = 256
+#: N-grams of a family that one task compares with each other, or with as many others.
+BLOCK_GRAMS = 1_000_000
 LONGEST_MATCH = 4
 #: What verifying one candidate costs, in postings read.
 VERIFY_COST = 20
@@ -143,10 +143,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int = 0) -> list[
     place = np.arange(len(code)) - starts[owner]
     postings = np.argsort(code, kind="stable")
     ends = np.concatenate([[0], np.cumsum(n_sets)])
-    # Tokens of one set only can't be shared, so verification leaves them out.
-    rare = int(np.searchsorted(n_sets, 2))
-    common = np.zeros((len(sets), len(tokens) - rare), np.float32)
-    common[owner[code >= rare], code[code >= rare] - rare] = 1
+    mark = np.zeros(len(tokens), bool)
     base = sizes - (sizes * percent + 99) // 100
     group = np.arange(len(sets))
     links = []
@@ -163,13 +160,14 @@ def similar_pairs(sets: list[np.ndarray], percent: int, split: int = 0) -> list[
         wanted = (matches >= need) & (group != group[x])
         if split:
             wanted &= (np.arange(len(sets)) < split) != (x < split)
-        others = np.flatnonzero(wanted)
-        if len(others):
-            both = (common[others] @ common[x]).astype(np.int64)
-            for y in others[100 * both >= percent * (sizes[others] + sizes[x] - both)].tolist():
-                if group[x] != group[y]:
+        mark[own] = True
+        for y in np.flatnonzero(wanted).tolist():
+            if group[x] != group[y]:
+                both = int(np.count_nonzero(mark[code[starts[y] : starts[y + 1]]]))
+                if 100 * both >= percent * (len(own) + int(sizes[y]) - both):
                     group[group == group[y]] = group[x]
                     links.append((x, y))
+        mark[own] = False
     return links
 
 
@@ -188,9 +186,11 @@ def similar_groups(docs: DataFrame, n_words: int = 5, percent: int = 80) -> Data
     sets = stored(filled.groupBy("digest", "n_grams").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
                   .select(F.col("first.doc_id").alias("set_id"), "n_grams", "digest", "first.prefix"), "distinct-sets")
     families = stored(_families(sets, percent), "families")
-    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n_blocks"))
+    sizes = families.join(sets.select("set_id", "n_grams"), "set_id").groupBy("family") \
+        .agg(F.ceil(F.sum("n_grams") / BLOCK_GRAMS).cast("int").alias("n_blocks"))
     members = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int"))
-    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(members, "set_id") \
+    # The members grow with the corpus, so the plan is the one for a table that can't be broadcast.
+    texts = docs.select(F.col("doc_id").alias("set_id"), "text").join(members.hint("merge"), "set_id") \
         .select("set_id", "text", "family", "n_blocks", "block")
 
     def full_sets(batch):
