@@ -13,7 +13,10 @@ from matchlake.llm.exact_dedup import exact_duplicates
 from matchlake.llm.hilbert_shards import hilbert_shards, name_class, size_class
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import decode_texts, encode_texts
+from matchlake.llm.suffix_tree_lm import score_texts
 from matchlake.llm.toxicity import fit_on, score_toxicity
+from matchlake.llm.warc import read_archives, write_archives
+from matchlake.session import scratch_path
 
 N_SHARDS = 8
 #: A row is held out from training when crc32 of its doc_id, modulo 5, is 0.
@@ -61,3 +64,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return similar_groups(read_table(spark, folder, "documents"), n_words=4, percent=85)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, equal payloads once, and read all records back."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_path(spark, "warc"))
+    return read_archives(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a suffix tree learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2"
+    return score_texts(docs, docs.where(f"NOT ({held_out})")).select(
+        "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
