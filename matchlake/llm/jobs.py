@@ -11,6 +11,7 @@ from matchlake.llm.common import read_table
 from matchlake.llm.decontamination import contamination
 from matchlake.llm.exact_dedup import exact_duplicates
 from matchlake.llm.hilbert_shards import hilbert_shards, name_class, size_class
+from matchlake.llm.language_id import identify_languages, train_network
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import decode_texts, encode_texts
 from matchlake.llm.suffix_tree_lm import score_texts
@@ -78,3 +79,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2"
     return score_texts(docs, docs.where(f"NOT ({held_out})")).select(
         "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    return identify_languages(docs, train_network(docs.where(f"NOT ({HELD_OUT})"))).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
