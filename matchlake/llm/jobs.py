@@ -14,6 +14,7 @@ from matchlake.llm.hilbert_shards import hilbert_shards, name_class, size_class
 from matchlake.llm.language_id import identify_languages, train_network
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import decode_texts, encode_texts
+from matchlake.llm.suffix_dedup import remove_repeated_passages
 from matchlake.llm.suffix_tree_lm import score_texts
 from matchlake.llm.toxicity import fit_on, score_toxicity
 from matchlake.llm.warc import read_archives, write_archives
@@ -86,3 +87,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return identify_languages(docs, train_network(docs.where(f"NOT ({HELD_OUT})"))).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur anywhere else."""
+    return remove_repeated_passages(read_table(spark, folder, "documents")).drop("removed")

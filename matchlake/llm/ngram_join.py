@@ -15,13 +15,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.common import ASCII_LOWER, as_bytes, map_batches, once_per_worker, stored
 from matchlake.llm.components import connected_components
+from matchlake.llm.packed_tokens import repeated_tokens
 
 CACHED_WORDS = 500_000
 #: Share of a set by which its prefix is lengthened when tokens are counted, in percent.
@@ -75,46 +75,12 @@ def _gram_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), grams, "doc_id long, n_grams long, digest binary, prefix binary")
 
 
-def _shared_tokens(sets: DataFrame) -> DataFrame:
-    """The prefix tokens that several sets have: set_id, token and how many sets have it.
-
-    Tokens travel packed, one row for each batch and bucket, as four bytes and their set's id. Their
-    bucket and these bytes name them; a rare clash only brings a needless candidate.
-    """
-    n_buckets = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def pack(batch):
-        tokens = [np.frombuffer(p, np.uint64) for p in batch.column(1).to_pylist()]
-        ids = np.repeat(batch.column(0).to_numpy(), [len(t) for t in tokens])
-        flat = np.concatenate(tokens)
-        bucket = (flat >> np.uint64(32)) % np.uint64(1 << 24) % np.uint64(n_buckets)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.searchsorted(bucket[order], np.arange(n_buckets + 1))
-        used = [b for b in range(n_buckets) if cuts[b] < cuts[b + 1]]
-        low = flat.astype(np.uint32)
-        parts = [order[cuts[b] : cuts[b + 1]] for b in used]
-        return {"bucket": used, "tokens": [low[p].tobytes() for p in parts], "ids": [ids[p].tobytes() for p in parts]}
-
-    def count(key: tuple, table: pa.Table) -> pa.Table:
-        tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), np.uint32)
-        ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), np.int64)
-        order = np.argsort(tokens, kind="stable")
-        tokens, ids = tokens[order], ids[order]
-        starts = np.flatnonzero(np.diff(tokens, prepend=~tokens[:1]))
-        n = np.diff([*starts, len(tokens)])
-        n = np.repeat(n, n)
-        several = n > 1
-        token = (np.int64(key[0].as_py()) << 32) | tokens[several].astype(np.int64)
-        return pa.table({"set_id": ids[several], "token": token, "n_sets": n[several].astype(np.int64)})
-
-    packed = map_batches(sets.select("set_id", "prefix"), pack, "bucket int, tokens binary, ids binary")
-    return packed.groupBy("bucket").applyInArrow(count, "set_id long, token long, n_sets long")
-
-
 def _families(sets: DataFrame, percent: int) -> DataFrame:
     """Join sets that may be similar: set_id and family. Sets without a possible partner are absent."""
     least = F.ceil(F.ceil(F.col("n_grams") * percent / 100) * EXTRA / 100).cast("int")
-    shared = _shared_tokens(sets).groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("n_sets", "token"))).alias("tokens"))
+    n_buckets = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = repeated_tokens(sets.select("set_id", "prefix"), n_buckets).groupBy(F.col("owner").alias("set_id")) \
+        .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"))
     # A partner shares at least so many tokens; the rarest of them is never among the last ones of the list.
     needed = shared.join(sets.select("set_id", "n_grams"), "set_id").where(F.size("tokens") >= least) \
         .select("set_id", F.explode(F.slice("tokens", F.lit(1), F.size("tokens") - least + 1)).alias("t")) \
