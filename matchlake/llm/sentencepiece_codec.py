@@ -14,7 +14,6 @@ before it. Results equal those of the SentencePiece library.
 from __future__ import annotations
 
 import re
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,10 +26,19 @@ from matchlake.llm.common import map_batches, once_per_worker
 MARK = "▁"
 #: Stands for a mark that is in the text itself, so that it isn't taken for a space. No text can hold it.
 OWN_MARK = "\ud800"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 _WORDS = re.compile(" *[^ ]+| +$")
 
 
+def _shared_prefixes(words: list[str], most: int = 32) -> list[int]:
+    """How many leading characters each word shares with the one before, up to ``most``."""
+    if not words:
+        return []
+    letters = np.array([w[:most] for w in words], f"U{most}").view(np.uint32).reshape(-1, most)
+    same = (letters[1:] == letters[:-1]) & (letters[1:] != 0)
+    return [0, *np.where(same.all(1), most, same.argmin(1)).tolist()]
+
+
 class PieceModel:
     """Pieces of a SentencePiece BPE model with byte fallback, and words encoded so far."""
 
@@ -42,19 +50,21 @@ class PieceModel:
                   if not (own.is_control(i) or own.is_unknown(i) or own.is_byte(i) or own.is_unused(i))]
         if any(re.search(f"[^{MARK}]{MARK}", p) for p, _ in pieces):
             raise ValueError("this model has pieces that span words")
-        self.ids = dict(pieces)
+        self.packed = {p: np.int32(i).tobytes() for p, i in pieces}
         self.byte_ids = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if own.unk_id() in self.byte_ids:
             raise ValueError("this model has no byte fallback")
         self.text_of = {i: p.replace(MARK, " ").encode() for p, i in pieces} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.longest = max(map(len, self.ids))
+        self.reach: dict[str, int] = {}
+        for piece in self.packed:
+            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
         # When a piece is merged: single characters are there from the start, then the highest score first.
         self.merged_at = {p: -1.0 if len(p) == 1 else -own.get_score(i) for p, i in pieces}
         #: Where a line feed is in no longer piece, lines can be encoded apart.
-        self.split_lines = not any("\n" in p and len(p) > 1 for p in self.ids)
+        self.split_lines = not any("\n" in p and len(p) > 1 for p in self.packed)
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that the last merge of a piece joins; None if merging never makes the piece."""
@@ -95,44 +105,36 @@ class PieceModel:
 
     def encode_words(self, words: list[str]) -> None:
         """Encode distinct words in sorted order, each from where it leaves the prefix of the one before."""
-        before, last = "", [""]
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(before, word, strict=False):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
-            ids: list[int] = []
-            end = len(word)
-            while end:
-                piece = last[end]
-                ids[:0] = [self.ids[piece]] if piece in self.ids else self._fallback(piece)
-                end -= len(piece)
-            self.words[word] = ids
-            before = word
+        words = sorted(words)
+        last, ids = [""], [b""]  # for every prefix: its last piece, and its packed ids
+        for word, shared in zip(words, _shared_prefixes(words), strict=True):
+            del last[shared + 1 :], ids[shared + 1 :]
+            for end in range(len(last), len(word) + 1):
+                piece = self._last_piece(word, end, last)
+                last.append(piece)
+                ids.append(ids[end - len(piece)] + (self.packed.get(piece) or self._fallback(piece)))
+            self.words[word] = ids[-1]
 
     def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        for start in range(max(0, end - self.longest), end - 1):
+        # Longer pieces with this ending don't exist.
+        for start in range(max(0, end - self.reach.get(word[max(0, end - 2) : end], 1)), end - 1):
             piece = word[start:end]
-            if piece in self.ids and self.last_merge(piece) and (not start or self.stay_apart(last[start], piece)):
+            if piece in self.packed and (not start or self.stay_apart(last[start], piece)) and self.last_merge(piece):
                 return piece
         return word[end - 1 : end]
 
-    def _fallback(self, char: str) -> list[int]:
-        return [self.byte_ids[b] for b in (MARK if char == OWN_MARK else char).encode()]
+    def _fallback(self, char: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in (MARK if char == OWN_MARK else char).encode()], np.int32).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text."""
         cut = [self._cut(text) for text in texts]
-        new = {w for words in cut for w in words if w not in self.words}
+        new = set().union(*cut).difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
             self.words.clear()
-            new = {w for words in cut for w in words}
+            new = set().union(*cut)
         self.encode_words(list(new))
-        return [np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), np.int32) for words in cut]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
 
     def _cut(self, text: str | None) -> list[str]:
         if not text:
