@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.common import ASCII_LOWER, as_bytes, map_batches, once_per_worker, small_batches, stored
 
-DEPTH = 6
+DEPTH = 5
 #: Contexts are kept whose divergence, times their count, is at least so many nats.
 LEAST_GAIN = 8.0
 #: The capacity of the tree: contexts beyond it are left out, those of least gain first.
-MOST_STATES = 40_000
+MOST_STATES = 20_000
+#: Contexts seen less often aren't considered.
+LEAST_COUNT = 4
 #: Weight of the shorter context's distribution, as a count.
 SMOOTHING = 1.0
 #: Frequent words whose counts every task holds; those of all other words are joined.
-HEAD_WORDS = 150_000
-CACHED_WORDS = 300_000
+HEAD_WORDS = 60_000
+CACHED_WORDS = 400_000
 END = b""
 _FLUSH = 300_000
 
@@ -101,7 +103,7 @@ def context_counts(words: DataFrame, depth: int = DEPTH) -> DataFrame:
 def kept_contexts(counts: DataFrame, least_gain: float = LEAST_GAIN, most: int = MOST_STATES) -> DataFrame:
     """The contexts that pass the divergence test, with what follows them; the empty context always."""
     counts = stored(counts, "context-counts")
-    totals = counts.groupBy("length", "context").agg(F.sum("n").alias("total"))
+    totals = counts.groupBy("length", "context").agg(F.sum("n").alias("total")).where((F.col("total") >= LEAST_COUNT) | (F.col("length") == 0))
     shares = counts.join(totals, ["length", "context"])
     shorter = shares.select((F.col("length") + 1).alias("length"), F.col("context").alias("shorter"), "letter",
                             (F.col("n") / F.col("total")).alias("expected"))
@@ -123,7 +125,7 @@ class SuffixTree:
     depth: int = DEPTH
 
     @classmethod
-    def build(cls, rows: list, n_tokens: int, n_ends: int, depth: int = DEPTH) -> SuffixTree:
+    def build(cls, rows: Iterable[dict[str, int]], n_tokens: int, n_ends: int, depth: int = DEPTH) -> SuffixTree:
         """From kept contexts, shortest first, so that each is smoothed with the state below it."""
         found: dict[bytes, dict[int, int]] = {}
         for r in rows:
@@ -168,9 +170,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     n_tokens, n_words, n_ends = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == b"", F.col("n"))), F.lit(0))).first()
-    kept = kept_contexts(context_counts(counts)).collect()
-    tree = SuffixTree.build(kept, n_tokens, n_ends)
-    head = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()}
+    kept = kept_contexts(context_counts(counts)).toArrow()
+    tree = SuffixTree.build((r for batch in kept.to_batches(max_chunksize=1000) for r in batch.to_pylist()), n_tokens, n_ends)
+    frequent_words = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+    head = dict(zip(frequent_words.column("word").to_pylist(), frequent_words.column("n").to_pylist(), strict=True))
     head.setdefault(END, 0)
     shared = docs.sparkSession.sparkContext.broadcast((tree, head))
     key = uuid.uuid4().hex
