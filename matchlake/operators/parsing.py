@@ -291,11 +291,9 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _utc_timestamp(text: Column, pattern: str) -> Column:
     """Read a zone-less ISO text as UTC, whatever the session's time zone."""
-    local = F.try_to_timestamp(F.regexp_replace(text, " ", "T"), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]"))
-    as_date = F.to_timestamp(F.try_to_date(text, "yyyy-MM-dd"))
-    parsed = F.when(text.rlike(_ISO_DATE), as_date).otherwise(local)
-    zoned = F.to_utc_timestamp(parsed, F.current_timezone())
-    return F.when(text.rlike(pattern), zoned)
+    whole = F.when(text.rlike(_ISO_DATE), F.concat(text, F.lit("T00:00"))).otherwise(F.regexp_replace(text, " ", "T"))
+    parsed = F.try_to_timestamp(F.concat(whole, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]XXX"))
+    return F.when(text.rlike(pattern), parsed)
 
 
 def series_name(name: Column) -> Column:

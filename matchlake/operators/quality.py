@@ -232,6 +232,17 @@ def default_suite() -> list[Check]:
         _rng(feats, "venue_bat_first_win_rate", 0, 1), _rng(feats, "match_number_in_season", 1),
         _rng(feats, "days_since_team_home_last_match", 0), _rng(feats, "days_since_team_away_last_match", 0),
         Check("accepted_values", feats, "split", {"values": ["train", "val", "holdout"]}),
+        *[c for table in ("team_form", "head_to_head", "venue_effects", "temporal")
+          for c in (*_nn(table, "match_id"), *_un(table, "match_id"), _rel(table, "match_id", "fact_matches", "match_id"))],
+        *_nn("team_form", "match_date", "team_home", "team_away"),
+        _rng("team_form", "team_home_form_5", 0, 1), _rng("team_form", "team_away_form_5", 0, 1),
+        *_nn("head_to_head", "h2h_matches_played", "team_home_h2h_wins"),
+        _rng("head_to_head", "h2h_matches_played", 0), _rng("head_to_head", "team_home_h2h_wins", 0),
+        _rng("head_to_head", "team_home_h2h_win_rate", 0, 1),
+        *_nn("venue_effects", "venue_matches_played"),
+        _rng("venue_effects", "venue_matches_played", 0), _rng("venue_effects", "venue_bat_first_win_rate", 0, 1),
+        *_nn("temporal", "match_number_in_season"), _rng("temporal", "match_number_in_season", 1),
+        _rng("temporal", "days_since_team_home_last_match", 0), _rng("temporal", "days_since_team_away_last_match", 0),
         Check("temporal_consistency", "features", name="assert_no_temporal_leakage"),
     ]
 

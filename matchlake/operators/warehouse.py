@@ -149,32 +149,23 @@ def _player_counts(roles: DataFrame) -> DataFrame:
     )
 
 
-def approx_dim_players(silver_deliveries: DataFrame, rsd: float = 0.01, exact_below: int = 64) -> DataFrame:
-    """dim_players with HyperLogLog++ distinct-match counts for the heavy players.
+def approx_dim_players(silver_deliveries: DataFrame, log_entries: int = 14) -> DataFrame:
+    """dim_players with distinct matches counted by theta sketches.
 
-    Ball counts are exact. Distinct-match counts come from sketches merged
-    map-side, so the players with the most balls never gather their match
-    ids in one task. Players whose estimate is below ``exact_below`` are
-    recounted exactly from their own (few) rows, so small counts are exact.
+    A sketch keeps up to ``2 ** log_entries`` match ids: it is exact below that and within about one
+    percent above. Sketches are merged map-side, so the players with the most balls never gather their
+    match ids in one task. Ball counts are exact.
     """
-    roles = _player_roles(silver_deliveries)
-    approx = roles.groupBy("player_name").agg(
-        F.approx_count_distinct(F.when(F.col("role") != "bowler", F.col("match_id")), rsd).alias("a_batted"),
-        F.approx_count_distinct(F.when(F.col("role") == "bowler", F.col("match_id")), rsd).alias("a_bowled"),
-        F.count_if(F.col("role") == "batter").alias("balls_faced"),
-        F.count_if(F.col("role") == "bowler").alias("balls_bowled"),
-    )
-    light = approx.filter((F.col("a_batted") < exact_below) & (F.col("a_bowled") < exact_below)).select("player_name")
-    exact = _player_counts(roles.join(light, "player_name", "left_semi")).select(
-        "player_name", F.col("matches_batted").alias("e_batted"), F.col("matches_bowled").alias("e_bowled")
-    )
-    joined = approx.join(exact, "player_name", "left")
-    return joined.select(
-        "player_name",
-        F.coalesce("e_batted", "a_batted").cast("bigint").alias("matches_batted"),
-        F.coalesce("e_bowled", "a_bowled").cast("bigint").alias("matches_bowled"),
-        F.col("balls_faced").cast("bigint").alias("balls_faced"),
-        F.col("balls_bowled").cast("bigint").alias("balls_bowled"),
+    bowls = F.col("role") == "bowler"
+
+    def matches(condition: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(condition, F.col("match_id")), log_entries)).cast("bigint")
+
+    return _player_roles(silver_deliveries).groupBy("player_name").agg(
+        matches(~bowls).alias("matches_batted"),
+        matches(bowls).alias("matches_bowled"),
+        F.count_if(F.col("role") == "batter").cast("bigint").alias("balls_faced"),
+        F.count_if(bowls).cast("bigint").alias("balls_bowled"),
     )
 
 

@@ -337,7 +337,10 @@ def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.build_layers(Tables(spark, folder), RUN_TIME)["match_set"]
+    """Run the whole build into a new folder and return the match set that it published."""
+    root = scratch_path(spark, "warehouse")
+    warehouse.build_warehouse(spark, folder, root, RUN_TIME)
+    return spark.read.parquet(store.current_path(spark, root, "match_set"))
 
 
 # Models ------------------------------------------------------------------------------

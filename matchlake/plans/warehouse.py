@@ -11,6 +11,7 @@ from matchlake.schemas import FEATURE_COLUMNS
 from matchlake.operators import features as feat
 from matchlake.operators import quality as Q
 from matchlake.operators import warehouse as wh
+from matchlake.operators.layers import register_silver_views
 from matchlake.plans import ingest
 from matchlake.session import materialize
 from matchlake.sources import store
@@ -21,9 +22,9 @@ def feature_tables(facts: DataFrame) -> dict[str, DataFrame]:
     """The four feature views, each with the match date it was computed for (one feature pass)."""
     all_features = feat.point_in_time_features(facts, feat.match_probes(facts)).select(
         F.col("probe_id").alias("match_id"), F.col("day").alias("match_date"), *FEATURE_COLUMNS
-    )
+    ).join(facts.select("match_id", "team_home", "team_away"), "match_id")
     views = {
-        "team_form": ["team_home_form_5", "team_away_form_5"],
+        "team_form": ["team_home", "team_away", "team_home_form_5", "team_away_form_5"],
         "head_to_head": ["h2h_matches_played", "team_home_h2h_wins", "team_home_h2h_win_rate"],
         "venue_effects": ["venue_matches_played", "venue_bat_first_win_rate"],
         "temporal": ["days_since_team_home_last_match", "days_since_team_away_last_match", "match_number_in_season"],
@@ -63,35 +64,33 @@ def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFr
         "team_snapshot": wh.scd2_snapshot(t.team_history, teams, run_time),
     }
     layers["__features"] = feature_tables(facts)
+    layers |= layers["__features"]
     return layers
 
 
+SILVER_VIEWS = ["silver_matches", "silver_deliveries", "silver_venues", "silver_venue_aliases", "silver_fixtures"]
+FEATURE_TABLES = ["team_form", "head_to_head", "venue_effects", "temporal"]
 PUBLISHED = [
     "fact_matches", "fact_ball_by_ball", "dim_teams", "dim_venues", "dim_players", "upcoming_matches",
-    "match_set", "team_snapshot",
+    "match_set", "team_snapshot", *FEATURE_TABLES,
 ]
 
 
 def build_warehouse(spark: SparkSession, folder: str, out_root: str, run_time) -> DataFrame:
-    """Write every gold and feature table, run the checks over what was written,
-    then publish the tables and the check report in one manifest.
+    """Write every gold and feature table, run the checks over what was written, then publish all of it.
 
-    Returns the per-check report. The written versions are read back for the
-    checks, so the checks see exactly what is published.
+    Each table is written once. The checks read the written files, so they see exactly what is published,
+    and the tables appear together with the check report. The silver tables are registered as views.
+    Returns the per-check report.
     """
-    t = Tables(spark, folder)
-    layers = build_layers(t, run_time)
-    staged_root = f"{out_root.rstrip('/')}/_staged"
-    counts = store.publish(spark, staged_root, {n: layers[n] for n in PUBLISHED}, run_time)
-    versions = store.current_versions(spark, staged_root)
-    stored = {n: spark.read.parquet(f"{staged_root}/{n}/version={versions[n]}") for n in counts}
-    checked = dict(layers)
-    checked.update(stored)
-    checked["__features"] = feature_tables(stored["fact_matches"])
+    layers = build_layers(Tables(spark, folder), run_time)
+    register_silver_views(spark, {n: layers[n] for n in SILVER_VIEWS})
+    folders = store.write_unpublished(spark, out_root, {n: layers[n] for n in PUBLISHED})
+    written = {n: spark.read.parquet(f"{out_root.rstrip('/')}/{path}") for n, path in folders.items()}
+    checked = layers | written | {"__features": {n: written[n] for n in FEATURE_TABLES}}
     report = Q.quality_report(checked).withColumn("run_time", F.lit(run_time).cast("timestamp"))
-    tables = dict(stored)
-    tables["quality_report"] = report
-    store.publish(spark, out_root, tables, run_time)
+    folders |= store.write_unpublished(spark, out_root, {"quality_report": report})
+    store.commit(spark, out_root, folders, run_time)
     return store.read_current(spark, out_root, "quality_report", report.schema)
 
 

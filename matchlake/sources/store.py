@@ -2,28 +2,29 @@
 
 A stored table set lives under one root folder::
 
-    <root>/<table>/version=<n>/part-*.parquet   one folder per published version
-    <root>/_manifests/version=<n>/part-*.json   one row per table in version n
-
-A run writes every table of the new version first and the manifest last.
-Readers take, per table, the newest version listed in a committed manifest,
-so a run that stops early publishes nothing and leaves the previous version
-readable; several tables written by one run (matches and their balls)
-become visible together. Version folders are never overwritten, so a job can
+    <root>/<table>/attempt=<id>/part-*.parquet   one folder per table and attempt to write it
+    <root>/_manifests/part-*.json                one row per published table: its version and folder
+
+A run writes every table into new folders first and adds the manifest rows last, in one file. Readers
+take, per table, the newest version that a manifest names. A run that stops early thus publishes nothing,
+leaves the previous version readable and is not in the way of the next run, which writes folders of its
+own. Several tables written by one run (matches and their balls) become visible together, and a job can
 read the current version while writing the next.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("table_version", T.LongType()),
+    T.StructField("folder", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("published_at", T.TimestampType()),
 ])
@@ -36,47 +37,71 @@ def _manifests(spark: SparkSession, root: str) -> DataFrame | None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.schema(T.StructType([*MANIFEST_SCHEMA.fields, T.StructField("version", T.LongType())])).json(path)
+    return spark.read.schema(MANIFEST_SCHEMA).json(path)
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[str, int]:
-    """Newest committed version of each table (a handful of manifest rows)."""
+def _published(spark: SparkSession, root: str) -> dict[str, tuple[int, str]]:
+    """Version and folder of the newest published version of each table."""
     m = _manifests(spark, root)
     if m is None:
         return {}
-    rows = m.groupBy("table_name").agg(F.max("table_version").alias("v")).collect()
-    return {r["table_name"]: r["v"] for r in rows}
+    newest = m.groupBy("table_name").agg(F.max(F.struct("table_version", "folder")).alias("newest"))
+    return {r.table_name: tuple(r.newest) for r in newest.collect()}
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, int]:
+    """Newest published version of each table."""
+    return {name: version for name, (version, _) in _published(spark, root).items()}
+
+
+def current_path(spark: SparkSession, root: str, table: str) -> str:
+    """The folder of a table's newest published version."""
+    return f"{root.rstrip('/')}/{_published(spark, root)[table][1]}"
+
+
+def superseded_folders(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Folders of published versions older than the newest ``keep`` of each table, for removal by their owner.
+
+    A job may still be reading the version before the current one, so keep at least two.
+    """
+    order = Window.partitionBy("table_name").orderBy(F.desc("table_version"))
+    rows = _manifests(spark, root).withColumn("age", F.row_number().over(order)).where(F.col("age") > keep)
+    return rows.select("table_name", "table_version", F.concat(F.lit(f"{root.rstrip('/')}/"), "folder").alias("folder"))
 
 
 def read_current(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
     """The published version of ``table``; an empty table when none was published."""
-    versions = current_versions(spark, root)
-    if table not in versions:
+    published = _published(spark, root)
+    if table not in published:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{table}/version={versions[table]}")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{published[table][1]}")
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_time=None) -> dict[str, int]:
-    """Write every table as a new version, then commit one manifest naming them all.
+def write_unpublished(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write tables into new folders under ``root`` that no reader sees yet; returns the folder of each."""
+    attempt = uuid.uuid4().hex
+    folders = {name: f"{name}/attempt={attempt}" for name in tables}
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{folders[name]}")
+    return folders
 
-    Returns the row count written per table (read back from the written
-    files, not recomputed from the inputs).
-    """
+
+def commit(spark: SparkSession, root: str, folders: dict[str, str], run_time=None) -> dict[str, int]:
+    """Publish written folders together as the next version; returns the row count of each table."""
     root = root.rstrip("/")
-    versions = current_versions(spark, root)
-    version = max(versions.values(), default=0) + 1
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
-        path = f"{root}/{name}/version={version}"
-        df.write.mode("errorifexists").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+    version = max(current_versions(spark, root).values(), default=0) + 1
+    counts = {name: spark.read.parquet(f"{root}/{folder}").count() for name, folder in folders.items()}
     when = run_time or dt.datetime.now(dt.timezone.utc)
-    rows = [(n, version, counts[n], when) for n in tables]
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").json(f"{root}/_manifests/version={version}")
+    rows = [(name, version, folder, counts[name], when) for name, folder in folders.items()]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/_manifests")
     return counts
 
 
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], run_time=None) -> dict[str, int]:
+    """Write every table as a new version and publish them together; returns the row count of each."""
+    return commit(spark, root, write_unpublished(spark, root, tables), run_time)
+
+
 def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Batch rows replace stored rows with the same key; other stored rows stay.
 

@@ -30,11 +30,11 @@ FIXTURE_STATE = T.StructType([
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files of ``table`` under ``folder`` (``<table>*.parquet``) as a stream."""
-    reader = spark.readStream.schema(schemas.INPUT_TABLES[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """What ``<folder>/<table>*.parquet`` names, files or folders of part files, as a stream."""
+    reader = spark.readStream.schema(schemas.INPUT_TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _log_batch(spark: SparkSession, root: str, batch_id: int, counts: dict[str, int]) -> None:

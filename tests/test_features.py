@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from matchlake.operators import features as feat
 from matchlake.operators import warehouse as wh
 from matchlake.plans import catalog

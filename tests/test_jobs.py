@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import rows_of, sf_dir
+from table_helpers import rows_of, sf_dir
 from matchlake import schemas
 from matchlake.operators import parsing as P
 from matchlake.operators import warehouse as wh
@@ -47,9 +47,48 @@ def test_unpublished_version_is_invisible(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     store.publish(spark, root, {"t": a})
     # A run that wrote its table but stopped before its manifest.
-    spark.createDataFrame([(2, "y")], "k int, v string").write.parquet(f"{root}/t/version=2")
+    b = spark.createDataFrame([(2, "y")], "k int, v string")
+    store.write_unpublished(spark, root, {"t": b})
     got = store.read_current(spark, root, "t", a.schema).collect()
     assert [tuple(r) for r in got] == [(1, "x")]
+    # It is not in the way of the next run.
+    assert store.publish(spark, root, {"t": b}) == {"t": 1}
+    assert [tuple(r) for r in store.read_current(spark, root, "t", a.schema).collect()] == [(2, "y")]
+    assert [r.table_version for r in store.superseded_folders(spark, root, keep=1).collect()] == [1]
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    source, root = _scratch(), _scratch()
+    for table in ("match_files", "http_responses"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet").repartition(3).write.parquet(f"{source}/{table}.parquet")
+    assert rows_of(catalog.match_landing_stream(spark, source).drop("ingested_at")) == rows_of(
+        catalog.match_file_landing(spark, source).select("match_id", "source_url", "raw_content"))
+    assert rows_of(catalog.fixture_state_stream(spark, source)) == rows_of(catalog.latest_fixture_state(spark, source))
+    assert catalog.response_landing_stream(spark, source).count() == catalog.response_landing(spark, source).count()
+
+
+def test_fixture_times_do_not_depend_on_the_session_zone(spark):
+    # Made-up times, one of them in the hour that New York skips in spring.
+    texts = ["2026-03-08T02:30:00", "2026-07-01 14:00", "2026-01-05"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            times = P._utc_timestamp(F.col("t"), f"{P._ISO_DATETIME}|{P._ISO_DATE}")
+            found.append([r[0] for r in rows.select(F.unix_timestamp(times)).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = [dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc).timestamp() for t in texts]
+    assert found == [utc] * 3
+
+
+def test_approximate_player_counts_are_exact_when_small(spark):
+    # Made-up balls: one player who batted in 10 matches and bowled in 80.
+    balls = [(f"m{i}", "Pat" if i < 10 else "x", "y", "Pat" if i >= 10 else "z") for i in range(90)]
+    table = spark.createDataFrame(balls, "match_id string, batter string, non_striker string, bowler string")
+    pat = wh.approx_dim_players(table).where("player_name = 'Pat'").first()
+    assert (pat.matches_batted, pat.matches_bowled) == (10, 80)
 
 
 def test_venue_refresh_refuses_orphan_aliases(spark):
@@ -143,7 +182,7 @@ def test_warehouse_build_publishes_checked_tables(spark):
     assert "assert_no_temporal_leakage" in names and "unique_fact_matches_match_id" in names
     versions = store.current_versions(spark, root)
     assert set(warehouse.PUBLISHED) <= set(versions) and "quality_report" in versions
-    ms = spark.read.parquet(f"{root}/match_set/version={versions['match_set']}")
+    ms = spark.read.parquet(store.current_path(spark, root, "match_set"))
     assert rows_of(ms) == rows_of(catalog.match_set(spark, sf_dir("sf0.01")))
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from matchlake.operators import metrics as mt
 from matchlake.plans import catalog
 

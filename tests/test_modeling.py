@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_helpers import sf_dir
 from matchlake.operators import modeling as M
 from matchlake.operators.serving import confidence_band
 from matchlake.plans import catalog, training

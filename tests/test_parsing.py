@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 import pytest
 
 import brute_parsing as B
-from conftest import sf_dir
+from table_helpers import sf_dir
 from matchlake.operators import parsing as P
 from matchlake.plans import catalog
 from matchlake.sources import archives
