@@ -342,7 +342,10 @@ def stratified_folds(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
 
     def alloc(start: int, size: int) -> list[int]:
-        return [sum(1 for j in range(start, start + size) if j % n_folds == i) for i in range(n_folds)]
+        def below(end: int, i: int) -> int:  # positions before end that fold i takes
+            return (end - i + n_folds - 1) // n_folds
+
+        return [below(start + size, i) - below(start, i) for i in range(n_folds)]
 
     fold = F.lit(n_folds - 1)
     for cls, (start, size) in {0: (0, n0), 1: (n0, n1)}.items():

@@ -22,6 +22,7 @@ from matchlake.operators import layers
 from matchlake.operators import parsing as P
 from matchlake.operators import quality as Q
 from matchlake.operators import modeling as M
+from matchlake.operators import summaries
 from matchlake.plans import audits, ingest, training, warehouse
 from matchlake.plans import serving as serving_plans
 from matchlake import schemas
@@ -331,6 +332,16 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return Q.quality_report(warehouse.build_layers(Tables(spark, folder), RUN_TIME, persist=True))
 
 
+def player_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return summaries.player_season_summary(wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches))
+
+
+def team_season_table(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return summaries.team_season_table(t.silver_matches, t.silver_deliveries, t.team_lookup)
+
+
 def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return wh.scd2_snapshot(t.team_history, wh.dim_teams(t.silver_matches, t.team_lookup), RUN_TIME)
@@ -472,7 +483,17 @@ def score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def request_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
-    return score_requests(spark, folder)
+    """Save the shipped model, load it again and score the requests with what was loaded."""
+    t = Tables(spark, folder)
+    model, spec = _shipped_model(spark, folder)
+    requests = t.match_requests
+    if model is None:
+        model, requests = _NO_MODEL, requests.filter(F.lit(False))
+    else:
+        path = scratch_path(spark, "request-model")
+        training.save_model(spark, model, spec, path)
+        model, spec = training.load_model(spark, path)
+    return training.score_requests(feat.request_features(_facts(t), t.match_requests), requests, model, spec)
 
 
 def upcoming_fixture_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ the shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -54,8 +55,11 @@ def apply_job_settings(spark: SparkSession) -> None:
     """Apply the settings results depend on to a session someone else created.
 
     Only JSON duplicate-key handling changes results; time zones are handled
-    explicitly in the expressions, so the session's zone is left alone.
+    explicitly in the expressions, so the session's zone is left alone. Python
+    workers on this machine get to find the package where the caller has it.
     """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
