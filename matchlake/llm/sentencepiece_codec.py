@@ -26,7 +26,7 @@ from matchlake.llm.common import map_batches, once_per_worker
 MARK = "▁"
 #: Stands for a mark that is in the text itself, so that it isn't taken for a space. No text can hold it.
 OWN_MARK = "\ud800"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 _WORDS = re.compile(" *[^ ]+| +$")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import uuid
 import zlib
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from matchlake.llm.common import ASCII_LOWER, as_bytes, map_batches, once_per_wo
 
 N_FEATURES = 1 << 18
 #: Labelled documents of each class that the model is fitted on, at most.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 2000
 CACHED_WORDS = 500_000
 
 
@@ -58,7 +59,7 @@ def fit(texts: list[bytes], labels: list[int], costs: list[float], steps: int =
         penalty: float = 2e-6) -> ToxicityModel:
     """Fit sentence weights to document labels by gradient descent (Adam) through the noisy-or."""
     vocabulary: dict[bytes, int] = {}
-    tokens: list[int] = []
+    tokens = array("i")
     sentence_starts: list[int] = []
     doc_starts: list[int] = []
     kept: list[int] = []
@@ -75,10 +76,14 @@ def fit(texts: list[bytes], labels: list[int], costs: list[float], steps: int =
     if not kept or len(set(y)) < 2:
         rate_of_toxic = (y * cost).sum() / cost.sum() if kept else 0.0
         return ToxicityModel(weights, math.log((rate_of_toxic + 1e-3) / (1 - rate_of_toxic + 1e-3)))
-    features = [word_features(w) for w in vocabulary]
-    flat = np.concatenate([np.array(f) for f in features])
-    word_starts = np.concatenate([[0], np.cumsum([len(f) for f in features])[:-1]])
-    word_of = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    packed, sizes = array("i"), array("i")
+    for word in vocabulary:
+        own = word_features(word)
+        packed.extend(own)
+        sizes.append(len(own))
+    flat = np.array(packed)
+    word_starts = np.cumsum(sizes) - np.array(sizes)
+    word_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     # Only features that the sample holds are trained.
     used, flat = np.unique(flat, return_inverse=True)
     word_ids, sentence_starts_, doc_starts_ = np.array(tokens), np.array(sentence_starts), np.array(doc_starts)
@@ -97,7 +102,7 @@ def fit(texts: list[bytes], labels: list[int], costs: list[float], steps: int =
         # d loss / d z: p for a clean document; for a toxic one, each sentence by its share in the noisy-or.
         slope = np.where(y == 1, -np.exp(none) / doc_p, 1.0) * cost
         by_sentence = slope[doc_of] * p
-        by_word = np.bincount(word_ids, by_sentence[sentence_of], len(features))
+        by_word = np.bincount(word_ids, by_sentence[sentence_of], len(sizes))
         gradient = np.append(np.bincount(flat, by_word[word_of], len(used)), by_sentence.sum())
         gradient[:-1] += penalty * w[:-1]
         mean = 0.9 * mean + 0.1 * gradient
