@@ -54,7 +54,11 @@ class PieceModel:
         self.byte_ids = [own.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if own.unk_id() in self.byte_ids:
             raise ValueError("this model has no byte fallback")
-        self.text_of = {i: p.replace(MARK, " ").encode() for p, i in pieces} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        self.text_of = np.full(own.get_piece_size(), b"", object)
+        for piece, i in pieces:
+            self.text_of[i] = piece.replace(MARK, " ").encode()
+        for b, i in enumerate(self.byte_ids):
+            self.text_of[i] = bytes([b])
         self.reach: dict[str, int] = {}
         for piece in self.packed:
             self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
@@ -159,9 +163,9 @@ class PieceModel:
     def _marked(word: str) -> str:
         return word.replace(" ", MARK)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that encoding puts in front."""
-        return b"".join(map(self.text_of.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return b"".join(self.text_of[ids].tolist())[1:].decode("utf-8", "replace")
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -186,6 +190,6 @@ def decode_texts(encoded: DataFrame, model_path: str) -> DataFrame:
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         model = once_per_worker(f"pieces {model_path}", lambda: PieceModel(model_path))
-        return ids.map(lambda x: "" if x is None else model.decode(x.tolist()))
+        return ids.map(lambda x: "" if x is None else model.decode(np.asarray(x, np.int64)))
 
     return encoded.withColumn("text", decode("token_ids"))
