@@ -1,10 +1,11 @@
-"""Language-model scores from a probabilistic suffix tree.
+"""Language-model scores from probabilistic suffix trees.
 
-The tree predicts the letters of a word, a space marking its start and its end. Its states are the
-contexts, of up to a few letters, that change the prediction: a context is kept if the distribution of
-what follows diverges enough from that of the context without its oldest letter. A letter is scored in
-the longest kept context that ends before it. All statistics come from the distinct words of the training
-texts and how often each occurs.
+The main tree predicts the next word of a text. Its states are contexts of up to two words that change
+the prediction: a context is kept if the distribution of what follows diverges enough from that of the
+context without its oldest word. Each word is scored in the longest kept context that ends before it,
+smoothed with the shorter ones. All words that aren't frequent are one symbol of this tree; which word it
+is follows from how often each occurs, and from a second tree that spells words letter by letter, so that
+words never seen before have a probability too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,30 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.common import ASCII_LOWER, as_bytes, map_batches, once_per_worker, small_batches, stored
 
-DEPTH = 5
+END = b""
+#: Symbols of the word tree: what stands before a text, and any word that isn't frequent. Frequent words follow.
+START, RARE = 0, 1
+#: Frequent words, which are symbols of their own, at most. A word seen once never is.
+HEAD_WORDS = 60_000
+#: A transition seen in less than one of so many symbols is left to the shorter context. This bounds a tree.
+MOST_TRANSITIONS = 4_000_000
 #: Contexts are kept whose divergence, times their count, is at least so many nats.
 LEAST_GAIN = 8.0
-#: The capacity of the tree: contexts beyond it are left out, those of least gain first.
-MOST_STATES = 20_000
-#: Contexts seen less often aren't considered.
-LEAST_COUNT = 4
-#: Weight of the shorter context's distribution, as a count.
-SMOOTHING = 1.0
-#: Frequent words whose counts every task holds; those of all other words are joined.
-HEAD_WORDS = 60_000
-CACHED_WORDS = 400_000
-END = b""
 _FLUSH = 300_000
+_FLUSH_SYMBOLS = 2_000_000
+
+
+@dataclass(frozen=True)
+class Alphabet:
+    """Bits of a symbol, and for contexts of 1, 2, ... symbols, below which number all of them must be."""
+
+    bits: int
+    limits: tuple[int, ...]
+
+
+#: Symbols are numbered from the most frequent on, so only frequent words form contexts.
+WORDS = Alphabet(20, (20_000, 1024))
+LETTERS = Alphabet(8, (256, 256, 256, 256))
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -64,148 +76,223 @@ def _counted(found: Counter[bytes]) -> pa.RecordBatch:
     return pa.record_batch({"word": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
 
 
-def context_counts(words: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """How often each letter follows each context: length, context (its bytes as a number), letter and n."""
+def text_symbols(texts: list[bytes | None], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Texts as one array of symbols, each with a start and an end; how many each has; and all words."""
+    own = [tokens(text) for text in texts]
+    words = [w for text in own for w in text]
+    sizes = np.fromiter(map(len, own), np.int64, len(own))
+    plain = np.fromiter(map(numbers.get, words, repeat(RARE)), np.int64, len(words))
+    ends = np.cumsum(sizes)
+    around = np.column_stack([ends - sizes, ends]).ravel()
+    return np.insert(plain, around, np.tile([START, numbers[END]], len(own))), sizes + 2, words
+
+
+def word_letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Words as one array of letters, each word between two spaces; and how many each has."""
+    line = b"".join([b" %b " % w for w in words])
+    return np.frombuffer(line, np.uint8).astype(np.int64), np.fromiter(map(len, words), np.int64, len(words)) + 2
+
+
+def contexts(symbols: np.ndarray, sizes: np.ndarray, kind: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each context length, from 0: the places that have such a context, and the context as a number.
+
+    The first symbol of a sequence is a context only. The oldest symbol of a context has the highest bits.
+    """
+    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = np.flatnonzero(place)
+    context = highest = np.zeros(len(at), np.int64)
+    yield at, context
+    for length, limit in enumerate(kind.limits, 1):
+        ok = place[at] >= length
+        at, context, highest = at[ok], context[ok], highest[ok]
+        oldest = symbols[at - length]
+        highest = np.maximum(highest, oldest)
+        ok = highest < limit
+        at, highest = at[ok], highest[ok]
+        context = context[ok] | (oldest[ok] << (kind.bits * (length - 1)))
+        yield at, context
+
+
+def transitions(symbols: np.ndarray, sizes: np.ndarray, kind: Alphabet) -> Iterator[pa.RecordBatch]:
+    """How often each symbol follows each context: length, code (the context, then the symbol) and n."""
+    for length, (at, context) in enumerate(contexts(symbols, sizes, kind)):
+        codes, n = np.unique((context << kind.bits) | symbols[at], return_counts=True)
+        yield pa.record_batch({"length": pa.array(np.full(len(codes), length, np.int32)), "code": pa.array(codes),
+                               "n": pa.array(n.astype(np.int64))})
+
+
+def _summed(found: DataFrame) -> DataFrame:
+    return found.groupBy("length", "code").agg(F.sum("n").alias("n"))
+
+
+def word_transitions(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
+    """Transitions between the words of all texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            held.append(text_symbols(as_bytes(batch.column(0)), shared.value)[:2])
+            if sum(len(s) for s, _ in held) >= _FLUSH_SYMBOLS:
+                yield from transitions(*map(np.concatenate, zip(*held, strict=True)), WORDS)
+                held = []
+        if held:
+            yield from transitions(*map(np.concatenate, zip(*held, strict=True)), WORDS)
+
+    return _summed(docs.select("text").mapInArrow(count, "length int, code long, n long"))
+
+
+def letter_transitions(words: DataFrame) -> DataFrame:
+    """Transitions between the letters of distinct words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
+        held: list[bytes] = []
         for batch in batches:
-            waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= 100_000:
-                yield from followers(waiting)
-                waiting = []
-        yield from followers(waiting)
-
-    def followers(waiting: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not waiting:
-            return
-        table = pa.Table.from_batches(waiting)
-        own = table.column("word").to_pylist()
-        text = np.frombuffer(b" " + b" ".join(own) + b" ", np.uint8).astype(np.int64)
-        sizes = np.array([len(w) + 1 for w in own])
-        n = np.repeat(table.column("n").to_numpy(), sizes)
-        at = np.arange(1, len(text))  # every letter, and the space after each word
-        place = at - 1 - np.repeat(np.cumsum(sizes) - sizes, sizes)  # letters before it in its word
-        context = np.zeros(len(at), np.int64)
-        for length in range(depth + 1):
-            if length:
-                ok = place + 1 >= length
-                at, place, n, context = at[ok], place[ok], n[ok], context[ok]
-                context = context | (text[at - length] << (8 * (length - 1)))
-            codes, where = np.unique((context << 8) | text[at], return_inverse=True)
-            yield pa.record_batch({"length": pa.array(np.full(len(codes), length, np.int32)), "context": pa.array(codes >> 8),
-                                   "letter": pa.array((codes & 255).astype(np.int32)),
-                                   "n": pa.array(np.bincount(where, n, len(codes)).astype(np.int64))})
-
-    return words.where("word <> X''").select("word", "n").mapInArrow(count, "length int, context long, letter int, n long") \
-        .groupBy("length", "context", "letter").agg(F.sum("n").alias("n"))
-
-
-def kept_contexts(counts: DataFrame, least_gain: float = LEAST_GAIN, most: int = MOST_STATES) -> DataFrame:
-    """The contexts that pass the divergence test, with what follows them; the empty context always."""
-    counts = stored(counts, "context-counts")
-    totals = counts.groupBy("length", "context").agg(F.sum("n").alias("total")).where((F.col("total") >= LEAST_COUNT) | (F.col("length") == 0))
-    shares = counts.join(totals, ["length", "context"])
-    shorter = shares.select((F.col("length") + 1).alias("length"), F.col("context").alias("shorter"), "letter",
+            held += batch.column(0).to_pylist()
+            if len(held) >= _FLUSH:
+                yield from transitions(*word_letters(held), LETTERS)
+                held = []
+        if held:
+            yield from transitions(*word_letters(held), LETTERS)
+
+    return _summed(words.select("word").mapInArrow(count, "length int, code long, n long"))
+
+
+def kept_transitions(counts: DataFrame, kind: Alphabet, least_gain: float = LEAST_GAIN, most: int = MOST_TRANSITIONS) -> pa.Table:
+    """The transitions of the contexts that pass the divergence test, and of the empty context.
+
+    Columns: length, code, n, total (of the context) and followers (how many different ones it has). There
+    are at most ``most`` for each length, since each stands for at least that share of all symbols.
+    """
+    counts = stored(counts, "transitions").withColumn("context", F.expr(f"shiftright(code, {kind.bits})"))
+    n_symbols = counts.where("length = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    totals = counts.groupBy("length", "context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
+    often = stored(counts.where(F.col("n") * most >= n_symbols).join(totals, ["length", "context"]), "frequent-transitions")
+    # The context without its oldest symbol, followed by the same symbol.
+    shorter = F.expr(f"code & (shiftleft(1L, {kind.bits} * length) - 1)")
+    expected = often.select((F.col("length") + 1).alias("length"), F.col("code").alias("shorter"),
                             (F.col("n") / F.col("total")).alias("expected"))
-    # The oldest letter is the highest byte.
-    own = shares.where("length > 0").withColumn("shorter", F.expr("context & (shiftleft(1L, 8 * (length - 1)) - 1)"))
-    gains = own.join(shorter, ["length", "shorter", "letter"]).groupBy("length", "context") \
-        .agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"))
-    best = gains.where(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "length", "context").limit(most)
-    return counts.join(F.broadcast(best), ["length", "context"], "left_semi").union(counts.where("length = 0"))
+    gains = often.where("length > 0").withColumn("shorter", shorter).join(expected, ["length", "shorter"]) \
+        .groupBy("length", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"))
+    kept = often.join(gains.where(F.col("gain") >= least_gain), ["length", "context"], "left_semi")
+    return kept.union(often.where("length = 0").select(kept.columns)).select("length", "code", "n", "total", "followers").toArrow()
+
+
+def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number is in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
+    return at, table[at] == wanted
 
 
 @dataclass
 class SuffixTree:
-    """States by context; each has log10 probabilities of letters and of leaving to the next shorter state."""
+    """For each context length: transitions and their log10 probabilities, contexts and what they leave to shorter ones."""
 
-    states: dict[bytes, tuple[dict[int, float], float]]
-    log_end: float
-    log_more: float
-    depth: int = DEPTH
+    kind: Alphabet
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    unseen: float
 
     @classmethod
-    def build(cls, rows: Iterable[dict[str, int]], n_tokens: int, n_ends: int, depth: int = DEPTH) -> SuffixTree:
-        """From kept contexts, shortest first, so that each is smoothed with the state below it."""
-        found: dict[bytes, dict[int, int]] = {}
-        for r in rows:
-            found.setdefault(r["context"].to_bytes(8, "big")[8 - r["length"] :], {})[r["letter"]] = r["n"]
-        found.setdefault(b"", {})
-        share = (n_ends + 0.5) / (n_tokens + 1)
-        tree = cls({}, math.log10(share), math.log10(1 - share) if share < 1 else -300.0, depth)
-        for context in sorted(found, key=lambda c: (len(c), c)):
-            own, total = found[context], sum(found[context].values()) + SMOOTHING
-            below = {letter: tree.letter(context[1:], letter) if context else math.log10(1 / 257) for letter in own}
-            tree.states[context] = ({x: math.log10((n + SMOOTHING * 10 ** below[x]) / total) for x, n in own.items()},
-                                    math.log10(SMOOTHING / total))
+    def build(cls, kept: pa.Table, kind: Alphabet, n_symbols: int) -> SuffixTree:
+        """From kept transitions, shortest contexts first, each smoothed with the states below it."""
+        length, code, n, total, followers = (kept.column(i).to_numpy() for i in range(5))
+        tree = cls(kind, [], -math.log10(n_symbols))
+        for level in range(len(kind.limits) + 1):
+            own = np.flatnonzero(length == level)
+            own = own[np.argsort(code[own])]
+            codes, all_, kinds = code[own], total[own], followers[own]
+            context = codes >> kind.bits
+            below = [(np.arange(len(own)), context & ((1 << kind.bits * short) - 1)) for short in range(level)]
+            lower = 10 ** tree._chances(codes & ((1 << kind.bits) - 1), below)
+            states, first = np.unique(context, return_index=True)
+            sums = np.add.reduceat(n[own], first) if len(own) else np.zeros(0)
+            left = (all_[first] - sums + kinds[first]) / (all_[first] + kinds[first])
+            tree.levels.append((codes, np.log10((n[own] + kinds * lower) / (all_ + kinds)), states, np.log10(left)))
         return tree
 
-    def letter(self, context: bytes, letter: int) -> float:
-        """log10 probability of a letter in the longest state that the context ends with."""
-        left = 0.0
-        for start in range(max(0, len(context) - self.depth), len(context) + 1):
-            state = self.states.get(context[start:])
-            if state:
-                if letter in state[0]:
-                    return left + state[0][letter]
-                left += state[1]
-        return left + math.log10(1 / 257)
+    def _chances(self, symbols: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """log10 probabilities of symbols, given the places that have a context of each length, and it."""
+        out, todo = np.zeros(len(symbols)), np.ones(len(symbols), bool)
+        for (at, context), (codes, logs, states, left) in reversed(list(zip(found, self.levels, strict=False))):
+            at, context = at[todo[at]], context[todo[at]]
+            where, there = _find(codes, (context << self.kind.bits) | symbols[at])
+            out[at[there]] += logs[where[there]]
+            todo[at[there]] = False
+            at, context = at[~there], context[~there]
+            where, there = _find(states, context)
+            out[at[there]] += left[where[there]]
+        out[todo] += self.unseen
+        return out
 
-    def word(self, word: bytes) -> float:
-        """log10 probability that the text goes on with this word."""
-        line = b" " + word + b" "
-        return self.log_more + sum(self.letter(line[max(0, i - self.depth) : i], line[i]) for i in range(1, len(line)))
+    def score(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """log10 probability of each symbol after those before it; 0 for the first of each sequence."""
+        out = self._chances(symbols, list(contexts(symbols, sizes, self.kind)))
+        out[np.cumsum(sizes) - sizes] = 0
+        return out
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score whole texts with a tree learned from ``training`` (a column text), beside a word-count baseline.
+    """Score whole texts with trees learned from ``training`` (a column text), beside a word-count baseline.
 
     Returns one row per row of ``docs``: doc_id, n_tokens (words and one end), n_known (tokens that the
     training texts have), train_tokens, base_score (log10 probability by add-one word counts) and score
-    (that of the tree). Null texts count as empty and have the end only. With no training text, letters
+    (that of the trees). Null texts count as empty and have the end only. With no training text, all letters
     are equally likely. Other columns are ignored.
 
     The counts of frequent words go to every task; the other words of each text are joined with theirs.
     """
     counts = stored(word_counts(training), "word-counts")
-    n_tokens, n_words, n_ends = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.max(F.when(F.col("word") == b"", F.col("n"))), F.lit(0))).first()
-    kept = kept_contexts(context_counts(counts)).toArrow()
-    tree = SuffixTree.build((r for batch in kept.to_batches(max_chunksize=1000) for r in batch.to_pylist()), n_tokens, n_ends)
-    frequent_words = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
-    head = dict(zip(frequent_words.column("word").to_pylist(), frequent_words.column("n").to_pylist(), strict=True))
-    head.setdefault(END, 0)
-    shared = docs.sparkSession.sparkContext.broadcast((tree, head))
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    is_end = F.col("word") == F.lit(END)
+    frequent = counts.where(~is_end & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(HEAD_WORDS) \
+        .union(counts.where(is_end)).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).to_pydict()
+    numbers = {w: i for i, w in enumerate(frequent["word"], RARE + 1)}
+    numbers.setdefault(END, RARE + 1 + len(numbers))
+    head_logs = np.zeros(RARE + 1 + len(numbers))
+    head_logs[RARE + 1 : RARE + 1 + len(frequent["n"])] = np.log10(np.array(frequent["n"], float) + 1)
+    known_end = END in frequent["word"]
+    words_tree = SuffixTree.build(kept_transitions(word_transitions(training, numbers), WORDS), WORDS, len(head_logs))
+    letters = letter_transitions(counts.where(~is_end))
+    letters_tree = SuffixTree.build(kept_transitions(letters, LETTERS), LETTERS, 256)
+    shared = docs.sparkSession.sparkContext.broadcast((words_tree, letters_tree, numbers, head_logs))
     key = uuid.uuid4().hex
 
     def score(batch):
-        model, frequent, known = once_per_worker(key, lambda: (*shared.value, {}))
-        out = {"n_tokens": [], "n_known": [], "log_counts": [], "score": [], "others": []}
-        for text in as_bytes(batch.column(1)):
-            words = tokens(text)
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for w in set(words).difference(known):
-                n = frequent.get(w)
-                known[w] = (model.word(w), None if n is None else math.log10(n + 1))
-            found = [known[w] for w in words]
-            logs = [x[1] for x in found if x[1] is not None]
-            ends = frequent[END]
-            out["n_tokens"].append(len(words) + 1)
-            out["n_known"].append(len(logs) + (ends > 0))
-            out["log_counts"].append(sum(logs) + math.log10(ends + 1))
-            out["score"].append(sum(x[0] for x in found) + model.log_end)
-            out["others"].append([w for w, x in zip(words, found, strict=True) if x[1] is None])
-        return {"doc_id": batch.column(0), **out}
-
-    scored = map_batches(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_known long, "
-                         "log_counts double, score double, others array<binary>")
+        by_word, by_letter, known, logs = once_per_worker(key, lambda: shared.value)
+        symbols, sizes, words = text_symbols(as_bytes(batch.column(1)), known)
+        starts = np.cumsum(sizes) - sizes
+        rare = symbols == RARE
+        others = [words[i] for i in np.flatnonzero(np.delete(rare, np.concatenate([starts, starts + sizes - 1]))).tolist()]
+        distinct = sorted(set(others))
+        spelled = {}
+        if distinct:
+            letters_, lengths = word_letters(distinct)
+            chances = np.add.reduceat(by_letter.score(letters_, lengths), np.cumsum(lengths) - lengths)
+            spelled = dict(zip(distinct, chances.tolist(), strict=True))
+        n_rare = np.add.reduceat(rare.astype(np.int64), starts)
+        ends = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
+        pairs = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array([spelled[w] for w in others], pa.float64())],
+                                           ["word", "spelled"])
+        return {"doc_id": batch.column(0), "n_tokens": sizes - 1, "n_known": sizes - 1 - n_rare - (not known_end),
+                "log_counts": np.add.reduceat(logs[symbols], starts),
+                "score": np.add.reduceat(by_word.score(symbols, sizes), starts), "others": pa.ListArray.from_arrays(ends, pairs)}
+
+    scored = map_batches(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_known long, log_counts double, "
+                         "score double, others array<struct<word: binary, spelled: double>>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")
-    rare = scored.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row") \
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
-    none = F.lit(0)
+    # A word that isn't frequent: its share of all such words, smoothed with how it is spelled.
+    n_frequent = sum(frequent["n"])
+    rare_tokens, rare_words = n_tokens - n_frequent, max(1, n_words - len(frequent["n"]))
+    n = F.coalesce("n", F.lit(0))
+    chance = F.log10((n + rare_words * F.pow(F.lit(10.0), "spelled")) / (rare_tokens + rare_words))
+    rare = scored.select("row", F.explode("others").alias("other")).select("row", "other.*").join(counts.hint("merge"), "word", "left") \
+        .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10(n + 1)).alias("rare_logs"),
+                            F.sum(F.when(n > 0, chance).otherwise(F.col("spelled") + math.log10(rare_words / (rare_tokens + rare_words))))
+                            .alias("rare_score"))
+    zero = F.lit(0)
     return scored.drop("others").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", none)).alias("n_known"),
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce("rare_logs", none) - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
-        "score")
+        (F.col("log_counts") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))

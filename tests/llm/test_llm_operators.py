@@ -21,7 +21,7 @@ from matchlake.llm.hilbert_shards import hilbert_index, hilbert_shards, name_cla
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import PieceModel, decode_texts, encode_texts
 from matchlake.llm.suffix_dedup import SuffixFamily, remove_repeated_passages
-from matchlake.llm.suffix_tree_lm import SuffixTree, score_texts
+from matchlake.llm.suffix_tree_lm import LETTERS, SuffixTree, kept_transitions, letter_transitions, score_texts, word_letters
 from matchlake.llm.warc import read_archives, read_records, record_member, write_archives
 from matchlake.session import scratch_path
 
@@ -265,12 +265,26 @@ def test_language_id_on_held_out_texts(spark):
     assert found[900].lang_pred == found[901].lang_pred == "und"
 
 
-def test_suffix_tree_is_a_distribution():
-    rows = [{"length": 0, "context": 0, "letter": ord("a"), "n": 6}, {"length": 0, "context": 0, "letter": 32, "n": 4},
-            {"length": 1, "context": ord("a"), "letter": 32, "n": 4}, {"length": 1, "context": ord("a"), "letter": ord("a"), "n": 2}]
-    tree = SuffixTree.build(rows, 5, 1)
-    for context in (b"", b"a", b"za", b" z"):
-        assert 0.98 < sum(10 ** tree.letter(context, x) for x in range(256)) <= 1.0001
+def test_suffix_tree_is_a_distribution(spark):
+    words = spark.createDataFrame([(w.encode(),) for w in ["abab", "abba", "baba", "ab", "cab", "abc"] * 20], "word binary")
+    kept = kept_transitions(letter_transitions(words), LETTERS)
+    assert set(kept.column("length").to_pylist()) > {0, 1}
+    tree = SuffixTree.build(kept, LETTERS, 256)
+    for context in (b" ", b" a", b" ab", b" zab", b" abab", b"zz"):
+        lines = np.array([[*context, x] for x in range(256)])
+        scores = tree.score(lines.ravel(), np.full(256, len(context) + 1)).reshape(256, -1)
+        assert (10 ** scores[:, -1]).sum() == pytest.approx(1)
+    score = {w: tree.score(*word_letters([w])).sum() for w in (b"abab", b"bbbb", b"xyz")}
+    assert score[b"abab"] > score[b"bbbb"] > score[b"xyz"]
+
+
+def test_word_contexts_change_scores(spark):
+    # "left" is followed by "one", "right" by "two", so the order of words matters beyond their counts.
+    rows = [(k, ("left one right two ", "right two left one ")[k % 2] * 5) for k in range(40)] + [(40, "left one"), (41, "left two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 40")).collect()}
+    assert found[40].base_score == pytest.approx(found[41].base_score)
+    assert found[40].score > found[41].score + 1
 
 
 def test_language_model_scores(docs):
