@@ -33,8 +33,8 @@ HEAD_WORDS = 60_000
 MOST_TRANSITIONS = 4_000_000
 #: Contexts are kept whose divergence, times their count, is at least so many nats.
 LEAST_GAIN = 8.0
-_FLUSH = 300_000
-_FLUSH_SYMBOLS = 2_000_000
+_FLUSH = 500_000
+_FLUSH_SYMBOLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Alphabet:
 
 
 #: Symbols are numbered from the most frequent on, so only frequent words form contexts.
-WORDS = Alphabet(20, (20_000, 1024))
+WORDS = Alphabet(20, (8192, 512))
 LETTERS = Alphabet(8, (256, 256, 256, 256))
 
 
@@ -272,14 +272,14 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             spelled = dict(zip(distinct, chances.tolist(), strict=True))
         n_rare = np.add.reduceat(rare.astype(np.int64), starts)
         ends = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
-        pairs = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array([spelled[w] for w in others], pa.float64())],
+        pairs = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array([spelled[w] for w in others], pa.float32())],
                                            ["word", "spelled"])
         return {"doc_id": batch.column(0), "n_tokens": sizes - 1, "n_known": sizes - 1 - n_rare - (not known_end),
                 "log_counts": np.add.reduceat(logs[symbols], starts),
                 "score": np.add.reduceat(by_word.score(symbols, sizes), starts), "others": pa.ListArray.from_arrays(ends, pairs)}
 
     scored = map_batches(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_known long, log_counts double, "
-                         "score double, others array<struct<word: binary, spelled: double>>")
+                         "score double, others array<struct<word: binary, spelled: float>>")
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")
     # A word that isn't frequent: its share of all such words, smoothed with how it is spelled.
     n_frequent = sum(frequent["n"])
