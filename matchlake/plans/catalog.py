@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import explore as ex
 from matchlake.operators import features as feat
+from matchlake.operators import histories
 from matchlake.operators import metrics as mt
 from matchlake.operators import warehouse as wh
 from matchlake.functions.jsondoc import with_document
@@ -44,7 +45,8 @@ def _feature_query(spark: SparkSession, folder: str, fn, columns: list[str]) ->
 
 
 def fact_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return _facts(Tables(spark, folder))
+    t = Tables(spark, folder)
+    return wh.fact_matches(t.silver_matches, t.team_lookup)
 
 
 def team_form(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,6 +344,26 @@ def team_season_table(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.team_season_table(t.silver_matches, t.silver_deliveries, t.team_lookup)
 
 
+def innings_state(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return histories.innings_state(wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches))
+
+
+def squad_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return histories.squad_history(t.silver_deliveries, t.silver_matches, t.team_lookup)
+
+
+def fixture_history(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.fixture_history(P.parse_fixtures(ingest.fixture_pages(Tables(spark, folder).http_responses)))
+
+
+def venue_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    facts = wh.fact_matches(t.silver_matches, t.team_lookup)
+    return histories.venue_profiles(facts, t.silver_deliveries, t.venue_aliases, wh.dim_venues(_venues(t)))
+
+
 def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return wh.scd2_snapshot(t.team_history, wh.dim_teams(t.silver_matches, t.team_lookup), RUN_TIME)
