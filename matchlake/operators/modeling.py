@@ -208,23 +208,13 @@ def fit_prior(train: DataFrame) -> PriorScorer | None:
     return None if rate is None else PriorScorer(float(rate))
 
 
-ROWS_PER_PARTITION = 200_000
+def _for_training(rows: DataFrame) -> DataFrame:
+    """Training rows kept for an iterative fit, in partitions of even size in bytes.
 
-
-def sized(df: DataFrame, rows: int) -> DataFrame:
-    """Spread training rows over partitions in proportion to their number.
-
-    Iterative fits launch several jobs per iteration; a few hundred rows
-    spread over many partitions pay task overhead for nothing, while a large
-    training set keeps one partition per ``ROWS_PER_PARTITION`` rows.
+    Each iteration launches several jobs, so a small training set should not be
+    spread over many partitions, nor a large one over few.
     """
-    want = max(1, -(-rows // ROWS_PER_PARTITION))
-    have = df.rdd.getNumPartitions()
-    if want < have:
-        return df.coalesce(want)
-    if want > have:
-        return df.repartition(want)
-    return df
+    return rows.hint("rebalance").persist()
 
 
 def _vec(rows: DataFrame, fill: float | None = None, source: str = "features") -> DataFrame:
@@ -258,7 +248,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 1000, tol: float = 1e-10) ->
     """
     scaler = fit_scaler(train)
     n = train.count()
-    scaled = sized(_vec(apply_scaler(train, scaler)), n).persist()
+    scaled = _for_training(_vec(apply_scaler(train, scaler)))
     lr = LogisticRegression(
         featuresCol="__vec", labelCol="label", maxIter=max_iter, tol=tol, regParam=1.0 / max(n, 1),
         elasticNetParam=0.0, standardization=False, fitIntercept=True,
@@ -307,8 +297,7 @@ def fit_trees(train: DataFrame, settings: TreeSettings = TreeSettings()) -> Tree
         predictionCol="__pred",
     )
     gbt.setProbabilityCol("__prob").setRawPredictionCol("__raw")
-    data = _vec(train, MISSING_MARK).select("__vec", F.col("label").cast("double").alias("label"))
-    data = sized(data, data.count()).persist()
+    data = _for_training(_vec(train, MISSING_MARK).select("__vec", F.col("label").cast("double").alias("label")))
     model = gbt.fit(data)
     data.unpersist()
     return TreeScorer(model, settings)

@@ -11,7 +11,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Duplicate JSON keys keep the last value, as
@@ -94,37 +93,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a shared intermediate once and cut its lineage.
+    """Compute a shared intermediate once, as a table in the shared checkpoint folder.
 
-    With a shared checkpoint folder (``spark.checkpoint.dir``) the rows are
-    written there, so later stages read them back instead of recomputing the
-    inputs, and a lost executor does not force a recomputation. Without one,
-    the rows are cached and recomputed from lineage if a cached block is lost.
+    Later stages read only the columns they need, and neither repeat the work
+    nor depend on the executors that did it.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark, required=False)
-    if root:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        # Writing a checkpoint recomputes its input unless it is cached, so
-        # cache for the duration of the write and release it afterwards.
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work on a source scan at least one partition per core.
-
-    Large inputs already have many file splits and are returned unchanged; a
-    small input that arrives as one or two splits is spread round-robin so
-    that parsing does not run in a single task. Apply it to scans only:
-    counting the partitions of a plan that shuffles would run the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    path = scratch_path(df.sparkSession, "shared")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

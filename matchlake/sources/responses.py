@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.jsondoc import with_document
-from matchlake.session import spread
 
 # Endpoint prefix of the venue page summaries; a page title is appended.
 SUMMARY_URL_PREFIX = "https://en.wikipedia.org/api/rest_v1/page/summary/"
@@ -33,7 +32,7 @@ def response_landing(captures: DataFrame) -> DataFrame:
     ``log_url`` drops the query string (which carries the API key) and is
     meant for logs only; ``url`` keeps it.
     """
-    kept = with_document(spread(captures.filter(F.col("status_code") < 400)), "body")
+    kept = with_document(captures.filter(F.col("status_code") < 400), "body")
     json_body = F.when(says_json(F.col("headers")) & F.col("doc").isNotNull(), F.col("body"))
     return kept.select(
         "response_id",
@@ -55,22 +54,15 @@ def json_responses(captures: DataFrame, source: str) -> DataFrame:
     Adds the parsed body as ``doc``.
     """
     ok = (F.col("source") == source) & (F.col("status_code") == 200) & says_json(F.col("headers"))
-    return with_document(spread(captures.filter(ok)), "body").filter(F.col("doc").isNotNull())
+    return with_document(captures.filter(ok), "body").filter(F.col("doc").isNotNull())
 
 
 def latest_response_per_url(captures: DataFrame, source: str = "wikipedia") -> DataFrame:
     """The newest successful JSON response per URL (ties broken by the larger response id).
 
-    ``max`` over (fetched_at, response_id, body) per URL: combined map-side,
-    so the few URLs that hold most captures (the first page of a paged API)
-    never gather in one task.
+    The newest is found from times and ids alone, combined map-side, so that a URL with most of the
+    captures never gathers in one task; bodies are then fetched for the chosen responses only.
     """
-    cands = json_responses(captures, source)
-    best = cands.groupBy("url").agg(F.max(F.struct("fetched_at", "response_id", "body")).alias("__b"))
-    return best.select(
-        "url",
-        F.col("__b.response_id").alias("response_id"),
-        F.col("__b.fetched_at").alias("fetched_at"),
-        F.col("__b.body").alias("response_body"),
-        content_hash(F.col("__b.body")).alias("content_sha256"),
-    )
+    newest = json_responses(captures, source).groupBy("url").agg(F.max(F.struct("fetched_at", "response_id")).alias("newest"))
+    return captures.join(newest.select("newest.response_id"), "response_id").select(
+        "url", "response_id", "fetched_at", F.col("body").alias("response_body"), content_hash(F.col("body")).alias("content_sha256"))
