@@ -256,9 +256,13 @@ MATCH_SET_CONTEXT = [
 MATCH_SET_COLUMNS = MATCH_SET_CONTEXT + FEATURE_COLUMNS + ["batting_first_won", "split"]
 
 
-def match_set(facts: DataFrame, **split_args) -> DataFrame:
-    """The wide modelling table: context, the ten features, the label and the split."""
-    feats = point_in_time_features(facts, match_probes(facts)).withColumnRenamed("probe_id", "match_id").drop("day")
+def match_set(facts: DataFrame, feats: DataFrame | None = None, **split_args) -> DataFrame:
+    """The wide modelling table: context, the ten features, the label and the split.
+
+    ``feats`` may hold the features of these matches (match_id and the feature columns) if they are known.
+    """
+    if feats is None:
+        feats = point_in_time_features(facts, match_probes(facts)).withColumnRenamed("probe_id", "match_id").drop("day")
     return (
         facts.join(feats, "match_id", "left")
         .withColumn("split", split_column(**split_args))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import explore as ex
 from matchlake.operators import features as feat
-from matchlake.operators import histories
+from matchlake.operators import drift, histories, lineups
 from matchlake.operators import metrics as mt
 from matchlake.operators import warehouse as wh
 from matchlake.functions.jsondoc import with_document
@@ -327,7 +327,7 @@ def check_accepted_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_temporal_consistency(spark: SparkSession, folder: str) -> DataFrame:
     facts = _facts(Tables(spark, folder))
-    return Q.check_temporal_consistency(warehouse.feature_tables(facts), facts)
+    return Q.check_temporal_consistency(warehouse.feature_tables(facts, warehouse.stored_features(facts)), facts)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,6 +354,21 @@ def squad_history(spark: SparkSession, folder: str) -> DataFrame:
     return histories.squad_history(t.silver_deliveries, t.silver_matches, t.team_lookup)
 
 
+def lineup_strength(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return lineups.lineup_strength(wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches), _facts(t), t.team_lookup)
+
+
+def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields of the landed match documents (exact repeats once) and of all successful JSON responses."""
+    t = Tables(spark, folder)
+    files = t.match_files.where(F.col("file_path").endswith(".json")).distinct() \
+        .select(F.lit("match").alias("kind"), F.col("raw_text").alias("text"), F.col("landed_at").alias("seen_at"))
+    pages = t.http_responses.where((F.col("status_code") == 200) & responses.says_json(F.col("headers"))) \
+        .select(F.col("source").alias("kind"), F.col("body").alias("text"), F.col("fetched_at").alias("seen_at"))
+    return drift.schema_drift(files.union(pages))
+
+
 def fixture_history(spark: SparkSession, folder: str) -> DataFrame:
     return histories.fixture_history(P.parse_fixtures(ingest.fixture_pages(Tables(spark, folder).http_responses)))
 

@@ -18,11 +18,15 @@ from matchlake.sources import store
 from matchlake.sources.tables import Tables
 
 
-def feature_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """The four feature views, each with the match date it was computed for (one feature pass)."""
-    all_features = feat.point_in_time_features(facts, feat.match_probes(facts)).select(
-        F.col("probe_id").alias("match_id"), F.col("day").alias("match_date"), *FEATURE_COLUMNS
-    ).join(facts.select("match_id", "team_home", "team_away"), "match_id")
+def stored_features(facts: DataFrame) -> DataFrame:
+    """All features of every match in one pass, with the match date that they were computed for."""
+    return materialize(feat.point_in_time_features(facts, feat.match_probes(facts)).select(
+        F.col("probe_id").alias("match_id"), F.col("day").alias("match_date"), *FEATURE_COLUMNS))
+
+
+def feature_tables(facts: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
+    """The four feature views, each with the match date it was computed for."""
+    all_features = features.join(facts.select("match_id", "team_home", "team_away"), "match_id")
     views = {
         "team_form": ["team_home", "team_away", "team_home_form_5", "team_away_form_5"],
         "head_to_head": ["h2h_matches_played", "team_home_h2h_wins", "team_home_h2h_win_rate"],
@@ -35,8 +39,8 @@ def feature_tables(facts: DataFrame) -> dict[str, DataFrame]:
 def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFrame]:
     """Every layer of the warehouse as DataFrames, keyed by table name.
 
-    With ``persist`` the shared layers are cached, so that the checks and the
-    writers read them once.
+    With ``persist`` the layers are stored first, so that several checks can
+    read each without computing it again.
     """
     def keep(df: DataFrame) -> DataFrame:
         return materialize(df) if persist else df
@@ -44,6 +48,7 @@ def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFr
     venues, aliases, _ = ingest.venue_refresh(t.http_responses, t.venue_aliases, None, run_time)
     fixtures = keep(ingest.fixture_refresh(t.http_responses, None, run_time))
     facts = materialize(wh.fact_matches(t.silver_matches, t.team_lookup))
+    features = stored_features(facts)
     teams = keep(wh.dim_teams(t.silver_matches, t.team_lookup))
     venues = keep(venues)
     layers = {
@@ -58,12 +63,12 @@ def build_layers(t: Tables, run_time, persist: bool = False) -> dict[str, DataFr
         "fact_ball_by_ball": wh.fact_ball_by_ball(t.silver_deliveries, t.silver_matches),
         "dim_teams": teams,
         "dim_venues": wh.dim_venues(venues),
-        "dim_players": wh.dim_players(t.silver_deliveries),
+        "dim_players": keep(wh.dim_players(t.silver_deliveries)),
         "upcoming_matches": wh.upcoming_matches(fixtures),
-        "match_set": keep(feat.match_set(facts)),
+        "match_set": keep(feat.match_set(facts, features.select("match_id", *FEATURE_COLUMNS))),
         "team_snapshot": wh.scd2_snapshot(t.team_history, teams, run_time),
     }
-    layers["__features"] = feature_tables(facts)
+    layers["__features"] = feature_tables(facts, features)
     layers |= layers["__features"]
     return layers
 
