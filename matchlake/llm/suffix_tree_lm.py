@@ -3,233 +3,203 @@
 The main tree predicts the next word of a text. Its states are contexts of up to two words that change
 the prediction: a context is kept if the distribution of what follows diverges enough from that of the
 context without its oldest word. Each word is scored in the longest kept context that ends before it,
-smoothed with the shorter ones. All words that aren't frequent are one symbol of this tree; which word it
-is follows from how often each occurs, and from a second tree that spells words letter by letter, so that
-words never seen before have a probability too.
+smoothed with the shorter ones. Below them all is a second tree, which spells words letter by letter, so
+that words never seen before have a probability too.
+
+Both trees grow with the training texts. They are tables with a row for each gram, that is a context and the
+symbol that follows it, and are never gathered in one place. The grams of the texts to score are in the tables
+too, counted as often as the training texts have them, so that every place of a text finds its probability
+by one join.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.common import ASCII_LOWER, as_bytes, map_batches, once_per_worker, small_batches, stored
 
 END = b""
-#: Symbols of the word tree: what stands before a text, and any word that isn't frequent. Frequent words follow.
-START, RARE = 0, 1
-#: Frequent words, which are symbols of their own, at most. A word seen once never is.
-HEAD_WORDS = 60_000
-#: A transition seen in less than one of so many symbols is left to the shorter context. This bounds a tree.
-MOST_TRANSITIONS = 4_000_000
+#: Stands before a text.
+START = 1
 #: Contexts are kept whose divergence, times their count, is at least so many nats.
 LEAST_GAIN = 8.0
+CACHED_WORDS = 500_000
+_HASH_SEED = 42  # that of Spark's xxhash64
 _FLUSH = 500_000
 _FLUSH_SYMBOLS = 4_000_000
 
 
-@dataclass(frozen=True)
-class Alphabet:
-    """Bits of a symbol, and for contexts of 1, 2, ... symbols, below which number all of them must be."""
-
-    bits: int
-    limits: tuple[int, ...]
-
-
-#: Symbols are numbered from the most frequent on, so only frequent words form contexts.
-WORDS = Alphabet(20, (8192, 512))
-LETTERS = Alphabet(8, (256, 256, 256, 256))
-
-
 def tokens(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, A to Z lower-cased."""
     return (text or b"").translate(ASCII_LOWER).split()
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each token occurs in all texts: word and n. The end of a text is the empty word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in as_bytes(batch.column(0)):
-                found.update(tokens(text))
-            found[END] += batch.num_rows
-            if len(found) > _FLUSH:
-                yield _counted(found)
-                found = Counter()
-        yield _counted(found)
-
-    small_batches(docs.sparkSession)
-    return docs.select("text").mapInArrow(count, "word binary, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _counted(found: Counter[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"word": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
-
-
-def text_symbols(texts: list[bytes | None], numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Texts as one array of symbols, each with a start and an end; how many each has; and all words."""
+def text_symbols(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts as one array of word hashes, each text after two starts and with an end; and how many each has."""
+    hashes = once_per_worker("word symbols", dict)
+    if len(hashes) > CACHED_WORDS:
+        hashes.clear()
     own = [tokens(text) for text in texts]
     words = [w for text in own for w in text]
+    for word in {END, *words}.difference(hashes):
+        hashes[word] = xxhash.xxh64_intdigest(word, _HASH_SEED)
     sizes = np.fromiter(map(len, own), np.int64, len(own))
-    plain = np.fromiter(map(numbers.get, words, repeat(RARE)), np.int64, len(words))
     ends = np.cumsum(sizes)
-    around = np.column_stack([ends - sizes, ends]).ravel()
-    return np.insert(plain, around, np.tile([START, numbers[END]], len(own))), sizes + 2, words
-
+    around = np.column_stack([ends - sizes, ends - sizes, ends]).ravel()
+    plain = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return np.insert(plain, around, np.tile(np.array([START, START, hashes[END]], np.uint64), len(own))), sizes + 3
 
-def word_letters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Words as one array of letters, each word between two spaces; and how many each has."""
-    line = b"".join([b" %b " % w for w in words])
-    return np.frombuffer(line, np.uint8).astype(np.int64), np.fromiter(map(len, words), np.int64, len(words)) + 2
 
+def word_letters(words: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Words as one array of letters, each word after four spaces and before one; and how many each has."""
+    line = b"".join([b"    %b " % w for w in words])
+    return np.frombuffer(line, np.uint8).astype(np.uint64), np.fromiter(map(len, words), np.int64, len(words)) + 5
 
-def contexts(symbols: np.ndarray, sizes: np.ndarray, kind: Alphabet) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each context length, from 0: the places that have such a context, and the context as a number.
 
-    The first symbol of a sequence is a context only. The oldest symbol of a context has the highest bits.
-    """
-    place = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    at = np.flatnonzero(place)
-    context = highest = np.zeros(len(at), np.int64)
-    yield at, context
-    for length, limit in enumerate(kind.limits, 1):
-        ok = place[at] >= length
-        at, context, highest = at[ok], context[ok], highest[ok]
-        oldest = symbols[at - length]
-        highest = np.maximum(highest, oldest)
-        ok = highest < limit
-        at, highest = at[ok], highest[ok]
-        context = context[ok] | (oldest[ok] << (kind.bits * (length - 1)))
-        yield at, context
+@dataclass(frozen=True)
+class Alphabet:
+    """How texts become symbols, and the length of the longest contexts; so many symbols at the start are context only."""
 
+    symbols: Callable[[list[bytes | None]], tuple[np.ndarray, np.ndarray]]
+    depth: int
 
-def transitions(symbols: np.ndarray, sizes: np.ndarray, kind: Alphabet) -> Iterator[pa.RecordBatch]:
-    """How often each symbol follows each context: length, code (the context, then the symbol) and n."""
-    for length, (at, context) in enumerate(contexts(symbols, sizes, kind)):
-        codes, n = np.unique((context << kind.bits) | symbols[at], return_counts=True)
-        yield pa.record_batch({"length": pa.array(np.full(len(codes), length, np.int32)), "code": pa.array(codes),
-                               "n": pa.array(n.astype(np.int64))})
 
+WORDS = Alphabet(text_symbols, 2)
+LETTERS = Alphabet(word_letters, 4)
 
-def _summed(found: DataFrame) -> DataFrame:
-    return found.groupBy("length", "code").agg(F.sum("n").alias("n"))
 
+def grams(symbols: np.ndarray, sizes: np.ndarray, depth: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each place after the first ``depth`` of a sequence, the symbol with the ``length`` ones before it.
 
-def word_transitions(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """Transitions between the words of all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    Returns 64-bit names of this gram, of its context (without the last symbol) and of the shorter gram
+    (without the first). A gram of one symbol is named by it, and has neither.
+    """
+    at = np.flatnonzero(np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= depth)
+    code, before = symbols, np.zeros(len(symbols), np.uint64)
+    shorter = before
+    for _ in range(length):
+        shorter, before = code, np.roll(code, 1)
+        code = before * np.uint64(0x9E3779B97F4A7C15) + symbols
+        code = (code ^ (code >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        code ^= code >> np.uint64(29)
+    return code[at], before[at], shorter[at]
+
+
+def gram_counts(texts: DataFrame, kind: Alphabet, length: int) -> DataFrame:
+    """All grams of ``texts`` (text and trains): code, context, shorter, and n, how often those that train have it."""
+    def counted(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        symbols, sizes, trains = map(np.concatenate, zip(*held, strict=True))
+        code, context, shorter = grams(symbols, sizes, kind.depth, length)
+        order = np.argsort(code)
+        ordered = code[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        n = np.add.reduceat(np.repeat(trains, sizes - kind.depth)[order], first)
+        picked = order[first]
+        return pa.record_batch({"code": code[picked].view(np.int64), "context": context[picked].view(np.int64),
+                                "shorter": shorter[picked].view(np.int64), "n": n})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for batch in batches:
-            held.append(text_symbols(as_bytes(batch.column(0)), shared.value)[:2])
-            if sum(len(s) for s, _ in held) >= _FLUSH_SYMBOLS:
-                yield from transitions(*map(np.concatenate, zip(*held, strict=True)), WORDS)
+            if batch.num_rows:
+                held.append((*kind.symbols(as_bytes(batch.column(0))), batch.column(1).to_numpy()))
+            if sum(len(x[0]) for x in held) >= _FLUSH_SYMBOLS:
+                yield counted(held)
                 held = []
         if held:
-            yield from transitions(*map(np.concatenate, zip(*held, strict=True)), WORDS)
+            yield counted(held)
+
+    small_batches(texts.sparkSession)
+    found = texts.select("text", F.col("trains").cast("long")).mapInArrow(count, "code long, context long, shorter long, n long")
+    return found.groupBy("code", "context", "shorter").agg(F.sum("n").alias("n"))
+
 
-    return _summed(docs.select("text").mapInArrow(count, "length int, code long, n long"))
+def _smoothed(total: Column, followers: Column) -> Column:
+    """log10 probability of a symbol seen n times in a context, from ``chance``, that in the shorter context."""
+    # Chances of long unseen words are too small for a floating-point number, so they stay logarithms.
+    return F.when(F.col("n") > 0, F.log10((F.col("n") + followers * F.pow(F.lit(10.0), "chance")) / (total + followers))) \
+        .otherwise(F.col("chance") + F.log10(followers / (total + followers)))
 
 
-def letter_transitions(words: DataFrame) -> DataFrame:
-    """Transitions between the letters of distinct words."""
+def single_symbols(counts: DataFrame) -> DataFrame:
+    """The tree's root, from code, n and chance (log10, before anything is counted): code, chance, expected and seen."""
+    total, followers = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    total_, followers_ = F.lit(float(total)), F.lit(float(max(1, followers)))
+    return counts.select("code", _smoothed(total_, followers_).alias("chance"),
+                         (F.col("n") / max(1, total)).alias("expected"), F.col("n").alias("seen"))
+
+
+def gram_chances(texts: DataFrame, kind: Alphabet, root: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """The longest grams of ``texts``: code, chance (log10 probability of the last symbol) and seen (its count).
+
+    Every context that the texts have is tested, from the shortest on; only those that pass change a chance.
+    """
+    level = root
+    for length in range(1, kind.depth + 1):
+        level = stored(gram_counts(texts, kind, length).join(level.withColumnRenamed("code", "shorter"), "shorter").drop("shorter"), "grams")
+        n, total = F.col("n"), F.col("total")
+        contexts = level.groupBy("context").agg(
+            F.sum("n").alias("total"), F.count_if(n > 0).alias("followers"),
+            F.sum(F.when(n > 0, n * F.log(n / F.col("expected"))).otherwise(0.0)).alias("gain"))
+        contexts = contexts.withColumn("kept", (total > 0) & (F.col("gain") - total * F.log(F.greatest(total, F.lit(1))) >= least_gain))
+        level = level.join(contexts.drop("gain"), "context").select(
+            "code", F.when(F.col("kept"), _smoothed(total, F.col("followers"))).otherwise(F.col("chance")).alias("chance"),
+            (n / F.greatest(total, F.lit(1))).alias("expected"), "seen")
+    return level.drop("expected")
+
+
+def score_sequences(texts: DataFrame, kind: Alphabet, chances: DataFrame) -> DataFrame:
+    """Sums over each row of ``texts`` (row, label, text): row, label, n_symbols, n_known, log_counts and score."""
+    def places(batch):
+        symbols, sizes = kind.symbols(as_bytes(batch.column(2)))
+        owner = pa.array(np.repeat(np.arange(len(sizes)), sizes - kind.depth))
+        return {"row": batch.column(0).take(owner), "label": batch.column(1).take(owner),
+                "code": grams(symbols, sizes, kind.depth, kind.depth)[0].view(np.int64)}
+
+    return map_batches(texts.select("row", "label", "text"), places, "row long, label long, code long").join(chances, "code") \
+        .groupBy("row", "label").agg(F.count("*").alias("n_symbols"), F.count_if(F.col("seen") > 0).alias("n_known"),
+                                     F.sum(F.log10(F.col("seen") + 1)).alias("log_counts"), F.sum("chance").alias("score"))
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Each word of ``texts`` (text and trains), and n, how often those that train have it. The end of a text is the empty word."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[bytes] = []
+        found: Counter[bytes] = Counter()
         for batch in batches:
-            held += batch.column(0).to_pylist()
-            if len(held) >= _FLUSH:
-                yield from transitions(*word_letters(held), LETTERS)
-                held = []
-        if held:
-            yield from transitions(*word_letters(held), LETTERS)
+            for text, trains in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                own = [*tokens(text), END]
+                if trains:
+                    found.update(own)
+                else:
+                    found.update(dict.fromkeys(set(own).difference(found), 0))
+            if len(found) > _FLUSH:
+                yield _counted(found)
+                found = Counter()
+        yield _counted(found)
 
-    return _summed(words.select("word").mapInArrow(count, "length int, code long, n long"))
+    small_batches(texts.sparkSession)
+    return texts.select("text", "trains").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def kept_transitions(counts: DataFrame, kind: Alphabet, least_gain: float = LEAST_GAIN, most: int = MOST_TRANSITIONS) -> pa.Table:
-    """The transitions of the contexts that pass the divergence test, and of the empty context.
+def _counted(found: Counter[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"word": pa.array(found.keys(), pa.binary()), "n": pa.array(found.values(), pa.int64())})
 
-    Columns: length, code, n, total (of the context) and followers (how many different ones it has). There
-    are at most ``most`` for each length, since each stands for at least that share of all symbols.
-    """
-    counts = stored(counts, "transitions").withColumn("context", F.expr(f"shiftright(code, {kind.bits})"))
-    n_symbols = counts.where("length = 0").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    totals = counts.groupBy("length", "context").agg(F.sum("n").alias("total"), F.count("*").alias("followers"))
-    often = stored(counts.where(F.col("n") * most >= n_symbols).join(totals, ["length", "context"]), "frequent-transitions")
-    # The context without its oldest symbol, followed by the same symbol.
-    shorter = F.expr(f"code & (shiftleft(1L, {kind.bits} * length) - 1)")
-    expected = often.select((F.col("length") + 1).alias("length"), F.col("code").alias("shorter"),
-                            (F.col("n") / F.col("total")).alias("expected"))
-    gains = often.where("length > 0").withColumn("shorter", shorter).join(expected, ["length", "shorter"]) \
-        .groupBy("length", "context").agg(F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("expected"))).alias("gain"))
-    kept = often.join(gains.where(F.col("gain") >= least_gain), ["length", "context"], "left_semi")
-    return kept.union(often.where("length = 0").select(kept.columns)).select("length", "code", "n", "total", "followers").toArrow()
-
-
-def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted number is in a sorted table, and whether it is there."""
-    if not len(table):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return at, table[at] == wanted
-
-
-@dataclass
-class SuffixTree:
-    """For each context length: transitions and their log10 probabilities, contexts and what they leave to shorter ones."""
-
-    kind: Alphabet
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
-    unseen: float
-
-    @classmethod
-    def build(cls, kept: pa.Table, kind: Alphabet, n_symbols: int) -> SuffixTree:
-        """From kept transitions, shortest contexts first, each smoothed with the states below it."""
-        length, code, n, total, followers = (kept.column(i).to_numpy() for i in range(5))
-        tree = cls(kind, [], -math.log10(n_symbols))
-        for level in range(len(kind.limits) + 1):
-            own = np.flatnonzero(length == level)
-            own = own[np.argsort(code[own])]
-            codes, all_, kinds = code[own], total[own], followers[own]
-            context = codes >> kind.bits
-            below = [(np.arange(len(own)), context & ((1 << kind.bits * short) - 1)) for short in range(level)]
-            lower = 10 ** tree._chances(codes & ((1 << kind.bits) - 1), below)
-            states, first = np.unique(context, return_index=True)
-            sums = np.add.reduceat(n[own], first) if len(own) else np.zeros(0)
-            left = (all_[first] - sums + kinds[first]) / (all_[first] + kinds[first])
-            tree.levels.append((codes, np.log10((n[own] + kinds * lower) / (all_ + kinds)), states, np.log10(left)))
-        return tree
-
-    def _chances(self, symbols: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """log10 probabilities of symbols, given the places that have a context of each length, and it."""
-        out, todo = np.zeros(len(symbols)), np.ones(len(symbols), bool)
-        for (at, context), (codes, logs, states, left) in reversed(list(zip(found, self.levels, strict=False))):
-            at, context = at[todo[at]], context[todo[at]]
-            where, there = _find(codes, (context << self.kind.bits) | symbols[at])
-            out[at[there]] += logs[where[there]]
-            todo[at[there]] = False
-            at, context = at[~there], context[~there]
-            where, there = _find(states, context)
-            out[at[there]] += left[where[there]]
-        out[todo] += self.unseen
-        return out
-
-    def score(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol after those before it; 0 for the first of each sequence."""
-        out = self._chances(symbols, list(contexts(symbols, sizes, self.kind)))
-        out[np.cumsum(sizes) - sizes] = 0
-        return out
+
+def spelled_words(words: DataFrame) -> DataFrame:
+    """Words (word and n) with their log10 probability by letters: code, n and chance. Those with n > 0 train, each once."""
+    texts = words.select(F.xxhash64("word").alias("row"), F.col("n").alias("label"), F.col("word").alias("text"), (F.col("n") > 0).alias("trains"))
+    root = single_symbols(gram_counts(texts, LETTERS, 0).withColumn("chance", F.lit(-math.log10(256))))
+    return score_sequences(texts, LETTERS, gram_chances(texts, LETTERS, root)) \
+        .select(F.col("row").alias("code"), F.col("label").alias("n"), F.col("score").alias("chance"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -239,60 +209,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     training texts have), train_tokens, base_score (log10 probability by add-one word counts) and score
     (that of the trees). Null texts count as empty and have the end only. With no training text, all letters
     are equally likely. Other columns are ignored.
-
-    The counts of frequent words go to every task; the other words of each text are joined with theirs.
     """
-    counts = stored(word_counts(training), "word-counts")
-    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    is_end = F.col("word") == F.lit(END)
-    frequent = counts.where(~is_end & (F.col("n") > 1)).orderBy(F.desc("n"), "word").limit(HEAD_WORDS) \
-        .union(counts.where(is_end)).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).to_pydict()
-    numbers = {w: i for i, w in enumerate(frequent["word"], RARE + 1)}
-    numbers.setdefault(END, RARE + 1 + len(numbers))
-    head_logs = np.zeros(RARE + 1 + len(numbers))
-    head_logs[RARE + 1 : RARE + 1 + len(frequent["n"])] = np.log10(np.array(frequent["n"], float) + 1)
-    known_end = END in frequent["word"]
-    words_tree = SuffixTree.build(kept_transitions(word_transitions(training, numbers), WORDS), WORDS, len(head_logs))
-    letters = letter_transitions(counts.where(~is_end))
-    letters_tree = SuffixTree.build(kept_transitions(letters, LETTERS), LETTERS, 256)
-    shared = docs.sparkSession.sparkContext.broadcast((words_tree, letters_tree, numbers, head_logs))
-    key = uuid.uuid4().hex
-
-    def score(batch):
-        by_word, by_letter, known, logs = once_per_worker(key, lambda: shared.value)
-        symbols, sizes, words = text_symbols(as_bytes(batch.column(1)), known)
-        starts = np.cumsum(sizes) - sizes
-        rare = symbols == RARE
-        others = [words[i] for i in np.flatnonzero(np.delete(rare, np.concatenate([starts, starts + sizes - 1]))).tolist()]
-        distinct = sorted(set(others))
-        spelled = {}
-        if distinct:
-            letters_, lengths = word_letters(distinct)
-            chances = np.add.reduceat(by_letter.score(letters_, lengths), np.cumsum(lengths) - lengths)
-            spelled = dict(zip(distinct, chances.tolist(), strict=True))
-        n_rare = np.add.reduceat(rare.astype(np.int64), starts)
-        ends = pa.array(np.concatenate([[0], np.cumsum(n_rare)]), pa.int32())
-        pairs = pa.StructArray.from_arrays([pa.array(others, pa.binary()), pa.array([spelled[w] for w in others], pa.float32())],
-                                           ["word", "spelled"])
-        return {"doc_id": batch.column(0), "n_tokens": sizes - 1, "n_known": sizes - 1 - n_rare - (not known_end),
-                "log_counts": np.add.reduceat(logs[symbols], starts),
-                "score": np.add.reduceat(by_word.score(symbols, sizes), starts), "others": pa.ListArray.from_arrays(ends, pairs)}
-
-    scored = map_batches(docs.select("doc_id", "text"), score, "doc_id long, n_tokens long, n_known long, log_counts double, "
-                         "score double, others array<struct<word: binary, spelled: float>>")
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "tree-scores")
-    # A word that isn't frequent: its share of all such words, smoothed with how it is spelled.
-    n_frequent = sum(frequent["n"])
-    rare_tokens, rare_words = n_tokens - n_frequent, max(1, n_words - len(frequent["n"]))
-    n = F.coalesce("n", F.lit(0))
-    chance = F.log10((n + rare_words * F.pow(F.lit(10.0), "spelled")) / (rare_tokens + rare_words))
-    rare = scored.select("row", F.explode("others").alias("other")).select("row", "other.*").join(counts.hint("merge"), "word", "left") \
-        .groupBy("row").agg(F.count("n").alias("rare_known"), F.sum(F.log10(n + 1)).alias("rare_logs"),
-                            F.sum(F.when(n > 0, chance).otherwise(F.col("spelled") + math.log10(rare_words / (rare_tokens + rare_words))))
-                            .alias("rare_score"))
-    zero = F.lit(0)
-    return scored.drop("others").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.coalesce("rare_logs", zero) - F.col("n_tokens") * math.log10(n_tokens + n_words + 1)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))
+    texts = docs.select("text", F.lit(False).alias("trains")).union(training.select("text", F.lit(True)))
+    counts = stored(word_counts(texts), "word-counts")
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    chances = gram_chances(texts, WORDS, single_symbols(stored(spelled_words(counts), "spelled-words")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("label"), "text")
+    return score_sequences(rows, WORDS, chances).select(
+        F.col("label").alias("doc_id"), F.col("n_symbols").alias("n_tokens"), "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_symbols") * math.log10(n_tokens + n_words + 1)).alias("base_score"), "score")

@@ -21,7 +21,7 @@ from matchlake.llm.hilbert_shards import hilbert_index, hilbert_shards, name_cla
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import PieceModel, decode_texts, encode_texts
 from matchlake.llm.suffix_dedup import SuffixFamily, remove_repeated_passages
-from matchlake.llm.suffix_tree_lm import LETTERS, SuffixTree, kept_transitions, letter_transitions, score_texts, word_letters
+from matchlake.llm.suffix_tree_lm import LETTERS, gram_chances, gram_counts, grams, score_sequences, score_texts, single_symbols, word_letters
 from matchlake.llm.warc import read_archives, read_records, record_member, write_archives
 from matchlake.session import scratch_path
 
@@ -266,16 +266,21 @@ def test_language_id_on_held_out_texts(spark):
 
 
 def test_suffix_tree_is_a_distribution(spark):
-    words = spark.createDataFrame([(w.encode(),) for w in ["abab", "abba", "baba", "ab", "cab", "abc"] * 20], "word binary")
-    kept = kept_transitions(letter_transitions(words), LETTERS)
-    assert set(kept.column("length").to_pylist()) > {0, 1}
-    tree = SuffixTree.build(kept, LETTERS, 256)
-    for context in (b" ", b" a", b" ab", b" zab", b" abab", b"zz"):
-        lines = np.array([[*context, x] for x in range(256)])
-        scores = tree.score(lines.ravel(), np.full(256, len(context) + 1)).reshape(256, -1)
-        assert (10 ** scores[:, -1]).sum() == pytest.approx(1)
-    score = {w: tree.score(*word_letters([w])).sum() for w in (b"abab", b"bbbb", b"xyz")}
-    assert score[b"abab"] > score[b"bbbb"] > score[b"xyz"]
+    words = [w.encode() for w in ["abab", "abba", "baba", "ab", "cab", "abc"] * 20]
+    lines = [context + bytes([x]) for context in (b"", b"a", b"ab", b"zab", b"abab", b"zz") for x in range(256)]
+    texts = spark.createDataFrame([(w, True) for w in words] + [(w, False) for w in [*lines, b"bbbb", b"xyz"]], "text binary, trains boolean")
+    root = single_symbols(gram_counts(texts, LETTERS, 0).withColumn("chance", F.lit(-np.log10(256))))
+    chances = {least: {r.code: r.chance for r in gram_chances(texts, LETTERS, root, least).collect()} for least in (8.0, 1e9)}
+    assert chances[8.0] != chances[1e9]
+    # The last letter of each line, which the space after it follows.
+    symbols, sizes = word_letters(lines)
+    last = grams(symbols, sizes, 4, 4)[0].view(np.int64)[np.cumsum(sizes - 4) - 2].reshape(-1, 256)
+    for found in chances.values():
+        for codes in last.tolist():
+            assert sum(10 ** found[c] for c in codes) == pytest.approx(1)
+    words = spark.createDataFrame([(1, 0, b"abab"), (2, 0, b"bbbb"), (3, 0, b"xyz")], "row long, label long, text binary")
+    score = {r.row: r.score for r in score_sequences(words, LETTERS, gram_chances(texts, LETTERS, root)).collect()}
+    assert score[1] > score[2] > score[3]
 
 
 def test_word_contexts_change_scores(spark):
@@ -287,6 +292,26 @@ def test_word_contexts_change_scores(spark):
     assert found[40].score > found[41].score + 1
 
 
+def test_rare_contexts_of_a_large_corpus_count(spark):
+    # Among 4.5 million words, each of these pairs stands once.
+    filler = spark.range(450).select("id", F.expr("repeat('tick tock ', 5000)").alias("text"))
+    rare = spark.createDataFrame([(1000, "left one tick right two tick one tick two tick left tick right")], "id long, text string")
+    docs = spark.createDataFrame([(1, "left one"), (2, "left two")], "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, filler.union(rare)).collect()}
+    assert found[1].base_score == pytest.approx(found[2].base_score)
+    assert found[1].score > found[2].score + 1
+
+
+def test_contexts_of_all_words_count(spark):
+    # Ten thousand words are more frequent than "left" and "right", which still tell what follows.
+    common = " ".join(f"w{k}" for k in range(10_000))
+    rows = [(k, common) for k in range(12)] + [(20, "left one " * 9 + "right two " * 9), (21, "left one"), (22, "left two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 21")).collect()}
+    assert found[21].base_score == pytest.approx(found[22].base_score)
+    assert found[21].score > found[22].score + 1
+
+
 def test_language_model_scores(docs):
     from math import log10
 
