@@ -78,7 +78,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a suffix tree learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 7 = 2"
-    return score_texts(docs, docs.where(f"NOT ({held_out})")).select(
+    return score_texts(docs, F.expr(f"NOT ({held_out})")).select(
         "doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -180,7 +180,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 if trains:
                     found.update(own)
                 else:
-                    found.update(dict.fromkeys(set(own).difference(found), 0))
+                    found.update({w: 0 for w in own if w not in found})
             if len(found) > _FLUSH:
                 yield _counted(found)
                 found = Counter()
@@ -202,15 +202,21 @@ def spelled_words(words: DataFrame) -> DataFrame:
         .select(F.col("row").alias("code"), F.col("label").alias("n"), F.col("score").alias("chance"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score whole texts with trees learned from ``training`` (a column text), beside a word-count baseline.
+def score_texts(docs: DataFrame, training: DataFrame | Column) -> DataFrame:
+    """Score whole texts with trees learned from ``training``, beside a word-count baseline.
+
+    ``training`` has a column text, or is a condition: the rows of ``docs`` that meet it then train, and are
+    counted in the same pass.
 
     Returns one row per row of ``docs``: doc_id, n_tokens (words and one end), n_known (tokens that the
     training texts have), train_tokens, base_score (log10 probability by add-one word counts) and score
     (that of the trees). Null texts count as empty and have the end only. With no training text, all letters
     are equally likely. Other columns are ignored.
     """
-    texts = docs.select("text", F.lit(False).alias("trains")).union(training.select("text", F.lit(True)))
+    if isinstance(training, Column):
+        texts = docs.select("text", F.coalesce(training, F.lit(False)).alias("trains"))
+    else:
+        texts = docs.select("text", F.lit(False).alias("trains")).union(training.select("text", F.lit(True)))
     counts = stored(word_counts(texts), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     chances = gram_chances(texts, WORDS, single_symbols(stored(spelled_words(counts), "spelled-words")))
