@@ -19,6 +19,7 @@ from heapq import merge
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ LENGTH = 400
 #: Texts are read in pieces with so many starting points.
 PIECE = 1 << 16
 BATCH_SUFFIXES = 50_000
+#: Rows of segments that one landmark may bring to a task. The strings of others are compared by digest.
+MOST_SEGMENTS = 1000
 _STEP = 0x9E3779B97F4A7C15
 _UNSTEP = pow(_STEP, -1, 1 << 64)
 
@@ -147,7 +150,30 @@ def _repeated_runs(segments: dict[bytes, int], length: int) -> Iterator[tuple[by
             yield segment, start, end - 1 + length
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def by_crowding(segments: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The segments of landmarks that have up to ``most`` rows, and all others."""
+    crowded = F.broadcast(segments.groupBy("landmark").count().where(F.col("count") > most))
+    return segments.join(crowded, "landmark", "left_anti"), segments.join(crowded, "landmark", "left_semi")
+
+
+def _equal_strings(segments: DataFrame, length: int) -> DataFrame:
+    """Every string in the segments that occurs more than once in them, as a span: doc_id, start and end."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for segment, ids, starts in zip(*(batch.column(c).to_pylist() for c in ("segment", "doc_ids", "starts")), strict=True):
+                own = [xxhash.xxh128_digest(segment[k : k + length]) for k in range(len(segment) - length + 1)]
+                for first in range(0, len(ids), 1000):
+                    some = np.array(starts[first : first + 1000], np.int64)
+                    yield pa.record_batch({"digest": pa.array(own * len(some), pa.binary()),
+                                           "doc_id": np.repeat(np.array(ids[first : first + 1000], np.int64), len(own)),
+                                           "start": (some[:, None] + np.arange(len(own))).ravel()})
+
+    found = segments.mapInArrow(strings, "digest binary, doc_id long, start long")
+    several = found.groupBy("digest").count().where("count > 1")
+    return found.join(several.hint("merge"), "digest", "left_semi").select("doc_id", "start", (F.col("start") + length).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, most_segments: int = MOST_SEGMENTS) -> DataFrame:
     """Spans of text covered by strings of ``length`` bytes that start anywhere else too: doc_id, start and end.
 
     Spans of a document may overlap.
@@ -176,6 +202,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     segments = map_batches(docs.join(wanted.hint("merge"), "doc_id").select("doc_id", "text", "tokens"), cut,
                            "landmark long, segment binary, doc_ids array<long>, starts array<long>")
+    few, crowded = by_crowding(stored(segments, "segments"), most_segments)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         landmark, held = None, {}
@@ -198,7 +225,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         table = np.array(rows, np.int64).reshape(-1, 3)
         return pa.record_batch({"doc_id": table[:, 0], "start": table[:, 1], "end": table[:, 2]})
 
-    return segments.repartition("landmark").sortWithinPartitions("landmark").mapInArrow(compare, "doc_id long, start long, end long")
+    return few.repartition("landmark").sortWithinPartitions("landmark").mapInArrow(compare, "doc_id long, start long, end long") \
+        .union(_equal_strings(crowded, length))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:

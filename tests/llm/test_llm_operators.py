@@ -20,7 +20,7 @@ from matchlake.llm.exact_dedup import exact_duplicates
 from matchlake.llm.hilbert_shards import hilbert_index, hilbert_shards, name_class, size_class
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import PieceModel, decode_texts, encode_texts
-from matchlake.llm.suffix_dedup import SuffixFamily, remove_repeated_passages
+from matchlake.llm.suffix_dedup import SuffixFamily, by_crowding, remove_repeated_passages, repeated_spans
 from matchlake.llm.suffix_tree_lm import LETTERS, gram_chances, gram_counts, grams, score_sequences, score_texts, single_symbols, word_letters
 from matchlake.llm.warc import read_archives, read_records, record_member, write_archives
 from matchlake.session import scratch_path
@@ -137,6 +137,20 @@ def test_repeated_passages(docs):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_passage_in_very_many_texts(spark):
+    # A shared header with other text after it, which some pairs of texts also have in common.
+    texts = {k: prose(50, 12) + prose(100 + k // (2 if k < 20 else 1), 30) for k in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    strings = Counter(t.encode()[i : i + 60] for t in texts.values() for i in range(len(t.encode()) - 59))
+    covered = {(k, b) for k, t in texts.items() for i in range(len(t.encode()) - 59) if strings[t.encode()[i : i + 60]] > 1 for b in range(i, i + 60)}
+    for most in (3, 1000):
+        spans = repeated_spans(docs, 60, most).collect()
+        assert {(r.doc_id, b) for r in spans for b in range(r.start, r.end)} == covered
+    segments = spark.createDataFrame([(1,)] * 5 + [(2,)] * 3, "landmark long")
+    few, crowded = by_crowding(segments, 3)
+    assert ({r.landmark for r in few.collect()}, crowded.count()) == ({2}, 5)
+
+
 def test_suffix_family_merges_levels():
     draw = random.Random(5)
     family, segments = SuffixFamily(4), []
