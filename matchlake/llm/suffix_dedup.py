@@ -169,7 +169,8 @@ def _equal_strings(segments: DataFrame, length: int) -> DataFrame:
                                            "start": (some[:, None] + np.arange(len(own))).ravel()})
 
     found = segments.mapInArrow(strings, "digest binary, doc_id long, start long")
-    several = found.groupBy("digest").count().where("count > 1")
+    # Stored, so that Spark can split the join where very many texts have the same string.
+    several = stored(found.groupBy("digest").count().where("count > 1").select("digest"), "repeated-strings")
     return found.join(several.hint("merge"), "digest", "left_semi").select("doc_id", "start", (F.col("start") + length).alias("end"))
 
 
