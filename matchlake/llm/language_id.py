@@ -138,11 +138,18 @@ class ByteNetwork:
                                       / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
 
+def evenly_spaced(words: list[bytes], most: int) -> list[bytes]:
+    """Up to ``most`` of the words, from the first to the last."""
+    if len(words) <= most:
+        return words
+    return [words[i * (len(words) - 1) // max(1, most - 1)] for i in range(most)]
+
+
 def train_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, words_each: int = 40) -> ByteNetwork:
     """Train on ``docs`` (doc_id, text, lang), at most ``per_language`` documents of each language.
 
     They are chosen by a hash of doc_id, which bounds what reaches the driver, and give up to ``words_each``
-    words spread over the whole text. Rows without text or lang teach nothing; without any, the network
+    words, evenly spaced among its distinct words in byte order. Rows without text or lang teach nothing; without any, the network
     knows no language.
     """
     own = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
@@ -156,7 +163,7 @@ def train_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, word
 
     def sample(batch):
         picked = [sorted(set(words_of(t))) for t in as_bytes(batch.column(1))]
-        return {"lang": batch.column(2), "doc_id": batch.column(0), "words": [w[:: max(1, len(w) // words_each)][:words_each] for w in picked]}
+        return {"lang": batch.column(2), "doc_id": batch.column(0), "words": [evenly_spaced(w, words_each) for w in picked]}
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     rows = map_batches(texts.select("doc_id", "text", "lang"), sample, "lang string, doc_id long, words array<binary>") \

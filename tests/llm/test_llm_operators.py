@@ -266,6 +266,13 @@ def test_network_gradient():
         assert grads[name][at] == pytest.approx((ends[0] - ends[1]) / 2e-4, rel=1e-3, abs=1e-9)
 
 
+def test_training_words_reach_the_last():
+    words = [b"%02d" % k for k in range(79)]
+    picked = language_id.evenly_spaced(words, 40)
+    assert len(set(picked)) == 40 and (picked[0], picked[-1]) == (words[0], words[-1])
+    assert language_id.evenly_spaced(words[:40], 40) == words[:40]
+
+
 def test_language_id_on_held_out_texts(spark):
     stems = {"en": ["the", "ing", "th", "ow"], "de": ["sch", "ung", "ei", "ß"], "fr": ["eau", "ou", "ç", "tre"]}
     draw = random.Random(4)
