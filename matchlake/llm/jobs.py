@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlake.llm.circulant_minhash import near_duplicates
+from matchlake.llm.collocations import collocations
 from matchlake.llm.common import read_table
 from matchlake.llm.decontamination import contamination
 from matchlake.llm.exact_dedup import exact_duplicates
@@ -14,6 +16,7 @@ from matchlake.llm.hilbert_shards import hilbert_shards, name_class, size_class
 from matchlake.llm.language_id import identify_languages, train_network
 from matchlake.llm.ngram_join import similar_groups
 from matchlake.llm.sentencepiece_codec import decode_texts, encode_texts
+from matchlake.llm.source_divergence import source_divergence
 from matchlake.llm.suffix_dedup import remove_repeated_passages
 from matchlake.llm.suffix_tree_lm import score_texts
 from matchlake.llm.toxicity import fit_on, score_toxicity
@@ -92,3 +95,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur anywhere else."""
     return remove_repeated_passages(read_table(spark, folder, "documents")).drop("removed")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most exclusively."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def compared_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles, and which document of each stays."""
+    return near_duplicates(read_table(spark, folder, "documents"), n_words=5, percent=85)
