@@ -3,8 +3,8 @@
 Rows carry ``match_id``, ``split``, ``label`` (0/1) and ``features``
 (``array<double>``, NULL meaning missing). The fitted state that reaches the
 driver is model parameters only: the category vocabulary, per-position
-scaling statistics and calibrator coefficients; Spark ML keeps the fitted
-linear and tree models.
+scaling statistics, calibrator coefficients and trees; Spark ML keeps the
+fitted linear models.
 """
 
 from __future__ import annotations
@@ -12,18 +12,18 @@ from __future__ import annotations
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchlake.operators.boosting import Boosting, Ensemble, fit_ensembles
 from matchlake.schemas import FEATURE_COLUMNS
 
 CATEGORICAL = ["team_home", "team_away", "venue"]
-MISSING_MARK = -1.0  # stands for a missing input in tree models; every feature is non-negative
 
 
 # Design matrix ---------------------------------------------------------------------
@@ -217,11 +217,8 @@ def _for_training(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance").persist()
 
 
-def _vec(rows: DataFrame, fill: float | None = None, source: str = "features") -> DataFrame:
-    f = F.col(source)
-    if fill is not None:
-        f = F.transform(f, lambda x: F.coalesce(x, F.lit(fill)))
-    return rows.withColumn("__vec", array_to_vector(f))
+def _vec(rows: DataFrame, source: str = "features") -> DataFrame:
+    return rows.withColumn("__vec", array_to_vector(source))
 
 
 class LogisticScorer(Scorer):
@@ -265,42 +262,30 @@ class TreeSettings:
     max_depth: int = 3
     learning_rate: float = 0.05
     min_child_weight: int = 1
-    seed: int = 42
+
+
+    def boosting(self, left_out: int | None = None) -> Boosting:
+        return Boosting(self.n_estimators, self.max_depth, self.learning_rate, self.min_child_weight, left_out)
 
 
 class TreeScorer(Scorer):
     kind = "boosted_trees"
 
-    def __init__(self, model, settings: TreeSettings):
+    def __init__(self, model: Ensemble, settings: TreeSettings):
         self.model = model
         self.settings = settings
 
     def score(self, rows: DataFrame) -> DataFrame:
-        out = self.model.transform(_vec(rows, MISSING_MARK))
-        p = vector_to_array("__prob")[1]
-        return out.withColumn("p", p).withColumn("margin", vector_to_array("__raw")[1]).drop(
-            "__vec", "__prob", "__raw", "__pred"
-        )
+        return rows.withColumn("margin", self.model.margin(F.col("features"))[0]).withColumn("p", _chance(F.col("margin")))
 
 
-def fit_trees(train: DataFrame, settings: TreeSettings = TreeSettings()) -> TreeScorer:
-    """Gradient-boosted trees on log loss.
+def _chance(margin: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
-    Missing inputs become -1, below every real value, so a split can send
-    them their own way. A minimum child weight w (a bound on the Hessian sum,
-    at most 0.25 per row) is approximated by at least 4*w rows per child.
-    """
-    gbt = GBTClassifier(
-        featuresCol="__vec", labelCol="label", lossType="logistic", maxIter=settings.n_estimators,
-        maxDepth=settings.max_depth, stepSize=settings.learning_rate,
-        minInstancesPerNode=4 * settings.min_child_weight, seed=settings.seed, subsamplingRate=1.0,
-        predictionCol="__pred",
-    )
-    gbt.setProbabilityCol("__prob").setRawPredictionCol("__raw")
-    data = _for_training(_vec(train, MISSING_MARK).select("__vec", F.col("label").cast("double").alias("label")))
-    model = gbt.fit(data)
-    data.unpersist()
-    return TreeScorer(model, settings)
+
+def fit_trees(train: DataFrame, settings: TreeSettings = TreeSettings()) -> TreeScorer:
+    """Gradient-boosted trees on log loss, which learn where rows without a value go."""
+    return TreeScorer(fit_ensembles(train.select("label", "features"), [settings.boosting()])[0], settings)
 
 
 # Calibration ---------------------------------------------------------------------------
@@ -431,22 +416,14 @@ class CalibratedModel:
         return out.withColumn("p", mean).drop(*[f"__c{i}" for i in range(len(self.members))])
 
 
-def _fit_base(kind: str, train: DataFrame, settings: TreeSettings | None) -> Scorer:
-    if kind == "logistic":
-        return fit_logistic(train)
-    if kind == "boosted_trees":
-        return fit_trees(train, settings or TreeSettings())
-    raise ValueError(kind)
-
-
 def fit_calibrated(
     train: DataFrame, kind: str, method: str = "sigmoid", settings: TreeSettings | None = None, parallel: bool = True,
 ) -> CalibratedModel:
     """Fit the base model on two folds and a calibrator on the third, for each fold.
 
     ``train`` needs ``match_id``, ``match_date``, ``label`` and ``features``.
-    The fold fits are independent Spark jobs and run concurrently. Small
-    training sets degrade gracefully: a fold with nothing to hold out or
+    The trees of all folds are fitted together; other fits and the calibrators
+    are independent Spark jobs and run concurrently. Small training sets degrade gracefully: a fold with nothing to hold out or
     nothing to fit on is skipped; fit rows of a single class give a constant
     base model; with no usable fold at all, one uncalibrated base model is
     fitted on all rows.
@@ -458,18 +435,30 @@ def fit_calibrated(
         raise NoTrainingRows("no training rows")
     f = "margin" if kind == "logistic" else "p"
 
-    def base_for(rows: DataFrame, classes: dict[int, int]) -> Scorer:
-        if len([c for c, n in classes.items() if n > 0]) < 2:
-            total = sum(classes.values())
-            return PriorScorer(classes.get(1, 0) / total)
-        return _fit_base(kind, rows, settings)
+    settings = settings or TreeSettings()
+
+    def classes_without(k: int | None) -> dict[int, int]:
+        return {c: sum(n for (fo, cl), n in counts.items() if fo != k and cl == c) for c in (0, 1)}
+
+    two_classes = [k for k in (*range(N_FOLDS), None) if all(classes_without(k).values())]
+    trees: dict[int | None, Ensemble] = {}
+    if kind == "boosted_trees" and two_classes:
+        wanted = [k for k in two_classes if k is not None] or two_classes
+        trees = dict(zip(wanted, fit_ensembles(folded, [settings.boosting(k) for k in wanted]), strict=True))
+
+    def base_for(k: int | None) -> Scorer:
+        classes = classes_without(k)
+        if k not in two_classes:
+            return PriorScorer(classes[1] / sum(classes.values()))
+        if kind == "boosted_trees":
+            return TreeScorer(trees[k], settings)
+        return fit_logistic(folded if k is None else folded.filter(F.col("fold") != k))
 
     def one(k: int):
-        fit_classes = {c: sum(n for (fo, cl), n in counts.items() if fo != k and cl == c) for c in (0, 1)}
         held = sum(n for (fo, _), n in counts.items() if fo == k)
-        if held == 0 or sum(fit_classes.values()) == 0:
+        if held == 0 or sum(classes_without(k).values()) == 0:
             return None
-        scorer = base_for(folded.filter(F.col("fold") != k), fit_classes)
+        scorer = base_for(k)
         scored = scorer.score(folded.filter(F.col("fold") == k))
         cal = fit_sigmoid(scored, f) if method == "sigmoid" else fit_isotonic(scored, f)
         return scorer, cal
@@ -480,9 +469,7 @@ def fit_calibrated(
     else:
         members = [m for m in (one(k) for k in range(N_FOLDS)) if m is not None]
     if not members:
-        classes = {c: sum(n for (_, cl), n in counts.items() if cl == c) for c in (0, 1)}
-        scorer = base_for(folded, classes)
-        members = [(scorer, IdentityCalibrator())]
+        members = [(base_for(None), IdentityCalibrator())]
         folded.unpersist()
         return CalibratedModel(kind, "identity", members)
     folded.unpersist()
@@ -502,30 +489,28 @@ def tree_grid() -> list[TreeSettings]:
     ]
 
 
-def grid_search(spark: SparkSession, train: DataFrame, val: DataFrame, grid=None, top: int = 10,
-                workers: int = 8) -> tuple[DataFrame, TreeSettings]:
+def grid_search(spark: SparkSession, train: DataFrame, val: DataFrame, grid=None, top: int = 10) -> tuple[DataFrame, TreeSettings]:
     """Fit every setting on ``train``, rank by validation Brier score (ties keep grid order).
 
-    Fits are independent Spark jobs and run concurrently. Returns the ten best
-    as a DataFrame and the best setting as a value for later jobs.
+    Settings that differ in their number of trees only share one fit, whose scores are taken after each of
+    those numbers. Returns the ten best as a DataFrame and the best setting as a value for later jobs.
     """
     grid = grid or tree_grid()
     schema = ("rank int, grid_index int, n_estimators int, max_depth int, learning_rate double, "
               "min_child_weight int, val_brier double")
     if len({r[0] for r in train.select("label").distinct().collect()}) < 2:
         raise NoTrainingRows("the grid needs training rows of both classes")
-    train = train.persist()
-    val = val.persist()
-
-    def one(i: int):
-        scorer = fit_trees(train, grid[i])
-        brier = scorer.score(val).agg(F.avg((F.col("p") - F.col("label")) ** 2)).first()[0]
-        return i, brier
-
-    with ThreadPoolExecutor(max_workers=min(workers, len(grid))) as pool:
-        results = list(pool.map(one, range(len(grid))))
-    train.unpersist()
-    val.unpersist()
+    stages: dict[TreeSettings, list[int]] = {}
+    for s in grid:
+        stages.setdefault(replace(s, n_estimators=0), []).append(s.n_estimators)
+    fits = [replace(s, n_estimators=max(counts)) for s, counts in stages.items()]
+    models = fit_ensembles(train.select("label", "features"), [s.boosting() for s in fits])
+    scored = val.select("label", *(m.margin(F.col("features"), tuple(counts)).alias(f"m{i}")
+                                   for i, (m, counts) in enumerate(zip(models, stages.values(), strict=True))))
+    briers = scored.agg(*(F.avg((_chance(F.col(f"m{i}")[j]) - F.col("label")) ** 2)
+                          for i, counts in enumerate(stages.values()) for j in range(len(counts)))).first()
+    found = dict(zip(((s, n) for s, counts in stages.items() for n in counts), briers, strict=True))
+    results = [(i, found[replace(s, n_estimators=0), s.n_estimators]) for i, s in enumerate(grid)]
     order = sorted(results, key=lambda r: (math.inf if r[1] is None else r[1], r[0]))
     rows = [
         (rank + 1, i, grid[i].n_estimators, grid[i].max_depth, grid[i].learning_rate, grid[i].min_child_weight, b)

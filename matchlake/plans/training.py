@@ -3,7 +3,7 @@
 Each job starts from the match set (the wide modelling table), encodes it
 with the training vocabulary, fits on split 'train' and reports metrics per
 split. Models are saved with Spark ML persistence plus a small JSON
-description (vocabulary, scaling statistics, calibrator coefficients).
+description (vocabulary, scaling statistics, trees, calibrator coefficients).
 """
 
 from __future__ import annotations
@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators import metrics as mt
 from matchlake.operators import modeling as M
+from matchlake.operators.boosting import Ensemble
 from matchlake.operators.serving import confidence_band
 from matchlake.schemas import FEATURE_COLUMNS
 from matchlake.session import materialize
@@ -97,12 +98,12 @@ def save_model(spark: SparkSession, model: M.CalibratedModel, spec: M.DesignSpec
         entry = {"kind": scorer.kind}
         if isinstance(scorer, M.PriorScorer):
             entry["rate"] = scorer.rate
-        else:
-            scorer.model.write().overwrite().save(f"{path}/member-{i}/base")
         if isinstance(scorer, M.LogisticScorer):
+            scorer.model.write().overwrite().save(f"{path}/member-{i}/base")
             entry["scaler"] = json.loads(scorer.scaler.to_json())
         if isinstance(scorer, M.TreeScorer):
             entry["settings"] = scorer.settings.__dict__
+            entry["trees"] = scorer.model.to_json()
         if isinstance(cal, M.SigmoidCalibrator):
             entry["sigmoid"] = [cal.a, cal.b]
         elif isinstance(cal, M.IdentityCalibrator):
@@ -123,7 +124,7 @@ def load_model(spark: SparkSession, path: str) -> tuple[M.CalibratedModel, M.Des
         elif entry["kind"] == "logistic":
             scorer = M.LogisticScorer(M.ScalerSpec(**entry["scaler"]), LogisticRegressionModel.load(f"{path}/member-{i}/base"))
         else:
-            scorer = M.TreeScorer(GBTClassificationModel.load(f"{path}/member-{i}/base"), M.TreeSettings(**entry["settings"]))
+            scorer = M.TreeScorer(Ensemble.from_json(entry["trees"]), M.TreeSettings(**entry["settings"]))
         if "sigmoid" in entry:
             cal = M.SigmoidCalibrator(*entry["sigmoid"])
         elif "identity" in entry:
