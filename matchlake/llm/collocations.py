@@ -29,7 +29,7 @@ GAPS = b"\t "
 BREAKS = b".,;:!?\n\v\f\r"
 LONGEST = 4
 #: Words of a shard. Three word numbers below it fit into one 64-bit integer.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 #: Bytes of text whose phrases one prefix range holds.
 RANGE_BYTES = 16_000_000
 SCALE = 2_000_000

@@ -26,7 +26,7 @@ from matchlake.llm.word_arrays import n_parts, split_words, text_slices
 #: Bytes of the ASCII characters that are no letters.
 NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
 #: A block is full when it holds so many words.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_000_000
 #: Bytes of text whose terms one shard merges.
 SHARD_BYTES = 16_000_000
 #: Shares are whole numbers of billionths.
