@@ -29,7 +29,7 @@ def _run_time(text: str | None) -> dt.datetime:
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="matchlake")
     parser.add_argument("job", choices=[
-        "land-matches", "refresh-matches", "refresh-venues", "refresh-fixtures", "append-responses",
+        "land-matches", "land-archives", "refresh-matches", "refresh-venues", "refresh-fixtures", "append-responses",
         "build-warehouse", "snapshot-teams", "train-baseline", "train-logistic", "train-trees",
         "calibration-analysis", "walk-forward", "score-requests", "export-serving",
         "stream-matches", "stream-responses", "stream-fixtures",
@@ -38,6 +38,8 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True, help="shared output folder")
     parser.add_argument("--run-time", help="ISO timestamp stamped on written rows (default: now)")
     parser.add_argument("--match-set", help="stored match set (training jobs)")
+    parser.add_argument("--archives", help="folder with zip archives and loose files (land-archives)")
+    parser.add_argument("--seasons", nargs="+", help="seasons to keep (land-archives)")
     parser.add_argument("--model", help="saved model folder (scoring)")
     parser.add_argument("--limit", type=int, help="parse only the first N match ids (refresh-matches)")
     args = parser.parse_args(argv)
@@ -49,6 +51,8 @@ def main(argv=None) -> None:
     job = args.job
     if job == "land-matches":
         print(ingest.land_match_files(spark, t.match_files, f"{out}/bronze", run_time))
+    elif job == "land-archives":
+        print(ingest.land_archives(spark, args.archives, f"{out}/bronze", run_time, args.seasons))
     elif job == "refresh-matches":
         print(ingest.refresh_matches(spark, f"{out}/bronze", f"{out}/silver", run_time, args.limit))
     elif job == "refresh-venues":

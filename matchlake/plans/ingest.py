@@ -164,13 +164,31 @@ def land_match_files(
     the same rows.
     """
     batch = archives.match_file_landing(match_files, run_time, url_template, seasons)
+    counts = _upsert_bronze(spark, batch, bronze_root, run_time)
+    skipped = archives.landing_counts(match_files).first().asDict()
+    return {"rows": counts["bronze_matches"], **skipped}
+
+
+def land_archives(spark: SparkSession, path: str, bronze_root: str, run_time, seasons, url_template: str = archives.MATCH_URL_TEMPLATE) -> dict[str, int]:
+    """Land documents from the zip archives and loose files under ``path`` in the stored bronze table.
+
+    Only documents of ``seasons`` are kept; of several with one match id, the one from the archive or folder whose
+    name comes last. Returns the rows of the table and the counts of skipped files. A rerun on the same files
+    changes nothing.
+    """
+    members = materialize(archives.read_zip_archives(spark, path).unionByName(archives.read_loose_files(spark, path)))
+    batch = archives.archive_landing(members, seasons).select(
+        "match_id", archives.source_url(F.col("match_id"), url_template).alias("source_url"), "raw_content", F.lit(run_time).cast("timestamp").alias("ingested_at"))
+    counts = _upsert_bronze(spark, batch, bronze_root, run_time)
+    return {"rows": counts["bronze_matches"], **archives.landing_counts(members, seasons).first().asDict()}
+
+
+def _upsert_bronze(spark: SparkSession, batch: DataFrame, bronze_root: str, run_time) -> dict[str, int]:
     stored = store.read_current(spark, bronze_root, "bronze_matches", schemas.BRONZE_MATCHES)
     # Unchanged documents keep their original landing time, so a rerun changes nothing.
     unchanged = stored.join(batch.select("match_id", "raw_content"), ["match_id", "raw_content"], "left_semi")
     fresh = batch.join(unchanged.select("match_id"), "match_id", "left_anti")
-    counts = store.publish(spark, bronze_root, {"bronze_matches": store.upsert(stored, fresh, ["match_id"])}, run_time)
-    skipped = archives.landing_counts(match_files).first().asDict()
-    return {"rows": counts["bronze_matches"], **skipped}
+    return store.publish(spark, bronze_root, {"bronze_matches": store.upsert(stored, fresh, ["match_id"])}, run_time)
 
 
 def refresh_matches(

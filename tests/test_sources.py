@@ -1,10 +1,15 @@
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 import zipfile
 
-from matchlake.sources import archives, lookups
+from pyspark.sql import functions as F
+
+from matchlake import schemas
+from matchlake.plans import ingest
+from matchlake.sources import archives, lookups, store
 
 
 def test_zip_archives_become_member_rows(spark):
@@ -29,6 +34,67 @@ def test_zip_archives_become_member_rows(spark):
     assert landed[0].source_url == "https://cricsheet.org/matches/10000001.json"
 
 
+class Stream:
+    """A file that can't go back, so that sizes and checksums follow the data of each member."""
+
+    def __init__(self, file):
+        self.file = file
+
+    def write(self, data):
+        return self.file.write(data)
+
+    def flush(self):
+        self.file.flush()
+
+
+def test_many_tasks_read_one_archive_and_odd_archives_are_whole(spark, tmp_path):
+    draw = random.Random(1)
+    texts = {f"{i}.json": json.dumps([draw.random() for _ in range(99)]) for i in range(300)}
+    odd = {"é.json": "{}", "empty.json": "", "signature.json": '"PK\x03\x04"'}  # the last one looks like two members
+    for name, members, kind in (("large", texts, zipfile.ZIP_DEFLATED), ("odd ä+%20", odd, zipfile.ZIP_STORED), ("none", {}, zipfile.ZIP_STORED)):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w", kind) as archive:
+            for member, text in members.items():
+                archive.writestr(member, text)
+    os.mkdir(tmp_path / "sub")
+    with open(tmp_path / "sub" / "stream.zip", "wb") as file, zipfile.ZipFile(Stream(file), "w", zipfile.ZIP_DEFLATED) as archive:
+        for member, text in odd.items():
+            archive.writestr(member, text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    got = archives.read_zip_archives(spark, str(tmp_path))
+    entries = spark.read.option("lineSep", archives.MEMBER_SIGNATURE).text(str(tmp_path / "large.zip"))
+    assert entries.groupBy(F.spark_partition_id()).count().count() > 4
+    want = [(f"large.zip/{n}", t) for n, t in texts.items()] + [(f"{a}.zip/{n}", t) for a in ("odd ä+%20", "sub/stream") for n, t in odd.items()]
+    assert sorted((r.file_path, r.raw_text) for r in got.collect()) == sorted(want)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_landing_from_archives_and_from_loose_files(spark, tmp_path):
+    # Made-up documents: the later archive decides, and other seasons, broken text and other names are skipped.
+    def doc(season, note):
+        return json.dumps({"info": {"season": season}, "note": note})
+
+    files = {"a.zip": {"1.json": doc(2022, "old"), "2.json": doc("2023", "kept"), "README.txt": doc(2022, "no")},
+             "b.zip": {"1.json": doc("2022", "new"), "3.json": doc("2021", "other season"), "4.json": doc(2022, "") + "x"}}
+    for name, members in files.items():
+        os.makedirs(tmp_path / "loose" / name)
+        os.makedirs(tmp_path / "zips", exist_ok=True)
+        with zipfile.ZipFile(tmp_path / "zips" / name, "w") as archive:
+            for member, text in members.items():
+                archive.writestr(member, text)
+                (tmp_path / "loose" / name / member).write_text(text)
+    want = [("1", "b.zip", "2022", doc("2022", "new")), ("2", "a.zip", "2023", doc("2023", "kept"))]
+    for read, folder in ((archives.read_zip_archives, "zips"), (archives.read_loose_files, "loose")):
+        members = read(spark, str(tmp_path / folder))
+        assert sorted(map(tuple, archives.archive_landing(members, ["2022", "2023"]).collect())) == want
+    when = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    for day in (0, 1):
+        counts = ingest.land_archives(spark, str(tmp_path / "zips"), str(tmp_path / "out"), when + dt.timedelta(days=day), ["2022", "2023"])
+        assert counts == {"rows": 2, "members": 6, "skipped_not_json": 1, "skipped_unparseable": 1, "skipped_season": 1}
+        stored = store.read_current(spark, str(tmp_path / "out"), "bronze_matches", schemas.BRONZE_MATCHES)
+        assert {(r.match_id, r.raw_content) for r in stored.where(F.col("ingested_at") == F.lit(when)).collect()} == {(w[0], w[3]) for w in want}
+
+
 def test_team_lookup_csv_and_alias_titles(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="matchlake-csv-"), "teams.csv")
     with open(path, "w") as fh:
