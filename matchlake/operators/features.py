@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.asof import prior_state
 from matchlake.schemas import FEATURE_COLUMNS
+from matchlake.session import materialize
 
 FORM_WINDOW = 5
 
@@ -144,15 +145,8 @@ def _probe_slots(probes: DataFrame) -> DataFrame:
     ).select("probe_id", "day", "team_home", "s.slot", "s.kind", "s.k1", "s.k2")
 
 
-def point_in_time_features(facts: DataFrame, probes: DataFrame) -> DataFrame:
-    """All ten features for each probe: ``probe_id``, ``day`` and the feature columns.
-
-    One as-of window covers every key family. History rows carry per-day
-    increments (and, for teams, the form through that day); probe rows carry
-    none and sort before same-day history, so sums over the rows before a
-    probe count exactly the strictly earlier matches. Probe keys are made
-    distinct first, so the window input is bounded by the calendar.
-    """
+def daily_history(facts: DataFrame) -> DataFrame:
+    """What each day added for each team, pair, venue and season: one row per (kind, k1, k2, day)."""
     team = _team_history(facts).select(
         F.lit("team").alias("kind"), F.col("team").alias("k1"), F.lit("").alias("k2"), "day",
         F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("w1"), F.lit(0).cast("bigint").alias("w2"),
@@ -162,9 +156,26 @@ def point_in_time_features(facts: DataFrame, probes: DataFrame) -> DataFrame:
         "kind", "k1", "k2", "day", "n", "w1", "w2",
         F.lit(None).cast("double").alias("form"), F.lit(None).cast("date").alias("hday"),
     )
+    return team.unionByName(keyed)
+
+
+def point_in_time_features(facts: DataFrame, probes: DataFrame) -> DataFrame:
+    """All ten features for each probe: ``probe_id``, ``day`` and the feature columns."""
+    return features_as_of(daily_history(facts), probes)
+
+
+def features_as_of(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """All ten features for each probe, from the days of :func:`daily_history` before its own.
+
+    One as-of window covers every key family. History rows carry per-day
+    increments (and, for teams, the form through that day); probe rows carry
+    none and sort before same-day history, so sums over the rows before a
+    probe count exactly the strictly earlier matches. Probe keys are made
+    distinct first, so the window input is bounded by the calendar.
+    """
     slots = _probe_slots(probes)
     state = prior_state(
-        team.unionByName(keyed), slots.filter(F.col("kind") != "none"), ["kind", "k1", "k2"],
+        history, slots.filter(F.col("kind") != "none"), ["kind", "k1", "k2"],
         sums=["n", "w1", "w2"], latest=["form", "hday"],
     ).withColumnRenamed("n", "played").withColumnRenamed("hday", "last_day")
     joined = slots.join(state, ["kind", "k1", "k2", "day"], "left")
@@ -270,6 +281,45 @@ def match_set(facts: DataFrame, feats: DataFrame | None = None, **split_args) ->
     )
 
 
+def _touched_keys(matches: DataFrame, *more: str) -> DataFrame:
+    """Teams, venue and season of each match: kind and key, with match_date and the columns in ``more``."""
+    keys = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).alias("key"))
+                     for kind, c in (("team", "team_home"), ("team", "team_away"), ("venue", "venue"), ("season", "season"))))
+    return matches.select("match_date", *more, F.explode(keys).alias("k")).select("match_date", *more, "k.kind", "k.key").where("key IS NOT NULL")
+
+
+def affected_matches(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of the matches in ``after`` whose row in the match set may differ, given the match facts before and after.
+
+    These are the matches that were added or changed, and all later ones of a team, venue or season that an added,
+    changed or removed match has or had. A pair of teams needs no key of its own, as both teams have one.
+    """
+    def rows(facts: DataFrame, name: str) -> DataFrame:
+        return facts.select("match_id", F.struct(*sorted(facts.columns)).alias(name))
+
+    changed = materialize(rows(before, "old").join(rows(after, "new"), "match_id", "full").where("NOT (old <=> new)"))
+    versions = changed.select(F.explode(F.array("old", "new")).alias("v")).where("v IS NOT NULL").select("v.*")
+    since = _touched_keys(versions).groupBy("kind", "key").agg(F.min("match_date").alias("since"))
+    later = _touched_keys(after, "match_id").join(since, ["kind", "key"]).where("match_date > since")
+    return later.select("match_id").union(changed.where("new IS NOT NULL").select("match_id")).distinct()
+
+
+def updated_match_set(stored: DataFrame, before: DataFrame, after: DataFrame, **split_args) -> DataFrame:
+    """Bring a stored match set up to date: equal to ``match_set(after)``, but only affected matches are computed.
+
+    ``before`` has the match facts that ``stored`` was made from, ``after`` those of today. Only the history of the
+    affected matches' own teams, pairs, venues and seasons is read.
+    """
+    again = materialize(affected_matches(before, after))
+    matches = after.join(again, "match_id", "left_semi")
+    probes = match_probes(matches)
+    own = _probe_slots(probes).select("kind", "k1", "k2").distinct()
+    history = daily_history(after).join(own, ["kind", "k1", "k2"], "left_semi")
+    feats = features_as_of(history, probes).withColumnRenamed("probe_id", "match_id").drop("day")
+    kept = stored.join(again, "match_id", "left_anti").join(after.select("match_id"), "match_id", "left_semi")
+    return kept.select(*MATCH_SET_COLUMNS).union(match_set(matches, feats, **split_args))
+
+
 def request_features(facts: DataFrame, requests: DataFrame) -> DataFrame:
     """The ten features for each request, from decided matches before its target date."""
     feats = point_in_time_features(facts, request_probes(requests))

@@ -591,7 +591,8 @@ def serving_parity_check(spark: SparkSession, folder: str) -> DataFrame:
 def corrected_match_set(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     refreshed = ingest.match_refresh(_bronze(t), t.silver_matches, t.silver_deliveries, RUN_TIME).matches
-    return feat.match_set(materialize(wh.fact_matches(refreshed, t.team_lookup)))
+    before, after = _facts(t), materialize(wh.fact_matches(refreshed, t.team_lookup))
+    return feat.updated_match_set(materialize(feat.match_set(before)), before, after)
 
 
 # Streams (run until every available file is processed) -----------------------------------

@@ -1,11 +1,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from table_helpers import sf_dir
+from table_helpers import rows_of, sf_dir
 from matchlake.operators import features as feat
 from matchlake.operators import warehouse as wh
 from matchlake.plans import catalog
+from matchlake.sources.tables import Tables
 
 
 MATCH_COLS = (
@@ -61,6 +63,33 @@ def test_requests_never_count_as_history(spark):
     assert got[1]["match_number_in_season"] == 4
 
 
+def test_corrections_reach_only_the_matches_they_touch(spark):
+    """Made-up corrections of the worked example: a winner changes, a match goes, one is added, one moves."""
+    before = _hand_made(spark)
+    extra = [r.asDict() | {"match_id": f"x{i}", "team_home": "D", "team_away": "E", "winner": "D", "venue": "far", "season": "1999",
+                           "match_date": dt.date(1999, 1, 1 + i)} for i, r in enumerate(before.collect()[:3])]
+    before = before.union(spark.createDataFrame(extra, before.schema))
+    rows = {r.match_id: r.asDict() for r in before.collect()}
+    rows["4"]["winner"] = rows["4"]["team_home"]
+    rows["2"]["match_date"] = dt.date(2022, 4, 5)
+    rows["7"] = rows.pop("1") | {"match_id": "7", "match_date": dt.date(2022, 4, 8), "venue": None}
+    after = spark.createDataFrame(list(rows.values()), before.schema)
+    # Marks on the stored rows show which of them are computed again.
+    stored = feat.match_set(before).withColumn("city", F.lit("stored"))
+    got = {r.match_id: r.asDict() for r in feat.updated_match_set(stored, before, after).collect()}
+    want = {r.match_id: r.asDict() for r in feat.match_set(after).collect()}
+    assert {k for k, r in got.items() if r["city"] == "stored"} == {"x0", "x1", "x2"}
+    assert {k: r | {"city": None} for k, r in got.items()} == {k: r | {"city": None} for k, r in want.items()}
+
+
+def test_updated_match_set_equals_a_full_rebuild(spark):
+    folder = sf_dir("sf0.01")
+    t = Tables(spark, folder)
+    refreshed = catalog.match_silver_refresh(spark, folder)
+    want = feat.match_set(wh.fact_matches(refreshed, t.team_lookup))
+    assert rows_of(catalog.corrected_match_set(spark, folder)) == rows_of(want)
+
+
 def test_plan_has_no_nested_loop_join(spark):
     plan = catalog.match_set(spark, sf_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
