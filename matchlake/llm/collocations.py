@@ -80,6 +80,15 @@ def composed(one: list[Level], other: list[Level]) -> list[tuple[np.ndarray, np.
     return both[1:]
 
 
+def _narrow(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0)))).tobytes()
+
+
+def _wide(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) // max(1, n)}") if packed else np.zeros(0, np.uint8)
+
+
 _PIECE = "range int, langs array<string>, letters binary, sizes binary, arcs array<int>, above binary, label binary, count binary"
 
 
@@ -127,7 +136,7 @@ def _pieces(held: list[tuple[pa.Array, np.ndarray, np.ndarray, list[str]]], n_ra
         yield pa.record_batch([
             pa.array([i], pa.int32()), pa.array([list(names)]), pa.array([b"".join(text)], pa.binary()),
             pa.array([np.fromiter(map(len, text), np.int32, len(text)).tobytes()], pa.binary()), pa.array([[len(x.label) for x in own]], pa.list_(pa.int32())),
-            *(pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in
+            *(pa.array([_narrow(x)], pa.binary()) for x in
               (above, np.concatenate([own[0].label, local]), np.concatenate([x.count for x in own])))],
             names=["range", "langs", "letters", "sizes", "arcs", "above", "label", "count"])
 
@@ -142,15 +151,15 @@ def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
                                                                   pa.py_buffer(r["letters"])]) for r in rows]).combine_chunks().dictionary_encode()
     codes = np.split(words.indices.to_numpy().astype(np.int64), np.cumsum([len(r["sizes"]) // 4 for r in rows])[:-1])
     cuts = [np.cumsum([0, *r["arcs"]]) for r in rows]
-    above, label, count = ([np.frombuffer(r[c], np.int32).astype(np.int64) for r in rows] for c in ("above", "label", "count"))
+    above, label, count = ([_wide(r[c], sum(r["arcs"])) for r in rows] for c in ("above", "label", "count"))
     went = [np.zeros(1, np.int64)] * len(rows)
     phrases: dict[int, tuple[str, str]] = {0: ("", "")}
     for depth in range(LONGEST + 1):
         parts = [slice(c[depth], c[depth + 1]) for c in cuts]
         coded = [np.array([names[x] for x in r["langs"]], np.int64) if depth == 0 else code for r, code in zip(rows, codes, strict=True)]
-        from_ = np.concatenate([w[np.cumsum(a[p])] for w, a, p in zip(went, above, parts, strict=True)])
+        from_ = np.concatenate([w[np.cumsum(a[p], dtype=np.int64)] for w, a, p in zip(went, above, parts, strict=True)])
         arcs = np.concatenate([c[x[p]] for c, x, p in zip(coded, label, parts, strict=True)])
-        counts = np.concatenate([n[p] for n, p in zip(count, parts, strict=True)])
+        counts = np.concatenate([n[p] for n, p in zip(count, parts, strict=True)]).astype(np.int64)
         kept = from_ >= 0
         level, to = united(from_[kept], arcs[kept], counts[kept])
         # One word is counted in its own range only, so that rare here doesn't mean rare.
