@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.llm.common import ASCII_LOWER, UPPER, as_bytes, map_batches, once_per_worker
+from matchlake.llm.common import ASCII_LOWER, UPPER, as_bytes, map_batches, once_per_worker, stored
 
 WINDOW_WORDS = 10
 #: Bytes of benchmark text that one automaton takes; a larger benchmark is scanned in several parts.
@@ -41,7 +41,7 @@ def _automaton(items: list[tuple[int, bytes]], window_words: int) -> ahocorasick
 
 
 def _scan(docs: DataFrame, items: list[tuple[int, bytes]], window_words: int) -> DataFrame:
-    """Per document: its number of words, the items found, and the words hit with their byte offsets."""
+    """Per document (row and text): its number of words, the items found, and the words hit with their byte offsets."""
     shared = docs.sparkSession.sparkContext.broadcast(items)
     key = uuid.uuid4().hex
 
@@ -65,10 +65,10 @@ def _scan(docs: DataFrame, items: list[tuple[int, bytes]], window_words: int) ->
             out["n_words"].append(len(words))
             out["items"].append(sorted(found))
             out["hits"].append(_original_offsets(clean, spans))
-        return {"doc_id": batch.column(0), **out}
+        return {"row": batch.column(0), **out}
 
-    return map_batches(docs.select("doc_id", "text"), scan,
-                       "doc_id long, n_words long, items array<long>, "
+    return map_batches(docs.select("row", "text"), scan,
+                       "row long, n_words long, items array<long>, "
                        "hits array<struct<word: int, start: int, end: int>>")
 
 
@@ -103,15 +103,22 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WIN
         .where("item_id IS NOT NULL AND text IS NOT NULL")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + size // automaton_bytes
+    texts = docs.select(F.col("doc_id").alias("row"), "text")
+    if parts > 1:
+        # What the parts find is brought together by a key that no two rows share.
+        keyed = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), "keyed-texts")
+        texts = keyed.select("row", "text")
     scanned = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        found = _scan(docs, [(r.item_id, bytes(r.text)) for r in own.collect()], window_words)
+        found = _scan(texts, [(r.item_id, bytes(r.text)) for r in own.collect()], window_words)
         scanned = found if scanned is None else scanned.union(found)
     if parts > 1:
-        scanned = scanned.groupBy("doc_id", "n_words").agg(
+        scanned = scanned.groupBy("row", "n_words").agg(
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-            F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"))
+            F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits")).join(keyed.select("row", "doc_id"), "row")
+    else:
+        scanned = scanned.withColumnRenamed("row", "doc_id")
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return scanned.select(
         "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),

@@ -111,8 +111,9 @@ class ByteNetwork:
         p, real, *_ = self._positions(words)
         return (p * real[:, :, None]).sum(0)
 
-    def train(self, words: list[bytes], labels: np.ndarray, passes: int = 2, batch: int = 256, rate: float = 0.01) -> None:
-        """Minimise the cross-entropy of the word's language at every position (Adam)."""
+    def train(self, words: list[bytes], labels: np.ndarray, least_steps: int = 250, batch: int = 256, rate: float = 0.01) -> None:
+        """Minimise the cross-entropy of the word's language at every position (Adam). Few words are read several times."""
+        passes = -(-least_steps * min(batch, len(words)) // len(words))
         draw = np.random.default_rng(1)
         mean = {k: np.zeros_like(v) for k, v in self.parts.items()}
         spread = {k: np.zeros_like(v) for k, v in self.parts.items()}
@@ -138,19 +139,11 @@ class ByteNetwork:
                                       / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
 
-def evenly_spaced(words: list[bytes], most: int) -> list[bytes]:
-    """Up to ``most`` of the words, from the first to the last."""
-    if len(words) <= most:
-        return words
-    return [words[i * (len(words) - 1) // max(1, most - 1)] for i in range(most)]
-
-
-def train_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, words_each: int = 40) -> ByteNetwork:
+def train_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork:
     """Train on ``docs`` (doc_id, text, lang), at most ``per_language`` documents of each language.
 
-    They are chosen by a hash of doc_id, which bounds what reaches the driver, and give up to ``words_each``
-    words, evenly spaced among its distinct words in byte order. Rows without text or lang teach nothing; without any, the network
-    knows no language.
+    They are chosen by a hash of doc_id, which bounds what reaches the driver. All of their words are read, each
+    once for its language. Rows without text or lang teach nothing; without any, the network knows no language.
     """
     own = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang")
     languages = sorted(r.lang for r in own.select("lang").distinct().collect())
@@ -161,15 +154,16 @@ def train_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, word
         part = own.where(F.col("lang") == language).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
         chosen = part if chosen is None else chosen.union(part)
 
-    def sample(batch):
-        picked = [sorted(set(words_of(t))) for t in as_bytes(batch.column(1))]
-        return {"lang": batch.column(2), "doc_id": batch.column(0), "words": [evenly_spaced(w, words_each) for w in picked]}
+    def distinct_words(batch):
+        found = [sorted(set(words_of(t))) for t in as_bytes(batch.column(0))]
+        langs = batch.column(1).to_pylist()
+        return {"lang": [lang for lang, words in zip(langs, found, strict=True) for _ in words], "word": [w for words in found for w in words]}
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
-    rows = map_batches(texts.select("doc_id", "text", "lang"), sample, "lang string, doc_id long, words array<binary>") \
-        .toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")]).to_pylist()
-    words = [w for r in rows for w in r["words"]]
-    labels = np.array([languages.index(r["lang"]) for r in rows for _ in r["words"]], np.int64)
+    pairs = map_batches(texts.select("text", "lang"), distinct_words, "lang string, word binary").distinct().toArrow() \
+        .sort_by([("word", "ascending"), ("lang", "ascending")])
+    words = pairs.column("word").to_pylist()
+    labels = np.array([languages.index(lang) for lang in pairs.column("lang").to_pylist()], np.int64)
     network = ByteNetwork.fresh(languages)
     if words:
         network.train(words, labels)

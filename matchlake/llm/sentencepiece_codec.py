@@ -110,14 +110,17 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> None:
         """Encode distinct words in sorted order, each from where it leaves the prefix of the one before."""
         words = sorted(words)
-        last, ids = [""], [b""]  # for every prefix: its last piece, and its packed ids
+        last = [""]  # the last piece of every prefix, which is where the path to it comes from
         for word, shared in zip(words, _shared_prefixes(words), strict=True):
-            del last[shared + 1 :], ids[shared + 1 :]
+            del last[shared + 1 :]
             for end in range(len(last), len(word) + 1):
-                piece = self._last_piece(word, end, last)
-                last.append(piece)
-                ids.append(ids[end - len(piece)] + (self.packed.get(piece) or self._fallback(piece)))
-            self.words[word] = ids[-1]
+                last.append(self._last_piece(word, end, last))
+            path, end = [], len(word)
+            while end:
+                piece = last[end]
+                path.append(self.packed.get(piece) or self._fallback(piece))
+                end -= len(piece)
+            self.words[word] = b"".join(reversed(path))
 
     def _last_piece(self, word: str, end: int, last: list[str]) -> str:
         # Longer pieces with this ending don't exist.

@@ -39,9 +39,9 @@ SENTENCES = bytes(_kind(b) for b in range(256))
 
 def word_features(word: bytes) -> list[int]:
     """Hashed features of a word: itself and its character n-grams of 4 and 5, ends marked."""
-    marked = f"^{word.decode('utf-8', 'replace')[:64]}$"
-    grams = {marked, *(marked[i : i + n] for n in (4, 5) for i in range(len(marked) - n + 1))}
-    return sorted({zlib.crc32(g.encode()) % N_FEATURES for g in grams})
+    marked = f"^{word.decode('utf-8', 'replace')}$"
+    found = {zlib.crc32(marked[i : i + n].encode()) % N_FEATURES for n in (4, 5) for i in range(len(marked) - n + 1)}
+    return sorted(found | {zlib.crc32(marked.encode()) % N_FEATURES})
 
 
 @dataclass

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -266,13 +267,6 @@ def test_network_gradient():
         assert grads[name][at] == pytest.approx((ends[0] - ends[1]) / 2e-4, rel=1e-3, abs=1e-9)
 
 
-def test_training_words_reach_the_last():
-    words = [b"%02d" % k for k in range(79)]
-    picked = language_id.evenly_spaced(words, 40)
-    assert len(set(picked)) == 40 and (picked[0], picked[-1]) == (words[0], words[-1])
-    assert language_id.evenly_spaced(words[:40], 40) == words[:40]
-
-
 def test_language_id_on_held_out_texts(spark):
     stems = {"en": ["the", "ing", "th", "ow"], "de": ["sch", "ung", "ei", "ß"], "fr": ["eau", "ou", "ç", "tre"]}
     draw = random.Random(4)
@@ -369,3 +363,31 @@ def test_odd_tables(spark):
         assert toxicity.score_toxicity(table, toxicity.fit_on(table, labels)).count() == n
         assert language_id.identify_languages(table, language_id.train_network(table)).count() == n
         assert score_texts(table, table).count() == n
+
+
+def test_long_words_encode_in_memory_that_grows_with_their_length():
+    model = PieceModel(MODEL)
+    word = "".join(random.Random(5).choice("abcdefgh漢字かな") for _ in range(200_000))
+    tracemalloc.start()
+    ids = model.encode([word])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert model.decode(ids) == word
+    assert peak < 600 * len(word)
+
+
+def test_toxic_text_is_found_anywhere_in_a_run_of_letters():
+    weights = np.zeros(toxicity.N_FEATURES)
+    weights[toxicity.word_features("毒毒毒毒毒".encode())] = 5.0
+    model = toxicity.ToxicityModel(weights, -3.0)
+    assert model.word_weight(("好" * 500 + "毒毒毒毒毒").encode()) > 3
+
+
+def test_a_benchmark_in_parts_keeps_every_row(spark):
+    """Made-up rows that share an id, or have none, and equally many words."""
+    rows = [(1, "a b c"), (1, "x y z"), (None, "a b c"), (None, "q q q"), (2, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b"), (2, "y z")], "item_id long, text string")
+    whole, parts = (sorted((str(r.doc_id), r.n_words, r.n_hit, r["items"]) for r in contamination(docs, benchmark, automaton_bytes=n).collect())
+                    for n in (10**6, 2))
+    assert len(parts) == 5 and parts == whole
