@@ -388,7 +388,7 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole build into a new folder and return the match set that it published."""
     root = scratch_path(spark, "warehouse")
     warehouse.build_warehouse(spark, folder, root, RUN_TIME)
-    return spark.read.parquet(store.current_path(spark, root, "match_set"))
+    return spark.read.parquet(*store.current_paths(spark, root, "match_set"))
 
 
 # Models ------------------------------------------------------------------------------

@@ -184,11 +184,11 @@ def land_archives(spark: SparkSession, path: str, bronze_root: str, run_time, se
 
 
 def _upsert_bronze(spark: SparkSession, batch: DataFrame, bronze_root: str, run_time) -> dict[str, int]:
-    stored = store.read_current(spark, bronze_root, "bronze_matches", schemas.BRONZE_MATCHES)
+    batch = materialize(batch)
+    stored = store.read_touched(spark, bronze_root, "bronze_matches", batch.select("match_id"), schemas.BRONZE_MATCHES)
     # Unchanged documents keep their original landing time, so a rerun changes nothing.
-    unchanged = stored.join(batch.select("match_id", "raw_content"), ["match_id", "raw_content"], "left_semi")
-    fresh = batch.join(unchanged.select("match_id"), "match_id", "left_anti")
-    return store.publish(spark, bronze_root, {"bronze_matches": store.upsert(stored, fresh, ["match_id"])}, run_time)
+    fresh = batch.join(stored.select("match_id", "raw_content"), ["match_id", "raw_content"], "left_anti")
+    return store.publish(spark, bronze_root, {"bronze_matches": store.Changes("match_id", fresh.select(*schemas.BRONZE_MATCHES.names))}, run_time)
 
 
 def refresh_matches(
@@ -204,7 +204,9 @@ def refresh_matches(
     r = match_refresh(bronze, stored_m, stored_d, run_time, limit)
     counts = store.publish(
         spark, silver_root,
-        {"matches": r.matches, "deliveries": r.deliveries, "rejected_matches": r.rejected},
+        {"matches": store.Changes("match_id", r.new_matches),
+         "deliveries": store.Changes("match_id", r.new_deliveries, replaced=r.new_matches),
+         "rejected_matches": r.rejected},
         run_time,
     )
     return {

@@ -57,6 +57,27 @@ def test_unpublished_version_is_invisible(spark):
     assert [r.table_version for r in store.superseded_folders(spark, root, keep=1).collect()] == [1]
 
 
+def test_changes_write_only_the_buckets_they_touch(spark):
+    """Made-up parents and children: one parent changes, and one loses all of its children."""
+    root, schema = _scratch(), "k string, v int"
+    rows = [(f"k{i}", i) for i in range(40)] + [("k1", 100), ("k2", 200)]
+    first = spark.createDataFrame(rows, schema)
+    assert store.publish(spark, root, {"t": store.Changes("k", first, n_buckets=8)}) == {"t": 42}
+    before = set(store.current_paths(spark, root, "t"))
+    replaced = spark.createDataFrame([("k1",), ("k2",)], "k string")
+    new = spark.createDataFrame([("k1", -1)], schema)
+    for _ in range(2):  # a rerun gives the same rows
+        assert store.publish(spark, root, {"t": store.Changes("k", new, replaced)}) == {"t": 39}
+        got = store.read_current(spark, root, "t", first.schema)
+        assert sorted(map(tuple, got.collect())) == sorted([r for r in rows if r[0] not in ("k1", "k2")] + [("k1", -1)])
+    after = set(store.current_paths(spark, root, "t"))
+    assert len(before - after) <= 2 and len(before & after) >= 5
+    # A table can lose all of its rows, and what wasn't published stays invisible.
+    everything = got.select("k").distinct()
+    assert store.publish(spark, root, {"t": store.Changes("k", new.limit(0), everything)}) == {"t": 0}
+    assert store.read_current(spark, root, "t", first.schema).count() == 0
+
+
 def test_streams_read_tables_stored_as_folders(spark):
     source, root = _scratch(), _scratch()
     for table in ("match_files", "http_responses"):
@@ -182,7 +203,7 @@ def test_warehouse_build_publishes_checked_tables(spark):
     assert "assert_no_temporal_leakage" in names and "unique_fact_matches_match_id" in names
     versions = store.current_versions(spark, root)
     assert set(warehouse.PUBLISHED) <= set(versions) and "quality_report" in versions
-    ms = spark.read.parquet(store.current_path(spark, root, "match_set"))
+    ms = spark.read.parquet(*store.current_paths(spark, root, "match_set"))
     assert rows_of(ms) == rows_of(catalog.match_set(spark, sf_dir("sf0.01")))
 
 
