@@ -3,17 +3,19 @@
 An automaton holds phrases as paths: one level of arcs for the language, then one for each word. Every arc
 carries how often the phrase that ends there occurs.
 
-1. Each task sorts the phrases of a shard of texts level by level, and cuts the automaton that results into
+1. Single words are counted first. A phrase is as rare as its rarest word at least, so texts are cut at rare
+   words. A bit map of fixed size tells tasks which words are frequent; where two share a bit, a rare word is kept.
+2. Each task sorts the phrases of a shard of texts level by level, and cuts the automaton that results into
    prefix ranges, by the hash of language and first two words.
-2. The automata of a range are united and their counts summed. Phrases that go on from rare ones are left out,
+3. The automata of a range are united and their counts summed. Phrases that go on from rare ones are left out,
    as they are rare too.
-3. The parts that a phrase can be cut into lie in other ranges. They form automata of their own, whose
+4. The parts that a phrase can be cut into lie in other ranges. They form automata of their own, whose
    composition with the counts gives the count of every part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +35,8 @@ SHARD_WORDS = 1_000_000
 #: Bytes of text whose phrases one prefix range holds.
 RANGE_BYTES = 16_000_000
 SCALE = 2_000_000
+#: Bits of the map of frequent words, a power of two.
+MAP_BITS = 1 << 26
 
 
 class Level(NamedTuple):
@@ -89,37 +93,66 @@ def _wide(packed: bytes, n: int) -> np.ndarray:
     return np.frombuffer(packed, f"u{len(packed) // max(1, n)}") if packed else np.zeros(0, np.uint8)
 
 
+#: Words, the text and the piece of each, and the language of each text.
+Shard = tuple[pa.Array, np.ndarray, np.ndarray, list[str]]
 _PIECE = "range int, langs array<string>, letters binary, sizes binary, arcs array<int>, above binary, label binary, count binary"
 
 
-def _pieces(held: list[tuple[pa.Array, np.ndarray, np.ndarray, list[str]]], n_ranges: int) -> Iterator[pa.RecordBatch]:
-    """The automaton of a shard, cut into prefix ranges."""
+def _encoded(held: list[Shard]) -> tuple[pa.Array, np.ndarray, dict[str, int], np.ndarray, np.ndarray]:
+    """The words of a shard: distinct ones, and for each word its number, the languages, its language and its piece."""
     words = pa.concat_arrays([w for w, *_ in held]).dictionary_encode()
     names = {lang: i for i, lang in enumerate(dict.fromkeys(lang for *_, langs in held for lang in langs))}
     lang = np.concatenate([np.array([names[x] for x in langs], np.int64)[owner] for _, owner, _, langs in held])
     ends = np.cumsum([0, *(int(piece[-1]) + 1 if len(piece) else 0 for _, _, piece, _ in held)])
     piece = np.concatenate([piece + end for (_, _, piece, _), end in zip(held, ends, strict=False)])
-    word = words.indices.to_numpy().astype(np.int64)
-    terms = words.dictionary
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, terms.to_pylist()), np.uint64, len(terms))
-    lang_hashes = np.array([xxhash.xxh64_intdigest(x) for x in names], np.uint64)
-
-    # Single words are counted beforehand and have ranges of their own; longer phrases start at every word.
-    single, n = np.unique(lang * len(terms) + word, return_counts=True)
-    single_lang, single_word = np.divmod(single, len(terms))
+    return words.dictionary, words.indices.to_numpy().astype(np.int64), names, lang, piece
+
+
+def _word_counts(held: list[Shard]) -> Iterator[pa.RecordBatch]:
+    """How often each language of a shard has each word, and all words, as the empty one."""
+    terms, word, names, lang, _ = _encoded(held)
+    found, n = np.unique(lang * len(terms) + word, return_counts=True)
+    langs = pa.array(names, pa.string())
+    own, term = np.divmod(found, len(terms))
+    totals = np.bincount(lang, minlength=len(names))
+    yield pa.record_batch([pa.concat_arrays([langs.take(pa.array(own)), langs]),
+                           pa.concat_arrays([terms.take(pa.array(term)), pa.array([b""] * len(names), pa.binary())]),
+                           pa.array(np.append(n, totals))], names=["lang", "word", "n"])
+
+
+def _bits(langs: list[str], words: list[bytes]) -> np.ndarray:
+    """The place of each word of a language in the map of frequent words."""
+    return _codes(_hashes([x.encode() for x in langs]), _hashes(words)) % np.uint64(MAP_BITS)
+
+
+def _hashes(texts: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, texts), np.uint64, len(texts))
+
+
+def _codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    code = (first ^ (first >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + second
+    return code ^ (code >> np.uint64(32))
+
+
+def _pieces(held: list[Shard], n_ranges: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The automaton of a shard, cut into prefix ranges."""
+    terms, word, names, lang, piece = _encoded(held)
+    code = _codes(_hashes([x.encode() for x in names])[lang], _hashes(terms.to_pylist())[word])
+    at = (code % np.uint64(MAP_BITS)).astype(np.int64)
+    known = (frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    # Words are in one run if they are in one piece without a rare word between them.
+    run = (piece + np.cumsum(~known))[known]
+    word, lang, code = word[known], lang[known], code[known]
     follows = np.full((LONGEST, len(word)), -1)
     for i in range(LONGEST):
-        same = piece[i:] == piece[: len(piece) - i]
+        same = run[i:] == run[: len(run) - i]
         follows[i, : len(same)][same] = word[i:][same]
     starts = np.flatnonzero(follows[1] >= 0)
-    code = lang_hashes[np.append(single_lang, lang[starts])] * np.uint64(3) + hashes[np.append(single_word, word[starts])]
-    code[len(single) :] = (code[len(single) :] ^ (code[len(single) :] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + hashes[follows[1, starts]]
-    ranges = ((code ^ (code >> np.uint64(32))) % np.uint64(n_ranges)).astype(np.int64)
-
-    ended, once, never = np.full(len(single), -1), np.ones(len(starts), np.int64), np.zeros(len(starts), np.int64)
-    labels = [ranges * len(names) + np.append(single_lang, lang[starts]), np.append(single_word, word[starts])]
-    labels += [np.append(ended, follows[i, starts]) for i in range(1, LONGEST)]
-    levels = automaton(labels, [np.append(n, never)] * 2 + [np.append(n, once)] * (LONGEST - 1))
+    if not len(starts):
+        return
+    ranges = (_codes(code[starts], code[starts + 1]) % np.uint64(n_ranges)).astype(np.int64)
+    once = np.ones(len(starts), np.int64)
+    levels = automaton([ranges * len(names) + lang[starts], *follows[:, starts]], [once] * (LONGEST + 1))
     cuts = np.searchsorted(levels[0].label // len(names), np.arange(n_ranges + 1))
     for i in np.flatnonzero(np.diff(cuts)).tolist():
         low, high = int(cuts[i]), int(cuts[i + 1])
@@ -162,7 +195,7 @@ def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
         counts = np.concatenate([n[p] for n, p in zip(count, parts, strict=True)]).astype(np.int64)
         kept = from_ >= 0
         level, to = united(from_[kept], arcs[kept], counts[kept])
-        # One word is counted in its own range only, so that rare here doesn't mean rare.
+        # The phrases that start with a word lie in several ranges, those that start with two words in one.
         lives = level.count >= least if depth > 1 else np.ones(len(level.count), bool)
         state = np.full(len(from_), -1)
         state[kept] = np.where(lives[to], to, -1)
@@ -173,7 +206,7 @@ def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
             lang, phrase = phrases[int(level.above[i])]
             text = texts[int(level.label[i])]
             own[i] = (text, "") if depth == 0 else (lang, f"{phrase} {text.as_py().decode('utf-8', 'replace')}".lstrip(" "))
-            if level.count[i] >= (least if depth else 1):
+            if depth > 1:
                 found.append((*own[i], depth, int(level.count[i])))
         phrases = own
     kinds = {"lang": pa.string(), "phrase": pa.string(), "n_words": pa.int32(), "n": pa.int64()}
@@ -181,27 +214,47 @@ def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds.values(), strict=True)], names=list(kinds))
 
 
-def frequent_phrases(docs: DataFrame, least: int, n_ranges: int) -> DataFrame:
-    """Phrases of one to four words that occur often enough: lang, phrase, n_words and n.
-
-    The empty phrase of a language, in one row or several, counts all of its words.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[pa.Array, np.ndarray, np.ndarray, list[str]]] = []
-        size = 0
+def _by_shard(batches: Iterator[pa.RecordBatch], use: Callable[[list[Shard]], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """Split texts (text and lang) into words, and use them shard by shard."""
+    held: list[Shard] = []
+    size = 0
+    for batch in batches:
+        for part in text_slices(batch):
+            split = split_words(part.column(0), GAPS, BREAKS)
+            if size and size + len(split[0]) > SHARD_WORDS:
+                yield from use(held)
+                held, size = [], 0
+            held.append((*split, part.column(1).to_pylist()))
+            size += len(split[0])
+    if size:
+        yield from use(held)
+
+
+def frequent_words(docs: DataFrame, least: int) -> DataFrame:
+    """Words that occur often enough in their language: lang, phrase, n_words and n. The empty one counts all words."""
+    counts = docs.select("text", "lang").mapInArrow(lambda batches: _by_shard(batches, _word_counts), "lang string, word binary, n long")
+    return counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least) \
+        .select("lang", F.col("word").cast("string").alias("phrase"), (F.length("word") > 0).cast("int").alias("n_words"), "n")
+
+
+def _word_map(words: DataFrame) -> np.ndarray:
+    """The bit map of frequent words. Its size is fixed, however many there are."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                split = split_words(part.column(0), GAPS, BREAKS)
-                if size and size + len(split[0]) > SHARD_WORDS:
-                    yield from _pieces(held, n_ranges)
-                    held, size = [], 0
-                held.append((*split, part.column(1).to_pylist()))
-                size += len(split[0])
-        if size:
-            yield from _pieces(held, n_ranges)
+            bits = _bits(batch.column(0).to_pylist(), batch.column(1).to_pylist()).astype(np.int64)
+            yield pa.record_batch([pa.array(bits >> 5), pa.array(1 << (bits & 31))], names=["at", "bit"])
 
-    small_batches(docs.sparkSession)
-    return docs.select("text", "lang").mapInArrow(count, _PIECE).groupBy("range") \
+    found = words.select("lang", F.col("phrase").cast("binary")).mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    result = np.zeros(MAP_BITS // 32, "<u4")
+    result[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return result.view(np.uint8)
+
+
+def frequent_phrases(docs: DataFrame, words: DataFrame, least: int, n_ranges: int) -> DataFrame:
+    """Phrases of two to four of the frequent ``words`` that occur often enough: lang, phrase, n_words and n."""
+    shared = docs.sparkSession.sparkContext.broadcast(_word_map(words))
+    return docs.select("text", "lang") \
+        .mapInArrow(lambda batches: _by_shard(batches, lambda held: _pieces(held, n_ranges, shared.value)), _PIECE).groupBy("range") \
         .applyInArrow(lambda pieces: _sum_range(pieces, least), "lang string, phrase string, n_words int, n long")
 
 
@@ -255,8 +308,10 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, n_best: in
     """
     n_ranges = n_parts(docs, RANGE_BYTES)
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    found = stored(frequent_phrases(docs, least, n_ranges), "frequent-phrases")
-    totals = found.where("n_words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
+    small_batches(docs.sparkSession)
+    words = stored(frequent_words(docs, least), "frequent-words")
+    found = stored(words.union(frequent_phrases(docs, words, least, n_ranges)), "frequent-phrases")
+    totals = words.where("n_words = 0").select("lang", "n")
     counted = found.where("n_words > 0")
     phrases = counted.where("n_words > 1").select("lang", "phrase", F.col("n").alias("a"), "n_words", F.split("phrase", " ").alias("words"))
 
