@@ -222,15 +222,9 @@ def default_suite() -> list[Check]:
         _rel("fact_ball_by_ball", "match_id", "fact_matches", "match_id"),
         Check("accepted_values", "fact_ball_by_ball", "innings", {"values": [1, 2, 3, 4]}),
         *_nn("upcoming_matches", "fixture_id"), *_un("upcoming_matches", "fixture_id"),
-        *_nn(feats, "match_id", "match_date", "season", "team_home", "team_away", "batting_first_won", "split",
-             "h2h_matches_played", "team_home_h2h_wins", "venue_matches_played", "match_number_in_season"),
+        *_nn(feats, "match_id", "match_date", "season", "batting_first_won", "split"),
         *_un(feats, "match_id"),
         _rel(feats, "match_id", "fact_matches", "match_id"),
-        _rng(feats, "team_home_form_5", 0, 1), _rng(feats, "team_away_form_5", 0, 1),
-        _rng(feats, "h2h_matches_played", 0), _rng(feats, "team_home_h2h_wins", 0),
-        _rng(feats, "team_home_h2h_win_rate", 0, 1), _rng(feats, "venue_matches_played", 0),
-        _rng(feats, "venue_bat_first_win_rate", 0, 1), _rng(feats, "match_number_in_season", 1),
-        _rng(feats, "days_since_team_home_last_match", 0), _rng(feats, "days_since_team_away_last_match", 0),
         Check("accepted_values", feats, "split", {"values": ["train", "val", "holdout"]}),
         *[c for table in ("team_form", "head_to_head", "venue_effects", "temporal")
           for c in (*_nn(table, "match_id"), *_un(table, "match_id"), _rel(table, "match_id", "fact_matches", "match_id"))],
@@ -247,6 +241,14 @@ def default_suite() -> list[Check]:
     ]
 
 
+def match_set_suite() -> list[Check]:
+    """More checks of the wide match set, for use before training. They repeat on it what holds for its sources."""
+    return [
+        *_nn("match_set", "team_home", "team_away", "h2h_matches_played", "team_home_h2h_wins", "venue_matches_played", "match_number_in_season"),
+        *(_rng("match_set", *bounds) for bounds in MATCH_SET_RANGES),
+    ]
+
+
 def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     df = tables.get(check.table)
     if check.kind == "not_null":

@@ -331,7 +331,10 @@ def check_temporal_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.quality_report(warehouse.build_layers(Tables(spark, folder), RUN_TIME, persist=True))
+    layers = warehouse.build_layers(Tables(spark, folder), RUN_TIME, persist=True)
+    # Three groups of checks read the balls, which are joined with their matches: once, and only what is checked.
+    layers["fact_ball_by_ball"] = materialize(layers["fact_ball_by_ball"].select("delivery_id", "match_id", "innings"))
+    return Q.quality_report(layers)
 
 
 def player_season_summary(spark: SparkSession, folder: str) -> DataFrame:

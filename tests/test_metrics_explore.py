@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from table_helpers import sf_dir
@@ -49,3 +51,17 @@ def test_approx_reliability_curve_counts(spark):
     exact = catalog.quantile_reliability_curve(spark, folder)
     total = lambda df: {(r[0], r[1]): r[2] for r in df.groupBy("model", "split").sum("n_samples").collect()}
     assert total(got) == total(exact)
+
+
+def test_approximate_auc_stays_close(spark):
+    """Made-up scores that lie very close together, many equal ones, and a group with one class."""
+    draw = random.Random(2)
+    rows = [("close", int(i % 7 == 0), 0.5 + 1e-9 * (i % 7 == 0) + 1e-12 * draw.random()) for i in range(3000)]
+    rows += [("mixed", int(draw.random() < p), p) for p in (round(draw.random() ** 4, 4) for _ in range(9000))]
+    rows += [("ties", i % 2, 0.25 * (i % 3)) for i in range(300)] + [("one", 1, 0.1), ("one", 1, 0.2)]
+    table = spark.createDataFrame(rows, "model string, label int, p double")
+    exact = {r.model: r.roc_auc for r in mt.roc_auc(table, ["model"]).collect()}
+    for buckets in (64, 1024):
+        got = {r.model: r.roc_auc for r in mt.approx_roc_auc(table, ["model"], buckets=buckets).collect()}
+        assert got["one"] is None and exact["close"] == 1.0
+        assert all(abs(got[m] - exact[m]) <= 0.6 / buckets for m in ("close", "mixed", "ties"))
