@@ -13,7 +13,7 @@ import argparse
 import datetime as dt
 
 from matchlake.operators import warehouse as wh
-from matchlake.plans import ingest, serving, training, warehouse
+from matchlake.plans import ingest, serving, training, warehouse, weekly
 from matchlake.session import build_session
 from matchlake.sources.tables import Tables
 from matchlake.streaming import landing as stream
@@ -30,7 +30,7 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="matchlake")
     parser.add_argument("job", choices=[
         "land-matches", "land-archives", "refresh-matches", "refresh-venues", "refresh-fixtures", "append-responses",
-        "build-warehouse", "snapshot-teams", "train-baseline", "train-logistic", "train-trees",
+        "build-warehouse", "weekly-refresh", "snapshot-teams", "train-baseline", "train-logistic", "train-trees",
         "calibration-analysis", "walk-forward", "score-requests", "export-serving",
         "stream-matches", "stream-responses", "stream-fixtures",
     ])
@@ -62,7 +62,9 @@ def main(argv=None) -> None:
     elif job == "append-responses":
         print(ingest.append_responses(spark, t.http_responses, f"{out}/response_log"))
     elif job == "build-warehouse":
-        warehouse.build_warehouse(spark, args.tables, f"{out}/warehouse", run_time).show(200, truncate=False)
+        warehouse.build_warehouse(weekly.refreshed_tables(spark, args.tables, out), f"{out}/warehouse", run_time).show(200, truncate=False)
+    elif job == "weekly-refresh":
+        weekly.weekly_refresh(spark, args.tables, out, run_time).show()
     elif job == "snapshot-teams":
         print(warehouse.snapshot_teams(spark, args.tables, f"{out}/team_history", run_time))
     elif job == "train-baseline":

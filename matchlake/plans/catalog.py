@@ -24,7 +24,7 @@ from matchlake.operators import parsing as P
 from matchlake.operators import quality as Q
 from matchlake.operators import modeling as M
 from matchlake.operators import summaries
-from matchlake.plans import audits, ingest, training, warehouse
+from matchlake.plans import audits, ingest, training, warehouse, weekly
 from matchlake.plans import serving as serving_plans
 from matchlake import schemas
 from matchlake.sources import archives, lookups, responses, store
@@ -390,7 +390,7 @@ def scd2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole build into a new folder and return the match set that it published."""
     root = scratch_path(spark, "warehouse")
-    warehouse.build_warehouse(spark, folder, root, RUN_TIME)
+    warehouse.build_warehouse(Tables(spark, folder), root, RUN_TIME)
     return spark.read.parquet(*store.current_paths(spark, root, "match_set"))
 
 
@@ -499,6 +499,22 @@ def calibration_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole scheduled run over the given tables, into a new folder."""
+    return weekly.weekly_refresh(spark, folder, scratch_path(spark, "weekly"), RUN_TIME)
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    rows, spec = _training(spark, folder)
+    return training.feature_ablation(rows, spec)
+
+
+def baseline_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    facts = _facts(t)
+    return training.baseline_gate(t.match_predictions, facts, materialize(feat.match_set(facts)))
+
+
 def season_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     metrics, _ = training.walk_forward(spark, match_set(spark, folder))
     return metrics

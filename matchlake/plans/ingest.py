@@ -20,6 +20,10 @@ from matchlake.session import materialize
 from matchlake.sources import archives, responses, store
 
 
+class OrphanAliases(ValueError):
+    """Venue aliases name pages that were never parsed."""
+
+
 @dataclass
 class MatchRefresh:
     matches: DataFrame  # refreshed silver matches
@@ -223,7 +227,7 @@ def refresh_venues(spark: SparkSession, captures: DataFrame, aliases: DataFrame,
     missing = orphans.limit(5).collect()
     if missing:
         names = ", ".join(r["wiki_title"] for r in missing)
-        raise ValueError(f"aliases name venue pages that were never parsed: {names}")
+        raise OrphanAliases(f"aliases name venue pages that were never parsed: {names}")
     stored_aliases = store.read_current(spark, silver_root, "venue_aliases", schemas.VENUE_ALIASES)
     merged_aliases = store.upsert(stored_aliases, alias_rows, ["venue_alias"])
     counts = store.publish(spark, silver_root, {"venues": venues, "venue_aliases": merged_aliases}, run_time)

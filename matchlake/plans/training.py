@@ -89,6 +89,93 @@ def search_trees(spark: SparkSession, rows: DataFrame, grid=None) -> tuple[DataF
     return M.grid_search(spark, rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "val"), grid)
 
 
+# What the model is worth -------------------------------------------------------------
+
+FEATURE_GROUPS = {
+    "form": ["team_home_form_5", "team_away_form_5"],
+    "head_to_head": ["h2h_matches_played", "team_home_h2h_wins", "team_home_h2h_win_rate"],
+    "venue_effects": ["venue_matches_played", "venue_bat_first_win_rate"],
+    "temporal": ["days_since_team_home_last_match", "days_since_team_away_last_match", "match_number_in_season"],
+}
+
+
+def feature_ablation(rows: DataFrame, spec: M.DesignSpec, settings: M.TreeSettings = M.TreeSettings()) -> DataFrame:
+    """Validation Brier scores of the trees with all inputs, and without each group of them.
+
+    An input is left out by giving every row the same value, so that no tree can split on it. Without training or
+    validation rows the scores are NULL.
+    """
+    spark = rows.sparkSession
+    train, val = rows.where("split = 'train'"), rows.where("split = 'val'")
+    n_inputs, n_numeric = len(spec.names()), len(spec.numeric)
+    places = {"none": set(), **{g: {spec.numeric.index(c) for c in cols} for g, cols in FEATURE_GROUPS.items()},
+              "categories": set(range(n_numeric, n_inputs))}
+    rate = train.agg(F.avg("label")).first()[0]
+    n_val, baseline = val.agg(F.count("*"), F.avg((F.lit(rate).cast("double") - F.col("label")) ** 2)).first()
+
+    def without(df: DataFrame, out: set[int]) -> DataFrame:
+        kept = F.array(*(F.lit(i not in out) for i in range(n_inputs))) if out else None
+        return df if kept is None else df.withColumn("features", F.zip_with("features", kept, lambda x, keep: F.when(~keep, 0.0).otherwise(x)))
+
+    def brier(out: set[int]) -> float | None:
+        if rate is None:
+            return None
+        own = without(train, out)
+        scorer = M.fit_trees(own, settings) if 0 < rate < 1 else M.PriorScorer(rate)
+        return scorer.score(without(val, out)).agg(F.avg((F.col("p") - F.col("label")) ** 2)).first()[0]
+
+    with ThreadPoolExecutor(max_workers=len(places)) as pool:
+        briers = dict(zip(places, pool.map(brier, places.values()), strict=True))
+    change = {g: None if b is None else b - briers["none"] for g, b in briers.items()}
+    return spark.createDataFrame(
+        [(g, n_inputs - len(out), n_val, baseline, briers[g], change[g]) for g, out in places.items()],
+        "left_out string, n_inputs bigint, n_samples bigint, baseline_brier double, val_brier double, brier_change double")
+
+
+def previous_season_rates(facts: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each match (match_id, match_date, season, side, team), the share of its matches that the team won in the season before."""
+    year = F.expr("try_cast(substring(season, 1, 4) AS int)")
+    played = facts.select(F.explode(F.array_distinct(F.array("team_home", "team_away"))).alias("team"), year.alias("year"), "match_date", "winner") \
+        .groupBy("team", "year", "match_date").agg(F.count("*").alias("n"), F.count_if(F.col("winner") == F.col("team")).alias("won"))
+    own = matches.select("match_id", "side", "team", (year - 1).alias("year"), F.col("match_date").alias("day"))
+    # A season before has as many days as the calendar, so a match meets a bounded number of rows.
+    return own.join(played, ["team", "year"], "left").groupBy("match_id", "side").agg(
+        F.coalesce(F.sum(F.when(F.col("match_date") < F.col("day"), F.col("won"))) / F.sum(F.when(F.col("match_date") < F.col("day"), F.col("n"))),
+                   F.lit(0.0)).alias("rate"))
+
+
+def baseline_gate(predictions: DataFrame, facts: DataFrame, match_set: DataFrame, model: str = "boosted_trees") -> DataFrame:
+    """Accuracy of stored predictions per split, beside three baselines that they have to beat.
+
+    The baselines always name the side batting second; the side with the better last season; and what a logistic
+    regression on toss and ground says. ``lead`` is how far the model is ahead of the best of them.
+    """
+    rows = predictions.where(F.col("model") == model).select("match_id", "split", F.col("actual_outcome").alias("y"), F.col("predicted_probability").alias("p"))
+    matches = rows.select("match_id").join(facts, "match_id")
+    other = F.when(F.col("batting_first") == F.col("team_home"), F.col("team_away")).otherwise(F.col("team_home"))
+    sides = matches.select("match_id", "match_date", "season", F.explode(F.array(
+        F.struct(F.lit("first").alias("side"), F.col("batting_first").alias("team")), F.struct(F.lit("second").alias("side"), other.alias("team")))).alias("s")) \
+        .select("match_id", "match_date", "season", "s.side", "s.team")
+    rates = previous_season_rates(facts, sides).groupBy("match_id").agg(
+        *(F.max(F.when(F.col("side") == s, F.col("rate"))).alias(s) for s in ("first", "second")))
+
+    toss = ["toss_winner", "toss_decision", "venue"]
+    labelled = match_set.where("batting_first_won IS NOT NULL AND split = 'train'")
+    spec = M.fit_design(labelled, [], toss)
+    train = M.design_rows(labelled, spec)
+    classes = _train_classes(train)
+    scored = M.design_rows(matches, spec, label=None, carry=["match_id"])
+    if classes:
+        scored = (M.fit_logistic(train) if len(classes) == 2 else M.fit_prior(train)).score(scored)
+    else:
+        scored = scored.withColumn("p", F.lit(None).cast("double"))
+    guesses = rows.join(rates, "match_id").join(scored.select("match_id", F.col("p").alias("toss")), "match_id")
+    contenders = {"batting_second": F.lit(0), "previous_season": (F.col("first") > F.col("second")).cast("int"),
+                  "toss_and_venue": (F.col("toss") >= 0.5).cast("int"), "shipped_model": (F.col("p") >= 0.5).cast("int")}
+    shares = guesses.groupBy("split").agg(F.count("*").alias("n_samples"), *(F.avg((g == F.col("y")).cast("double")).alias(c) for c, g in contenders.items()))
+    return shares.withColumn("lead", F.col("shipped_model") - F.greatest("batting_second", "previous_season", "toss_and_venue"))
+
+
 # Persistence ------------------------------------------------------------------------
 
 def save_model(spark: SparkSession, model: M.CalibratedModel, spec: M.DesignSpec, path: str) -> None:

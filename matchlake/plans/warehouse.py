@@ -81,14 +81,15 @@ PUBLISHED = [
 ]
 
 
-def build_warehouse(spark: SparkSession, folder: str, out_root: str, run_time) -> DataFrame:
+def build_warehouse(t: Tables, out_root: str, run_time) -> DataFrame:
     """Write every gold and feature table, run the checks over what was written, then publish all of it.
 
     Each table is written once. The checks read the written files, so they see exactly what is published,
     and the tables appear together with the check report. The silver tables are registered as views.
     Returns the per-check report.
     """
-    layers = build_layers(Tables(spark, folder), run_time)
+    spark = t.spark
+    layers = build_layers(t, run_time)
     register_silver_views(spark, {n: layers[n] for n in SILVER_VIEWS})
     folders = store.write_unpublished(spark, out_root, {n: layers[n] for n in PUBLISHED})
     written = {n: spark.read.parquet(f"{out_root.rstrip('/')}/{path}") for n, path in folders.items()}

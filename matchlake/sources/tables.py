@@ -19,11 +19,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, path).silver_matches``."""
+    """Lazy access to the tables of one folder: ``Tables(spark, path).silver_matches``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Tables given by name take the place of those in the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **newer: DataFrame):
         self.spark = spark
         self.folder = folder
+        self.__dict__.update(newer)
         apply_job_settings(spark)
 
     def __getattr__(self, name: str) -> DataFrame:

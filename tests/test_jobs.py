@@ -198,7 +198,7 @@ def test_team_snapshot(spark):
 
 def test_warehouse_build_publishes_checked_tables(spark):
     root = _scratch()
-    report = warehouse.build_warehouse(spark, sf_dir("sf0.01"), root, RUN)
+    report = warehouse.build_warehouse(Tables(spark, sf_dir("sf0.01")), root, RUN)
     names = {r.check_name for r in report.collect()}
     assert "assert_no_temporal_leakage" in names and "unique_fact_matches_match_id" in names
     versions = store.current_versions(spark, root)
