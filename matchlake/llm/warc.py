@@ -99,7 +99,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the largest page_id is a
     response and the others revisit it. Null html is an empty payload. A page without a page_id is a
-    response that none refers to, unless it shares its payload with a page that has one. ``folder`` must
+    response that none refers to, unless it shares its payload with a page that has one. Rows that repeat a
+    page_id get a record each, and payloads decide what they revisit. ``folder`` must
     be reachable from every executor.
 
     Returns the archives: path and n_records. Each task attempt writes a file of its own name, and only
@@ -108,8 +109,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     payload = F.coalesce("html", F.lit("")).cast("binary")
     keys = pages.select("page_id", F.sha1(payload).alias("digest"), F.length(payload).alias("n")).where(F.col("n") >= least_bytes)
     first = keys.groupBy("digest").agg(F.max("page_id").alias("refers_to"))
-    revisits = keys.join(first, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    revisits = keys.join(first, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest")).join(revisits, ["page_id", "digest"], "left") \
+        .select("page_id", "url", "html", "refers_to")
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -212,6 +212,15 @@ def test_archives_round_trip(spark):
         assert found[page_id].payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_repeated_page_ids_get_a_record_each(spark):
+    """Made-up pages: one id with two payloads, and a repeated row; extra columns have the names of the results."""
+    rows = [(1, "u", "same", "x"), (1, "u", "other", "x"), (2, "u", "same", "x"), (2, "u", "same", "x"), (3, "u", "other", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+    found = read_archives(write_archives(pages, scratch_path(spark, "archives"))).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in found) == [(1, 4, 2), (1, 5, 3), (2, 4, 0), (2, 4, 0), (3, 5, 0)]
+    assert read_archives(write_archives(pages.limit(0), scratch_path(spark, "archives"))).count() == 0
+
+
 def test_damaged_archives_are_noticed():
     good = record_member(1, "u", b"payload", None, "2026-01-01T00:00:00Z")
     assert [r["payload"] for r in read_records(io.BytesIO(good + good))] == [b"payload"] * 2
