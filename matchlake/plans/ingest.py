@@ -254,18 +254,21 @@ def append_responses(spark: SparkSession, captures: DataFrame, log_path: str) ->
     """Append new captures to the response log, partitioned by source.
 
     Response ids already in the log are skipped, so a rerun adds nothing and
-    existing rows never change.
+    existing rows never change. Only parts of the log whose ids lie in the range
+    of the new ones are read: files are sorted by id, so that Parquet's
+    statistics tell where ids can be.
     """
-    landed = responses.response_landing(captures)
+    landed = responses.response_landing(captures).dropDuplicates(["response_id"])
+    low, high = captures.agg(F.min("response_id"), F.max("response_id")).first()
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(log_path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
-        existing = spark.read.schema(schemas.RESPONSE_LOG).parquet(log_path).select("response_id")
+        existing = spark.read.schema(schemas.RESPONSE_LOG).parquet(log_path).where(F.col("response_id").between(low, high)).select("response_id")
         landed = landed.join(existing, "response_id", "left_anti")
-    landed = landed.dropDuplicates(["response_id"]).persist()
+    landed = landed.persist()
     n = landed.count()
     if n:
-        landed.write.mode("append").partitionBy("source").parquet(log_path)
+        landed.repartitionByRange("source", "response_id").sortWithinPartitions("source", "response_id").write.mode("append").partitionBy("source").parquet(log_path)
     landed.unpersist()
     return n

@@ -1,8 +1,8 @@
 """Continuous landing with Structured Streaming.
 
 Sources are folders of Parquet files read as append-only streams with their
-declared schemas. Each micro-batch is merged into a stored table with
-``foreachBatch``; the merge is idempotent (keyed by id, newest version wins),
+declared schemas. Fixture versions are aggregated in Spark's state store; other
+micro-batches are merged into a stored table with ``foreachBatch``. The merge is idempotent (keyed by id, newest version wins),
 so a batch replayed after a restart changes nothing, and the query's
 checkpoint records which files were processed. Per-batch counts (rows seen,
 rows rejected) are appended to a small log beside the table.
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchlake import schemas
 from matchlake.operators import parsing as P
+from matchlake.session import materialize
 from matchlake.sources import archives, responses, store
 
 BRONZE_STATE = T.StructType([*schemas.BRONZE_MATCHES.fields, T.StructField("landed_at", T.TimestampType())])
@@ -27,6 +28,7 @@ FIXTURE_STATE = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("position", T.IntegerType()),
 ])
+FIXTURE_BUCKETS = 8
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -111,36 +113,31 @@ def start_response_landing(
 
 # Fixture pages -> fixture state ---------------------------------------------------------------
 
-def merge_fixture_batch(stored: DataFrame, batch: DataFrame, markers=P.LEAGUE_MARKERS) -> DataFrame:
-    """Latest version per fixture over the stored state and the batch's valid pages.
+def fixture_versions(stream: DataFrame, markers=P.LEAGUE_MARKERS) -> DataFrame:
+    """The latest version of every fixture in a stream of captures, kept in Spark's state store.
 
-    Versions compare by (fetched_at, response id, position), so a late
-    capture with an older time never overrides a newer version.
+    Versions compare by (fetched_at, response id, position), so a late capture with an older time never overrides a
+    newer version, and repeated captures change nothing. Rejected pages are counted in the query's progress.
     """
-    pages = responses.json_responses(batch, "cricketdata").withColumn("reason", P.page_rejection("doc"))
-    rows = P.parse_fixtures(pages, markers)
-    fresh = rows.withColumn("parsed_at", F.lit(None).cast("timestamp")).select(*FIXTURE_STATE.fieldNames())
-    both = stored.select(*FIXTURE_STATE.fieldNames()).unionByName(fresh)
-    rest = [c for c in FIXTURE_STATE.fieldNames() if c not in ("fixture_id", "fetched_at", "raw_response_id", "position")]
-    best = both.groupBy("fixture_id").agg(F.max(F.struct("fetched_at", "raw_response_id", "position", *rest)).alias("__v"))
-    return best.select("fixture_id", "__v.*").select(*FIXTURE_STATE.fieldNames())
+    pages = responses.json_responses(stream, "cricketdata").withColumn("reason", P.page_rejection("doc")) \
+        .observe("pages", F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+    rows = P.parse_fixtures(pages, markers).withColumn("parsed_at", F.lit(None).cast("timestamp"))
+    order = ["fetched_at", "raw_response_id", "position"]
+    rest = [c for c in FIXTURE_STATE.fieldNames() if c not in ("fixture_id", *order)]
+    return rows.groupBy("fixture_id").agg(F.max(F.struct(*order, *rest)).alias("v")).select("fixture_id", "v.*").select(*FIXTURE_STATE.fieldNames())
 
 
 def start_fixture_state(
     spark: SparkSession, source_folder: str, state_root: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    stream = read_stream(spark, source_folder, "http_responses", max_files)
-
+    """Keep the stored table ``fixtures`` at the latest versions. A micro-batch brings only the fixtures that changed
+    in it, and only the buckets of the table that hold them are written."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read_current(spark, state_root, "fixtures", FIXTURE_STATE)
-        merged = merge_fixture_batch(stored, batch)
-        pages = responses.json_responses(batch, "cricketdata").withColumn("reason", P.page_rejection("doc"))
-        rejected = pages.filter(F.col("reason").isNotNull()).count()
-        store.publish(spark, state_root, {"fixtures": merged})
-        _log_batch(spark, state_root, batch_id, {"rejected_pages": rejected})
+        store.publish(spark, state_root, {"fixtures": store.Changes("fixture_id", materialize(batch), n_buckets=FIXTURE_BUCKETS)})
 
-    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = fixture_versions(read_stream(spark, source_folder, "http_responses", max_files)).writeStream.outputMode("update") \
+        .foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

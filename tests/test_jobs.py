@@ -170,7 +170,11 @@ def test_response_and_fixture_streams_match_batch(spark):
     assert log.count() == log.select("response_id").distinct().count()
     assert rows_of(log.select("response_id", "content_sha256")) == rows_of(
         catalog.response_landing(spark, folder).select("response_id", "content_sha256"))
-    stream.run_to_end(stream.start_fixture_state(spark, src, f"{root}/fx", f"{root}/ckpt2", max_files=1))
+    query = stream.start_fixture_state(spark, src, f"{root}/fx", f"{root}/ckpt2", max_files=1)
+    stream.run_to_end(query)
+    assert sum(p.observedMetrics["pages"].rejected for p in query.recentProgress if "pages" in p.observedMetrics) > 0
+    # A restart goes on where it stopped: nothing is left to do.
+    stream.run_to_end(stream.start_fixture_state(spark, src, f"{root}/fx", f"{root}/ckpt2"))
     state = store.read_current(spark, f"{root}/fx", "fixtures", stream.FIXTURE_STATE).select(*P.FIXTURE_COLUMNS)
     assert rows_of(state) == rows_of(catalog.latest_fixture_state(spark, folder))
 
