@@ -3,8 +3,9 @@
 An automaton holds phrases as paths: one level of arcs for the language, then one for each word. Every arc
 carries how often the phrase that ends there occurs.
 
-1. Single words are counted first. A phrase is as rare as its rarest word at least, so texts are cut at rare
-   words. A bit map of fixed size tells tasks which words are frequent; where two share a bit, a rare word is kept.
+1. A phrase is as rare as its rarest part at least. So single words are counted first, then pairs of frequent words,
+   then longer phrases of frequent pairs. Bit maps of fixed size tell tasks which words and pairs are frequent; where
+   two share a bit, a rare one is counted too, and dropped later.
 2. Each task sorts the phrases of a shard of texts level by level, and cuts the automaton that results into
    prefix ranges, by the hash of language and first two words.
 3. The automata of a range are united and their counts summed. Phrases that go on from rare ones are left out,
@@ -35,7 +36,7 @@ SHARD_WORDS = 1_000_000
 #: Bytes of text whose phrases one prefix range holds.
 RANGE_BYTES = 16_000_000
 SCALE = 2_000_000
-#: Bits of the map of frequent words, a power of two.
+#: Bits of a map of frequent words or pairs, a power of two.
 MAP_BITS = 1 << 26
 
 
@@ -120,9 +121,17 @@ def _word_counts(held: list[Shard]) -> Iterator[pa.RecordBatch]:
                            pa.array(np.append(n, totals))], names=["lang", "word", "n"])
 
 
-def _bits(langs: list[str], words: list[bytes]) -> np.ndarray:
-    """The place of each word of a language in the map of frequent words."""
-    return _codes(_hashes([x.encode() for x in langs]), _hashes(words)) % np.uint64(MAP_BITS)
+def _phrase_codes(langs: list[str], phrases: list[str]) -> np.ndarray:
+    """A hash of each word or pair of words."""
+    own = _hashes([x.encode() for x in langs])
+    words = [p.encode().split(b" ") for p in phrases]
+    first, last = (_codes(own, _hashes([w[i] for w in words])) for i in (0, -1))
+    return np.where([len(w) > 1 for w in words], _codes(first, last), first)
+
+
+def _in_map(codes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    at = (codes % np.uint64(MAP_BITS)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _hashes(texts: list[bytes]) -> np.ndarray:
@@ -134,20 +143,22 @@ def _codes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return code ^ (code >> np.uint64(32))
 
 
-def _pieces(held: list[Shard], n_ranges: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The automaton of a shard, cut into prefix ranges."""
+def _pieces(held: list[Shard], n_ranges: int, words: np.ndarray, pairs: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """The automaton of a shard, cut into prefix ranges. It has pairs of words, or with a map of ``pairs``, longer phrases."""
     terms, word, names, lang, piece = _encoded(held)
     code = _codes(_hashes([x.encode() for x in names])[lang], _hashes(terms.to_pylist())[word])
-    at = (code % np.uint64(MAP_BITS)).astype(np.int64)
-    known = (frequent[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+    known = _in_map(code, words)
     # Words are in one run if they are in one piece without a rare word between them.
     run = (piece + np.cumsum(~known))[known]
     word, lang, code = word[known], lang[known], code[known]
+    if pairs is not None and len(run):
+        run = run + np.cumsum(np.append(False, ~_in_map(_codes(code[:-1], code[1:]), pairs)))
+    shortest, longest = (2, 2) if pairs is None else (3, LONGEST)
     follows = np.full((LONGEST, len(word)), -1)
-    for i in range(LONGEST):
+    for i in range(longest):
         same = run[i:] == run[: len(run) - i]
         follows[i, : len(same)][same] = word[i:][same]
-    starts = np.flatnonzero(follows[1] >= 0)
+    starts = np.flatnonzero(follows[shortest - 1] >= 0)
     if not len(starts):
         return
     ranges = (_codes(code[starts], code[starts + 1]) % np.uint64(n_ranges)).astype(np.int64)
@@ -174,8 +185,8 @@ def _pieces(held: list[Shard], n_ranges: int, frequent: np.ndarray) -> Iterator[
             names=["range", "langs", "letters", "sizes", "arcs", "above", "label", "count"])
 
 
-def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
-    """Unite the automata of one prefix range: lang, phrase, n_words and n of all phrases that are frequent."""
+def _sum_range(pieces: pa.Table, least: int, shortest: int) -> pa.Table:
+    """Unite the automata of one prefix range: lang, phrase, n_words and n of the frequent phrases, from a length on."""
     found: list[tuple[str, str, int, int]] = []
     rows = pieces.to_pylist()
     names = {lang: i for i, lang in enumerate(dict.fromkeys(lang for r in rows for lang in r["langs"]))}
@@ -206,7 +217,7 @@ def _sum_range(pieces: pa.Table, least: int) -> pa.Table:
             lang, phrase = phrases[int(level.above[i])]
             text = texts[int(level.label[i])]
             own[i] = (text, "") if depth == 0 else (lang, f"{phrase} {text.as_py().decode('utf-8', 'replace')}".lstrip(" "))
-            if depth > 1:
+            if depth >= shortest:
                 found.append((*own[i], depth, int(level.count[i])))
         phrases = own
     kinds = {"lang": pa.string(), "phrase": pa.string(), "n_words": pa.int32(), "n": pa.int64()}
@@ -237,25 +248,26 @@ def frequent_words(docs: DataFrame, least: int) -> DataFrame:
         .select("lang", F.col("word").cast("string").alias("phrase"), (F.length("word") > 0).cast("int").alias("n_words"), "n")
 
 
-def _word_map(words: DataFrame) -> np.ndarray:
-    """The bit map of frequent words. Its size is fixed, however many there are."""
+def _bit_map(phrases: DataFrame) -> np.ndarray:
+    """The bit map of frequent words or pairs. Its size is fixed, however many there are."""
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = _bits(batch.column(0).to_pylist(), batch.column(1).to_pylist()).astype(np.int64)
+            bits = (_phrase_codes(batch.column(0).to_pylist(), batch.column(1).to_pylist()) % np.uint64(MAP_BITS)).astype(np.int64)
             yield pa.record_batch([pa.array(bits >> 5), pa.array(1 << (bits & 31))], names=["at", "bit"])
 
-    found = words.select("lang", F.col("phrase").cast("binary")).mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    found = phrases.select("lang", "phrase").mapInArrow(places, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     result = np.zeros(MAP_BITS // 32, "<u4")
     result[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return result.view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, words: DataFrame, least: int, n_ranges: int) -> DataFrame:
-    """Phrases of two to four of the frequent ``words`` that occur often enough: lang, phrase, n_words and n."""
-    shared = docs.sparkSession.sparkContext.broadcast(_word_map(words))
+def frequent_phrases(docs: DataFrame, words: DataFrame, pairs: DataFrame | None, least: int, n_ranges: int) -> DataFrame:
+    """Pairs of the frequent ``words`` that occur often enough: lang, phrase, n_words and n. With ``pairs``, longer phrases of those."""
+    shared = docs.sparkSession.sparkContext.broadcast((_bit_map(words), None if pairs is None else _bit_map(pairs)))
+    shortest = 2 if pairs is None else 3
     return docs.select("text", "lang") \
-        .mapInArrow(lambda batches: _by_shard(batches, lambda held: _pieces(held, n_ranges, shared.value)), _PIECE).groupBy("range") \
-        .applyInArrow(lambda pieces: _sum_range(pieces, least), "lang string, phrase string, n_words int, n long")
+        .mapInArrow(lambda batches: _by_shard(batches, lambda held: _pieces(held, n_ranges, *shared.value)), _PIECE).groupBy("range") \
+        .applyInArrow(lambda pieces: _sum_range(pieces, least, shortest), "lang string, phrase string, n_words int, n long")
 
 
 def _phrase_paths(tables: list[pa.Table], columns: list[str]) -> list[list[Level]]:
@@ -310,7 +322,8 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, n_best: in
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     small_batches(docs.sparkSession)
     words = stored(frequent_words(docs, least), "frequent-words")
-    found = stored(words.union(frequent_phrases(docs, words, least, n_ranges)), "frequent-phrases")
+    pairs = stored(frequent_phrases(docs, words, None, least, n_ranges), "frequent-pairs")
+    found = stored(words.union(pairs).union(frequent_phrases(docs, words, pairs, least, n_ranges)), "frequent-phrases")
     totals = words.where("n_words = 0").select("lang", "n")
     counted = found.where("n_words > 0")
     phrases = counted.where("n_words > 1").select("lang", "phrase", F.col("n").alias("a"), "n_words", F.split("phrase", " ").alias("words"))
