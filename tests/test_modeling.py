@@ -176,3 +176,12 @@ def test_trees_learn_a_planted_signal_and_round_trip(spark, tmp_path):
     b = {r.match_id: r.p for r in loaded.score(df).collect()}
     assert a == pytest.approx(b)
     assert all(0 < v < 1 for v in a.values())
+
+
+def test_a_category_is_looked_up_once_for_each_row(spark):
+    df = spark.createDataFrame([("b",), (None,), ("x",), ("a",)], "venue string")
+    encoded = df.select(M._one_hot(F.col("venue"), ["a", "b", None]).alias("v"), M._one_hot(F.col("venue"), ["a", "b"]).alias("w"))
+    assert [(r.v, r.w) for r in encoded.collect()] == [
+        ([0.0, 1.0, 0.0], [0.0, 1.0]), ([0.0, 0.0, 1.0], [0.0, 0.0]), ([0.0, 0.0, 0.0], [0.0, 0.0]), ([1.0, 0.0, 0.0], [1.0, 0.0])]
+    # A function over the places would repeat the lookup for every one of them.
+    assert "lambda" not in encoded._jdf.queryExecution().optimizedPlan().toString()
