@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_helpers import sf_dir
+from matchlake.operators import logistic
 from matchlake.operators import modeling as M
 from matchlake.operators.serving import confidence_band
 from matchlake.plans import catalog, training
@@ -185,3 +186,27 @@ def test_a_category_is_looked_up_once_for_each_row(spark):
         ([0.0, 1.0, 0.0], [0.0, 1.0]), ([0.0, 0.0, 1.0], [0.0, 0.0]), ([0.0, 0.0, 0.0], [0.0, 0.0]), ([1.0, 0.0, 0.0], [1.0, 0.0])]
     # A function over the places would repeat the lookup for every one of them.
     assert "lambda" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_logistic_fit_takes_few_passes_with_rare_categories(spark, monkeypatch):
+    # Made-up rows: 60 categories, most of them rare, and one number with missing values.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        k = int(60 * rng.random() ** 3)
+        x = None if i % 9 == 0 else float(rng.normal())
+        rows.append((f"m{i}", int(rng.random() < 0.3 + 0.4 * (k % 2)), [x, *(float(j == k) for j in range(60))]))
+    df = spark.createDataFrame(rows, "match_id string, label int, features array<double>")
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *args: passes.append(1) or sums(*args))
+    scorer = M.fit_logistic(df)
+    assert 0 < len(passes) <= 20
+    scaled = {r.match_id: r.features for r in M.apply_scaler(df, scorer.scaler).collect()}
+    x, y = np.array([scaled[r[0]] for r in rows]), np.array([r[1] for r in rows], float)
+    w = _newton_logistic(x, y)
+    want = 1 / (1 + np.exp(-(np.hstack([x, np.ones((len(x), 1))]) @ w)))
+    got = {r.match_id: r.p for r in scorer.score(df).collect()}
+    assert np.allclose([got[r[0]] for r in rows], want, rtol=1e-6)
+    monkeypatch.setattr(M, "MOST_NEWTON_INPUTS", 0)
+    wide = {r.match_id: r.p for r in M.fit_logistic(df).score(df).collect()}
+    assert np.allclose([wide[r[0]] for r in rows], want, rtol=1e-4)
