@@ -210,3 +210,16 @@ def test_logistic_fit_takes_few_passes_with_rare_categories(spark, monkeypatch):
     monkeypatch.setattr(M, "MOST_NEWTON_INPUTS", 0)
     wide = {r.match_id: r.p for r in M.fit_logistic(df).score(df).collect()}
     assert np.allclose([wide[r[0]] for r in rows], want, rtol=1e-4)
+
+
+def test_season_rates_do_not_pair_matches_with_days(spark):
+    day = dt.date(2021, 5, 1)
+    facts = spark.createDataFrame([("a", "b", "2021", day + dt.timedelta(days=i), "a" if i % 3 else "b") for i in range(30)],
+                                  "team_home string, team_away string, season string, match_date date, winner string")
+    matches = spark.createDataFrame([("m1", dt.date(2022, 4, 1), "2022", "first", "a"), ("m2", dt.date(2021, 5, 4), "2022/23", "first", "a"),
+                                     ("m3", dt.date(2022, 4, 1), "2023", "first", "a"), ("m4", dt.date(2022, 4, 1), "2022", "first", None)],
+                                    "match_id string, match_date date, season string, side string, team string")
+    rates = training.previous_season_rates(facts, matches)
+    assert {r.match_id: r.rate for r in rates.collect()} == {"m1": 20 / 30, "m2": 2 / 3, "m3": 0.0, "m4": 0.0}
+    # The days before a match are summed in a window, so a match stays one row.
+    assert "Window" in rates._jdf.queryExecution().optimizedPlan().toString()
