@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake import schemas
 from matchlake.plans import ingest
+from matchlake.session import apply_job_settings
 from matchlake.sources import archives, lookups, store
 
 
@@ -105,3 +106,14 @@ def test_team_lookup_csv_and_alias_titles(spark):
     titles = lookups.venue_titles_to_fetch(aliases, "https://example.org/summary/").collect()
     assert [(r.wiki_title, r.url) for r in titles] == [
         ("B_Park", "https://example.org/summary/B_Park"), ("Ground_A", "https://example.org/summary/Ground_A")]
+
+
+def test_scans_hold_few_documents_at_once(spark):
+    key = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.set(key, "4096")
+    apply_job_settings(spark)
+    assert int(spark.conf.get(key)) == 256
+    spark.conf.set(key, "100")
+    apply_job_settings(spark)
+    assert int(spark.conf.get(key)) == 100
+    spark.conf.set(key, "256")
