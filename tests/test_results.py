@@ -1,6 +1,7 @@
 """Results row by row on small tables that are made up for the tests, and of whole jobs on the smallest stored tables."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from matchlake import schemas
 from matchlake.operators import layers, quality
 from matchlake.operators import warehouse as wh
-from matchlake.plans import catalog, serving, training, weekly
+from matchlake.plans import catalog, serving, training, warehouse, weekly
 from matchlake.sources import store
 from matchlake.sources.tables import Tables
 from table_helpers import rows_of, sf_dir
@@ -107,3 +108,19 @@ def test_the_weekly_run_learns_from_corrected_matches(spark, tmp_path):
     assert stored.count() == catalog.match_silver_refresh(spark, folder).count() > Tables(spark, folder).silver_matches.count()
     stages = {(r.stage, r.counter): r.value for r in spark.read.schema(weekly.REPORT_SCHEMA).json(f"{out}/reports").collect()}
     assert stages["training", "n_train"] == n_train and stages["matches", "matches_written"] > 0 and ("venues", "failed") in stages
+
+
+def test_uniqueness_check_finds_repeated_balls_without_features(spark, tmp_path, monkeypatch):
+    """Feature tables have no column that is checked, so they aren't computed."""
+    rows = {
+        "silver_matches": [{"match_id": m, "season": "2024", "match_date": dt.date(2024, 5, 1), "winner": w} for m, w in (("m1", "A"), ("m2", None))],
+        "silver_deliveries": [{"match_id": m, "innings": 1, "over_number": 0, "ball_in_over": b} for m, b in (("m1", 1), ("m1", 1), ("m1", 2), ("m2", 3), ("m2", 3))],
+    }
+    for name, schema in schemas.INPUT_TABLES.items():
+        spark.createDataFrame(rows.get(name, []), schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(warehouse, "stored_features", None)
+    assert sorted(tuple(r) for r in catalog.check_unique(spark, str(tmp_path)).collect()) == [
+        ("fact_ball_by_ball", "delivery_id", hashlib.md5(b"m1-1-0-1").hexdigest(), 2),
+        ("silver_deliveries", "primary_key", "m1|1|0|1", 2),
+        ("silver_deliveries", "primary_key", "m2|1|0|3", 2),
+    ]
