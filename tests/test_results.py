@@ -124,3 +124,17 @@ def test_uniqueness_check_finds_repeated_balls_without_features(spark, tmp_path,
         ("silver_deliveries", "primary_key", "m1|1|0|1", 2),
         ("silver_deliveries", "primary_key", "m2|1|0|3", 2),
     ]
+
+
+def test_relationship_checks_look_up_each_key_once(spark):
+    tables = {"balls": spark.createDataFrame([("a",), ("a",), ("b",), ("b",), ("c",), (None,)], "match_id string"),
+              "matches": spark.createDataFrame([("a",)], "match_id string")}
+    suite = [quality.Check("relationships", "balls", "match_id", {"to": "matches", "field": "match_id"}), quality.Check("unique", "balls", "match_id")]
+    report = quality.quality_report(tables, suite)
+    assert [(r.kind, r.failures) for r in report.collect()] == [("relationships", 2), ("unique", 2)]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = quality.quality_report(tables, suite[:1])._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    join = next(i for i, line in enumerate(plan) if "Join LeftAnti" in line)
+    assert "Aggregate [match_id" in plan[join + 1]
