@@ -223,3 +223,25 @@ def test_season_rates_do_not_pair_matches_with_days(spark):
     assert {r.match_id: r.rate for r in rates.collect()} == {"m1": 20 / 30, "m2": 2 / 3, "m3": 0.0, "m4": 0.0}
     # The days before a match are summed in a window, so a match stays one row.
     assert "Window" in rates._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sigmoids_of_all_folds_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(k, float(f), int(rng.random() < 1 / (1 + np.exp(-(k + 1) * f)))) for k in range(3) for f in rng.normal(k, 2, 80)]
+    rows += [(3, 0.25, i % 2) for i in range(10)]  # equal scores have no slope
+    df = spark.createDataFrame(rows, "fold int, s double, label int")
+    passes, sums = [], logistic._sums
+    monkeypatch.setattr(logistic, "_sums", lambda *args: passes.append(1) or sums(*args))
+    found = M.fit_sigmoids(df, "s")
+    assert 0 < len(passes) <= 20
+    assert found[3].a == pytest.approx(0, abs=1e-9) and found[3].b == pytest.approx(0, abs=1e-9)
+    for k in range(3):
+        alone = M.fit_sigmoid(df.where(F.col("fold") == k), "s")
+        assert (found[k].a, found[k].b) == pytest.approx((alone.a, alone.b), rel=1e-6)
+
+
+def test_logistic_fit_keeps_only_filled_inputs(spark):
+    # Made-up rows with 300 categories: a row has one of them.
+    df = spark.createDataFrame([(i % 2, [float(j == i % 300) for j in range(300)]) for i in range(600)], "label int, features array<double>")
+    blocks = logistic._packed(df, 300).collect()
+    assert sum(len(b.value) for b in blocks) == 600 * 2 * 8
