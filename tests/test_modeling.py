@@ -245,3 +245,12 @@ def test_logistic_fit_keeps_only_filled_inputs(spark):
     df = spark.createDataFrame([(i % 2, [float(j == i % 300) for j in range(300)]) for i in range(600)], "label int, features array<double>")
     blocks = logistic._packed(df, 300).collect()
     assert sum(len(b.value) for b in blocks) == 600 * 2 * 8
+
+
+def test_calibrated_predictions_are_scored_once(spark):
+    rows = [(f"m{i}", dt.date(2022, 1, 1) + dt.timedelta(days=i), "train", i % 2, [float(i % 5), float(i % 3)]) for i in range(30)]
+    df = spark.createDataFrame(rows, "match_id string, match_date date, split string, label int, features array<double>")
+    preds, _ = training.calibrated_predictions(df, "logistic")
+    # Whoever reads them several times doesn't run the model again.
+    assert "Python" not in preds._jdf.queryExecution().optimizedPlan().toString()
+    assert preds.count() == 30
